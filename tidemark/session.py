@@ -64,3 +64,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, name)
+
+
+def ship_functions() -> None:
+    """Let Python workers run this package's functions without installing it.
+
+    Functions of the package are pickled by value, so ``mapInPandas`` and
+    ``applyInPandas`` work on executors that only have PySpark, pandas and
+    NumPy. Installing the package on the executors (or ``--py-files``) works
+    as well and makes this a no-op in effect.
+    """
+    import tidemark
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(tidemark)
