@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import raster
+from tidemark.session import materialize
 
 KEYS = ["fid", "scene_id"]
 CANNY_THRESHOLD = 0.5
@@ -48,7 +49,7 @@ def prepare_cells(pixels: DataFrame, scenes: DataFrame, layers: DataFrame) -> Da
     by (fid, scene_id) so the steps that follow need no other shuffle."""
     cells = raster.attach_layers(raster.harmonize(pixels, scenes), layers)
     cells = cells.withColumn("valid", raster.valid_mask()).withColumn("ndwi", raster.ndwi(F.col("valid")))
-    return cells.repartition(*KEYS)
+    return materialize(cells.repartition(*KEYS))
 
 
 def _weighted(kernel: dict) -> F.Column:
@@ -72,21 +73,30 @@ def canny_edges(cells: DataFrame, threshold: float = CANNY_THRESHOLD,
     grad = grad.filter(F.col("_n") == 9).select(
         *KEYS, "x", "y", F.sqrt(F.col("_gx") ** 2 + F.col("_gy") ** 2).alias("magnitude"),
         F.pmod(F.round(F.degrees(F.atan2("_gy", "_gx")) / 45), F.lit(4)).cast("int").alias("_dir"))
-    # Non-maximum suppression: compare with both neighbours along the direction.
+    # Non-maximum suppression in one neighbourhood aggregate: every cell sends
+    # its magnitude to the eight cells around it and to itself; each receiving
+    # cell compares itself with the two senders along its own direction
+    # (missing neighbours count as 0, ties are kept).
+    sent = raster.spread(grad, KEYS, raster.SQUARE_3X3, ["magnitude", "_dir"])
+    code = (F.col("dx") + 1) * 3 + (F.col("dy") + 1)
+    own = (F.col("dx") == 0) & (F.col("dy") == 0)
+    recv = sent.groupBy(*KEYS, "x", "y").agg(
+        F.map_from_entries(F.collect_list(F.struct(code, F.col("magnitude")))).alias("_m"),
+        F.max(F.when(own, F.col("_dir"))).alias("_dir"),
+        F.max(F.when(own, F.col("magnitude"))).alias("magnitude"))
+    recv = recv.filter(F.col("magnitude").isNotNull())
     along = {0: [(1, 0), (-1, 0)], 1: [(1, 1), (-1, -1)], 2: [(0, 1), (0, -1)], 3: [(-1, 1), (1, -1)]}
-    offs = sorted({o for v in along.values() for o in v})
-    nb = raster.spread(grad.select(*KEYS, "x", "y", "magnitude"), KEYS, offs, ["magnitude"])
-    nb = nb.withColumnRenamed("magnitude", "_m")
-    joined = nb.join(grad.select(*KEYS, "x", "y", "_dir", F.col("magnitude").alias("_self")),
-                     on=KEYS + ["x", "y"])
-    uses = F.lit(False)
-    for d, pair in along.items():
-        for dx, dy in pair:
-            uses = uses | ((F.col("_dir") == d) & (F.col("dx") == dx) & (F.col("dy") == dy))
-    beaten = joined.filter(uses & (F.col("_m") > F.col("_self"))).select(*KEYS, "x", "y").distinct()
-    kept = grad.join(beaten.withColumn("_beaten", F.lit(True)), on=KEYS + ["x", "y"], how="left")
-    edges = kept.select(*KEYS, "x", "y", "magnitude",
-                        (F.col("_beaten").isNull() & (F.col("magnitude") > threshold)).alias("edge"))
+
+    def mag_at(dx, dy):
+        # ``spread`` files the cell at (x + dx, y + dy) under offset (dx, dy).
+        return F.coalesce(F.col("_m")[F.lit((dx + 1) * 3 + (dy + 1))], F.lit(0.0))
+
+    local_max = F.lit(False)
+    for d, ((ax, ay), (bx, by)) in along.items():
+        local_max = local_max | ((F.col("_dir") == d) & (F.col("magnitude") >= mag_at(ax, ay))
+                                 & (F.col("magnitude") >= mag_at(bx, by)))
+    edges = recv.select(*KEYS, "x", "y", "magnitude",
+                        (local_max & (F.col("magnitude") > threshold)).alias("edge"))
     out = cells.join(sm.select(*KEYS, "x", "y", "smoothed"), on=KEYS + ["x", "y"], how="left")
     out = out.join(edges, on=KEYS + ["x", "y"], how="left")
     return out.withColumn("edge", F.coalesce("edge", F.lit(False)))
@@ -152,7 +162,7 @@ def scene_water_area(cells: DataFrame, hand_limit: float = HAND_LIMIT) -> DataFr
     Fill: occurrence > p, not detected water, not clearly land (NDWI < -0.15);
     masked cells can be filled and HAND does not limit the fill.
     """
-    ed = canny_edges(cells)
+    ed = materialize(canny_edges(cells))
     th = otsu_threshold(ed)
     sh = shoreline_occurrence(ed, hand_limit)
     c = ed.join(th.select(*KEYS, "threshold"), on=KEYS).join(sh, on=KEYS)

@@ -78,3 +78,13 @@ def ship_functions() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(tidemark)
+
+
+def materialize(df, spark: SparkSession | None = None):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    its lineage is computed once and a lost executor does not replay it.
+    """
+    checkpoint_dir(spark or df.sparkSession)
+    return df.checkpoint(eager=True)
