@@ -76,12 +76,22 @@ def test_grouped_quantile_matches_exact_percentile(spark):
     rows = [(int(g), float(v)) for g in range(4) for v in rng.normal(g, 1 + g, 50 + 30 * g).round(3)]
     rows += [(9, 1.0)] * 7 + [(10, None)]  # a constant group and an all-null group
     df = spark.createDataFrame(rows, "g long, v double")
-    for q in (0.0, 0.25, 0.5, 0.99, 1.0):
-        got = {r.g: r.quantile for r in quantiles.grouped_quantile(df, ["g"], "v", q, buckets=8).collect()}
-        want = {r.g: r.p for r in df.groupBy("g").agg(F.percentile("v", q).alias("p")).collect() if r.p is not None}
-        assert got.keys() == want.keys()
-        for g in want:
-            assert math.isclose(got[g], want[g], rel_tol=1e-12, abs_tol=1e-12)
+    # Without partition coalescing the sort spreads each group over several
+    # partitions, so ranks must carry across partition boundaries.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    saved = spark.conf.get(setting)
+    try:
+        for coalesce in ("false", "true"):
+            spark.conf.set(setting, coalesce)
+            for q in (0.0, 0.25, 0.5, 0.99, 1.0):
+                got = {r.g: r.quantile for r in quantiles.grouped_quantile(df, ["g"], "v", q).collect()}
+                want = {r.g: r.p for r in df.groupBy("g").agg(F.percentile("v", q).alias("p")).collect()
+                        if r.p is not None}
+                assert got.keys() == want.keys()
+                for g in want:
+                    assert math.isclose(got[g], want[g], rel_tol=1e-12, abs_tol=1e-12)
+    finally:
+        spark.conf.set(setting, saved)
 
 
 def test_gap_runs(spark):

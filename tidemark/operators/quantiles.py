@@ -8,11 +8,12 @@ for groups whose size has a known bound, such as the cells of one scene or the
 months of one series; its buffer holds every distinct value of the group.
 
 ``grouped_quantile`` is for groups that may be huge (all observations of one
-reservoir). It never gathers a group: values are counted into equal-width
-buckets between the group's minimum and maximum, the bucket counts locate the
-ranks floor(h) and ceil(h), and only the rows of those one or two buckets are
-ranked, in a window partitioned by group and bucket. Bucket edges come from
-min and max, so every recomputation assigns the same buckets.
+reservoir). It never gathers a group. The values are range-partitioned and
+sorted by (group, value), which spreads a hot group over as many partitions as
+its values need. Each row's global rank is its position in its partition plus
+the row count of the partitions before it, a table with one row per
+partition. A group's first rank and size give the ranks floor(h) and ceil(h)
+to pick, at most two rows per group, which an equi-join on the rank fetches.
 """
 
 from __future__ import annotations
@@ -22,14 +23,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import materialize
+
 
 def bounded_percentile(value, q) -> Column:
     """Exact linear percentile(s) of a bounded group; ``q`` a float or list."""
     return F.percentile(F.col(value) if isinstance(value, str) else value, q)
 
 
+def attach_per_key(big: DataFrame, per_key: DataFrame, keys: Sequence[str],
+                   chunks: Sequence[str] = ()) -> DataFrame:
+    """Inner-join columns of ``per_key`` (one row per key) onto ``big``.
+
+    With ``chunks``, the join goes through the distinct (keys, chunks) of
+    ``big``; when ``big`` is partitioned by keys and chunks, only small tables
+    move and one hot key stays spread over its chunks.
+    """
+    keys, chunks = list(keys), list(chunks)
+    if not chunks:
+        return big.join(per_key, on=keys)
+    index = big.select(*keys, *chunks).distinct()
+    return big.join(index.join(per_key, on=keys), on=keys + chunks)
+
+
+# Groups whose picked ranks are broadcast to the join; beyond this many, the
+# ranked rows and the picks are joined by a shuffle on the rank.
+BROADCAST_PICKS = 500_000
+
+
 def grouped_quantile(df: DataFrame, keys: Sequence[str], value: str, q,
-                     name: str = "quantile", buckets: int = 4096) -> DataFrame:
+                     name: str = "quantile") -> DataFrame:
     """One row per group with a non-null value: ``keys``, ``n`` and ``name``.
 
     ``q`` is a float or the name of a column of ``df`` that is constant within
@@ -37,37 +60,36 @@ def grouped_quantile(df: DataFrame, keys: Sequence[str], value: str, q,
     """
     keys = list(keys)
     qcol = F.lit(float(q)) if not isinstance(q, str) else F.col(q)
-    vals = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"), qcol.alias("_q"))
-    stats = vals.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
-        F.max("_q").alias("_q"))
-    stats = (stats
-             .withColumn("_h", F.col("_q") * (F.col("n") - 1))
-             .withColumn("_rlo", F.floor("_h"))
-             .withColumn("_rhi", F.ceil("_h")))
-    span = F.col("_hi") - F.col("_lo")
-    bucket = F.when(span > 0, F.least(
-        F.floor((F.col("_v") - F.col("_lo")) / span * buckets), F.lit(buckets - 1))
-    ).otherwise(F.lit(0)).cast("int")
-    tagged = (vals.drop("_q").join(stats.select(*keys, "_lo", "_hi"), on=keys)
-              .withColumn("_b", bucket).drop("_lo", "_hi"))
-    counts = tagged.groupBy(*keys, "_b").agg(F.count("*").alias("_c"))
-    cw = (Window.partitionBy(*keys).orderBy("_b")
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counts = (counts.withColumn("_end", F.sum("_c").over(cw))
-              .withColumn("_start", F.col("_end") - F.col("_c")))
-    targets = (counts.join(stats.select(*keys, "_rlo", "_rhi"), on=keys)
-               .filter(((F.col("_rlo") >= F.col("_start")) & (F.col("_rlo") < F.col("_end")))
-                       | ((F.col("_rhi") >= F.col("_start")) & (F.col("_rhi") < F.col("_end"))))
-               .select(*keys, "_b", "_start", "_rlo", "_rhi"))
-    rw = Window.partitionBy(*keys, "_b").orderBy("_v")
-    ranked = (tagged.join(targets, on=keys + ["_b"])
-              .withColumn("_rank", F.row_number().over(rw) - 1 + F.col("_start")))
-    picked = (ranked.filter((F.col("_rank") == F.col("_rlo")) | (F.col("_rank") == F.col("_rhi")))
+    vals = df.filter(F.col(value).isNotNull()).select(
+        *keys, F.col(value).cast("double").alias("_v"), qcol.alias("_q"))
+    ordered = materialize(vals.orderBy(*keys, "_v").select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ordered.groupBy("_pid").agg(F.count("*").alias("_c"))
+               .select("_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off")))
+    # One row per partition, so its size is bounded by the partition count.
+    ranked = (ordered.join(F.broadcast(offsets), on="_pid")
+              .select(*keys, "_v", "_q",
+                      (F.col("_off") + F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+                      .alias("_g")))
+    stats = materialize(
+        ranked.groupBy(*keys).agg(F.count("*").alias("n"), F.min("_g").alias("_first"),
+                                  F.max("_q").alias("_q"))
+        .withColumn("_h", F.col("_q") * (F.col("n") - 1))
+        .withColumn("_rlo", F.floor("_h"))
+        .withColumn("_rhi", F.ceil("_h")))
+    picks = stats.select(*keys, F.explode(F.array_distinct(F.array(
+        F.col("_first") + F.col("_rlo"), F.col("_first") + F.col("_rhi")))).alias("_g"))
+    if stats.count() <= BROADCAST_PICKS:
+        picks = F.broadcast(picks)
+    values = (ranked.select("_g", "_v").join(picks, on="_g")
+              .join(stats.select(*keys, "_first", "_rlo", "_rhi"), on=keys)
               .groupBy(*keys)
-              .agg(F.max(F.when(F.col("_rank") == F.col("_rlo"), F.col("_v"))).alias("_vlo"),
-                   F.max(F.when(F.col("_rank") == F.col("_rhi"), F.col("_v"))).alias("_vhi")))
-    return (stats.join(picked, on=keys)
-            .select(*keys, "n",
-                    (F.col("_vlo") + (F.col("_h") - F.col("_rlo")) * (F.col("_vhi") - F.col("_vlo")))
-                    .alias(name)))
+              .agg(F.max(F.when(F.col("_g") == F.col("_first") + F.col("_rlo"), F.col("_v"))).alias("_vlo"),
+                   F.max(F.when(F.col("_g") == F.col("_first") + F.col("_rhi"), F.col("_v"))).alias("_vhi")))
+    # The result has one row per group and usually feeds a filter of the same
+    # large input, so it is written once rather than recomputed per use.
+    return materialize(stats.join(values, on=keys)
+                       .select(*keys, "n",
+                               (F.col("_vlo") + (F.col("_h") - F.col("_rlo")) * (F.col("_vhi") - F.col("_vlo")))
+                               .alias(name)))

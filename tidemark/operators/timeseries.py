@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import timefn
 from tidemark.operators.quality import filter_quality
-from tidemark.operators.quantiles import grouped_quantile
+from tidemark.operators.quantiles import attach_per_key, grouped_quantile
 from tidemark.operators.sequence import with_neighbors
+from tidemark.session import materialize
 
 # Total order of observation rows inside a reservoir: time, then batch, mission
 # and the remaining columns; rows equal on all of them are exact repeats.
@@ -57,11 +58,17 @@ def remove_large_gradients(rows: DataFrame, percentile: float = GRADIENT_PERCENT
                            value: str = "area") -> DataFrame:
     """Drop the first row of each reservoir and every row whose step from the
     previous row reaches the reservoir's linear ``percentile`` of absolute
-    steps. Steps are not recomputed after dropping."""
+    steps. Steps are not recomputed after dropping.
+
+    The stepped rows feed both the quantile and the filter, so they are
+    written once to the checkpoint folder, partitioned by reservoir and month.
+    The per-reservoir cutoff comes back through the (reservoir, month) index,
+    so a reservoir holding a large share of the rows is never one task.
+    """
     stepped = series_diff(rows, value).filter(F.col("diff").isNotNull())
-    stepped = stepped.withColumn("_absdiff", F.abs("diff"))
+    stepped = materialize(stepped.withColumn("_absdiff", F.abs("diff")))
     cutoff = grouped_quantile(stepped, ["fid"], "_absdiff", percentile / 100.0, name="_cutoff")
-    return (stepped.join(cutoff.select("fid", "_cutoff"), on="fid")
+    return (attach_per_key(stepped, cutoff.select("fid", "_cutoff"), ["fid"], ["_chunk"])
             .filter(F.col("_absdiff") < F.col("_cutoff"))
             .drop("_absdiff", "_cutoff"))
 
@@ -127,7 +134,11 @@ def pchip_fill(dense: DataFrame, value: str = "area", out: str = "filled") -> Da
     w = Window.partitionBy("fid").orderBy("time")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    # "Rows after" as a frame growing from the end: Spark evaluates a frame
+    # that runs to the partition end anew for every row, but one that starts
+    # at the partition start incrementally.
+    after = (Window.partitionBy("fid").orderBy(F.col("time").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
     every = Window.partitionBy("fid")
     knot = F.col(value).isNotNull()
     x = F.unix_date(timefn.ts_to_date(F.col("time"))).cast("double")
@@ -135,10 +146,10 @@ def pchip_fill(dense: DataFrame, value: str = "area", out: str = "filled") -> Da
 
     s = (dense.withColumn("_x", x)
          .withColumn("_p1", F.last(F.when(knot, xy), ignorenulls=True).over(before))
-         .withColumn("_n1", F.first(F.when(knot, xy), ignorenulls=True).over(after))
+         .withColumn("_n1", F.last(F.when(knot, xy), ignorenulls=True).over(after))
          .withColumn("_nk", F.count(F.when(knot, 1)).over(every)))
     s = (s.withColumn("_p2", F.last(F.when(knot, F.col("_p1")), ignorenulls=True).over(before))
-         .withColumn("_n2", F.first(F.when(knot, F.col("_n1")), ignorenulls=True).over(after)))
+         .withColumn("_n2", F.last(F.when(knot, F.col("_n1")), ignorenulls=True).over(after)))
 
     y = F.col(value)
     xk = F.col("_x")
@@ -161,21 +172,26 @@ def pchip_fill(dense: DataFrame, value: str = "area", out: str = "filled") -> Da
     knot_info = F.struct(xk.alias("x"), y.alias("y"), slope.alias("d"))
     s = s.withColumn("_k", F.when(knot & (F.col("_nk") >= 2), knot_info))
     s = (s.withColumn("_left", F.last("_k", ignorenulls=True).over(upto))
-         .withColumn("_right", F.first("_k", ignorenulls=True).over(after))
+         .withColumn("_right", F.last("_k", ignorenulls=True).over(after))
          .withColumn("_before_left", F.last("_k", ignorenulls=True).over(before)))
     # Past the last knot, extend the cubic of the last interval.
     s = s.withColumn("_prevk", F.last(F.when(F.col("_k").isNotNull(), F.col("_before_left")),
                                       ignorenulls=True).over(upto))
-    left = F.when(F.col("_right").isNull(), F.col("_prevk")).otherwise(F.col("_left"))
-    right = F.when(F.col("_right").isNull(), F.col("_left")).otherwise(F.col("_right"))
-    h = right["x"] - left["x"]
-    t = (xk - left["x"]) / h
+    # Interval ends and the position in the interval become columns first, so
+    # the cubic below refers to them instead of repeating their expressions.
+    s = s.select("*",
+                 F.when(F.col("_right").isNull(), F.col("_prevk")).otherwise(F.col("_left")).alias("_L"),
+                 F.when(F.col("_right").isNull(), F.col("_left")).otherwise(F.col("_right")).alias("_R"))
+    s = s.select("*", (F.col("_R.x") - F.col("_L.x")).alias("_hw"))
+    s = s.select("*", ((xk - F.col("_L.x")) / F.col("_hw")).alias("_t"))
+    t, h = F.col("_t"), F.col("_hw")
     t2, t3 = t * t, t * t * t
-    cubic = ((2 * t3 - 3 * t2 + 1) * left["y"] + (t3 - 2 * t2 + t) * h * left["d"]
-             + (-2 * t3 + 3 * t2) * right["y"] + (t3 - t2) * h * right["d"])
+    cubic = ((2 * t3 - 3 * t2 + 1) * F.col("_L.y") + (t3 - 2 * t2 + t) * h * F.col("_L.d")
+             + (-2 * t3 + 3 * t2) * F.col("_R.y") + (t3 - t2) * h * F.col("_R.d"))
     filled = F.when(knot, y).when(F.col("_left").isNull(), F.lit(None)).otherwise(cubic)
     return s.withColumn(out, filled.cast("double")).drop(
-        "_x", "_p1", "_n1", "_nk", "_p2", "_n2", "_k", "_left", "_right", "_before_left", "_prevk")
+        "_x", "_p1", "_n1", "_nk", "_p2", "_n2", "_k", "_left", "_right", "_before_left", "_prevk",
+        "_L", "_R", "_hw", "_t")
 
 
 def daily_to_monthly(obs: DataFrame, gradient_percentile: float = GRADIENT_PERCENTILE,
