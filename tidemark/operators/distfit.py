@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import timefn
 from tidemark.functions.distributions import normal_ppf_np
-from tidemark.session import ship_functions
+from tidemark.session import ship_functions, spread_by
 
 _LGAMMA = np.vectorize(math.lgamma)
 
@@ -178,4 +178,4 @@ def gamma_index(series: DataFrame, key: str = "fid", value: str = "area",
     schema = (f"{key} long, month_of_year int, time timestamp, {value} double, shape double, "
               "loc double, scale double, p_zero double, status string, index double")
     rows = series.select(key, "time", value, timefn.month_of_year("time").alias("month_of_year"))
-    return rows.groupBy(key, "month_of_year").applyInPandas(per_group, schema)
+    return spread_by(rows, key, "month_of_year").groupBy(key, "month_of_year").applyInPandas(per_group, schema)

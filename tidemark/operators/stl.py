@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import ship_functions
+from tidemark.session import ship_functions, spread_by
 
 PERIOD = 12
 SEASONAL_SPAN = 7
@@ -27,49 +27,48 @@ TREND_SPAN = 37
 INNER_PASSES = 5
 
 
-def _loess_at(y: np.ndarray, xs: float, left: int, right: int, span: int, degree: int) -> float | None:
-    """LOESS estimate at position ``xs`` (1-based) from points left..right (1-based)."""
+def _loess_many(y: np.ndarray, xs: np.ndarray, lefts: np.ndarray, span: int,
+                width: int, degree: int = 1) -> np.ndarray:
+    """LOESS estimates of ``y`` at positions ``xs`` (1-based), each from the
+    ``width`` points starting at ``lefts`` (1-based). NaN where no point has
+    weight. All positions are evaluated together as a matrix."""
     n = len(y)
-    h = max(xs - left, right - xs)
+    xs = np.asarray(xs, dtype="float64")[:, None]
+    lefts = np.asarray(lefts, dtype="int64")[:, None]
+    idx = lefts + np.arange(width)[None, :]
+    pos = idx.astype("float64")
+    h = np.maximum(xs - lefts, lefts + (width - 1) - xs)
     if span > n:
-        h += (span - n) // 2
-    idx = np.arange(left, right + 1, dtype="float64")
-    r = np.abs(idx - xs)
-    w = np.zeros_like(r)
-    inner = r <= 0.999 * h
-    w[inner] = np.where(r[inner] <= 0.001 * h, 1.0, (1 - (r[inner] / h) ** 3) ** 3) if h > 0 else 1.0
-    total = w.sum()
-    if total <= 0:
-        return None
-    w = w / total
-    if h > 0 and degree > 0:
-        a = (w * idx).sum()
-        c = (w * (idx - a) ** 2).sum()
-        if np.sqrt(c) > 0.001 * (n - 1):
-            b = (xs - a) / c
-            w = w * (b * (idx - a) + 1)
-    return float((w * y[left - 1:right]).sum())
+        h = h + (span - n) // 2
+    r = np.abs(pos - xs)
+    safe_h = np.where(h > 0, h, 1.0)
+    w = np.where(r <= 0.999 * h, np.where(r <= 0.001 * h, 1.0, (1 - (r / safe_h) ** 3) ** 3), 0.0)
+    total = w.sum(axis=1, keepdims=True)
+    w = w / np.where(total > 0, total, 1.0)
+    if degree > 0:
+        a = (w * pos).sum(axis=1, keepdims=True)
+        c = (w * (pos - a) ** 2).sum(axis=1, keepdims=True)
+        adjust = (h > 0) & (np.sqrt(c) > 0.001 * (n - 1))
+        b = np.where(adjust, (xs - a) / np.where(c > 0, c, 1.0), 0.0)
+        w = np.where(adjust, w * (b * (pos - a) + 1), w)
+    out = (w * y[idx - 1]).sum(axis=1)
+    return np.where(total[:, 0] > 0, out, np.nan)
 
 
 def _loess(y: np.ndarray, span: int, degree: int = 1) -> np.ndarray:
+    """LOESS smooth of ``y`` at every position: a window of ``span`` points
+    centred where possible, the whole series when it is shorter."""
     n = len(y)
     if n < 2:
         return y.copy()
-    out = np.empty(n)
+    i = np.arange(1, n + 1)
     if span >= n:
-        for i in range(1, n + 1):
-            v = _loess_at(y, i, 1, n, span, degree)
-            out[i - 1] = y[i - 1] if v is None else v
-        return out
-    half = (span + 1) // 2
-    left, right = 1, span
-    for i in range(1, n + 1):
-        if i > half and right != n:
-            left += 1
-            right += 1
-        v = _loess_at(y, i, left, right, span, degree)
-        out[i - 1] = y[i - 1] if v is None else v
-    return out
+        v = _loess_many(y, i, np.ones(n, dtype="int64"), span, n, degree)
+    else:
+        half = (span + 1) // 2
+        lefts = 1 + np.minimum(np.maximum(i - half, 0), n - span)
+        v = _loess_many(y, i, lefts, span, span, degree)
+    return np.where(np.isnan(v), y, v)
 
 
 def _cycle_smooth(y: np.ndarray, period: int, span: int) -> np.ndarray:
@@ -80,10 +79,10 @@ def _cycle_smooth(y: np.ndarray, period: int, span: int) -> np.ndarray:
         k = len(sub)
         sm = np.empty(k + 2)
         sm[1:k + 1] = _loess(sub, span)
-        v = _loess_at(sub, 0, 1, min(span, k), span, 1)
-        sm[0] = sm[1] if v is None else v
-        v = _loess_at(sub, k + 1, max(1, k - span + 1), k, span, 1)
-        sm[k + 1] = sm[k] if v is None else v
+        width = min(span, k)
+        ends = _loess_many(sub, np.array([0, k + 1]), np.array([1, max(1, k - span + 1)]), span, width)
+        sm[0] = sm[1] if np.isnan(ends[0]) else ends[0]
+        sm[k + 1] = sm[k] if np.isnan(ends[1]) else ends[1]
         out[j::period][:k + 2] = sm
     return out
 
@@ -134,8 +133,8 @@ def variability(monthly: DataFrame, period: int = PERIOD, seasonal: int = SEASON
 
     schema = ("fid long, n_months long, mean double, median double, sd_intra double, "
               "sd_inter double, rsd_intra double, rsd_inter double")
-    return (monthly.filter(F.col("area").isNotNull()).select("fid", "time", "area")
-            .groupBy("fid").applyInPandas(per_reservoir, schema))
+    rows = monthly.filter(F.col("area").isNotNull()).select("fid", "time", "area")
+    return spread_by(rows, "fid").groupBy("fid").applyInPandas(per_reservoir, schema)
 
 
 def components(monthly: DataFrame, period: int = PERIOD, seasonal: int = SEASONAL_SPAN,
@@ -154,5 +153,5 @@ def components(monthly: DataFrame, period: int = PERIOD, seasonal: int = SEASONA
         return pdf.assign(trend=t, seasonal=s, residual=r)
 
     schema = "fid long, time timestamp, area double, trend double, seasonal double, residual double"
-    return (monthly.filter(F.col("area").isNotNull()).select("fid", "time", "area")
-            .groupBy("fid").applyInPandas(per_reservoir, schema))
+    rows = monthly.filter(F.col("area").isNotNull()).select("fid", "time", "area")
+    return spread_by(rows, "fid").groupBy("fid").applyInPandas(per_reservoir, schema)

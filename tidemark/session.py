@@ -88,3 +88,15 @@ def materialize(df, spark: SparkSession | None = None):
     """
     checkpoint_dir(spark or df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_by(df, *cols):
+    """Hash-partition ``df`` by ``cols`` into ``spark.sql.shuffle.partitions``.
+
+    For grouped Python stages whose cost is compute, not bytes: adaptive
+    execution sizes partitions by bytes and would merge a few megabytes of
+    series into one task, running every group's kernel serially. An explicit
+    partition count is kept, and the grouping reuses this partitioning.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
