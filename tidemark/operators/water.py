@@ -44,12 +44,17 @@ _SOBEL_X = {(-1, -1): -1, (-1, 0): -2, (-1, 1): -1, (1, -1): 1, (1, 0): 2, (1, 1
 _SOBEL_Y = {(-1, -1): -1, (0, -1): -2, (1, -1): -1, (-1, 1): 1, (0, 1): 2, (1, 1): 1}
 
 
-def prepare_cells(pixels: DataFrame, scenes: DataFrame, layers: DataFrame) -> DataFrame:
-    """Harmonised pixel rows with layers, ``valid`` and ``ndwi``, partitioned
-    by (fid, scene_id) so the steps that follow need no other shuffle."""
+def prepare_cells(pixels: DataFrame, scenes: DataFrame, layers: DataFrame,
+                  partitioned: bool = True) -> DataFrame:
+    """Harmonised pixel rows with layers, ``valid`` and ``ndwi``.
+
+    With ``partitioned``, the rows are partitioned by (fid, scene_id) and
+    written once, so the several neighbourhood steps that follow share them
+    and need no other shuffle. A single consumer that groups by scene itself
+    takes them unpartitioned."""
     cells = raster.attach_layers(raster.harmonize(pixels, scenes), layers)
     cells = cells.withColumn("valid", raster.valid_mask()).withColumn("ndwi", raster.ndwi(F.col("valid")))
-    return materialize(cells.repartition(*KEYS))
+    return materialize(cells.repartition(*KEYS)) if partitioned else cells
 
 
 def _weighted(kernel: dict) -> F.Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import quality, water
+from tidemark.operators import quality, scene_kernel, water
 from tidemark.operators.raster import attach_layers, harmonize
 from tidemark.plans.raster import clean_scenes
 from tidemark.sources.tables import read_table
@@ -13,10 +13,10 @@ from tidemark.sources.tables import read_table
 KEYS = water.KEYS
 
 
-def prepared_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prepared_cells(spark: SparkSession, tables_dir: str, partitioned: bool = True) -> DataFrame:
     return water.prepare_cells(read_table(spark, tables_dir, "scene_pixels"),
                                read_table(spark, tables_dir, "scenes"),
-                               read_table(spark, tables_dir, "grid_layers"))
+                               read_table(spark, tables_dir, "grid_layers"), partitioned)
 
 
 def canny_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def shoreline_occurrence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scene_water_area_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detected and gap-filled area, filled fraction, p and threshold per scene."""
-    return water.scene_water_area(prepared_cells(spark, tables_dir))
+    return scene_kernel.scene_water_area(prepared_cells(spark, tables_dir, partitioned=False))
 
 
 def water_area_series(pixels: DataFrame, scenes: DataFrame, layers: DataFrame,
@@ -48,7 +48,7 @@ def water_area_series(pixels: DataFrame, scenes: DataFrame, layers: DataFrame,
     without a cloud frequency keep all scenes), then measured, and only
     valid retrievals are kept. Columns follow the observation table.
     """
-    cells = water.prepare_cells(pixels, scenes, layers)
+    cells = water.prepare_cells(pixels, scenes, layers, partitioned=False)
     h = harmonize(pixels, scenes)
     scored = attach_layers(h, layers, ("in_buffer",)).groupBy(*KEYS).agg(
         F.percentile(F.when(F.coalesce("in_buffer", F.lit(False)), F.col("green")), 0.75).alias("score"))
@@ -58,7 +58,7 @@ def water_area_series(pixels: DataFrame, scenes: DataFrame, layers: DataFrame,
         open_fids = scored.join(no_cloud, on="fid", how="left_semi").select(*KEYS)
         keep = kept.unionByName(open_fids)
         cells = cells.join(keep, on=KEYS, how="left_semi")
-    area = water.scene_water_area(cells).join(scored, on=KEYS, how="left")
+    area = scene_kernel.scene_water_area(cells).join(scored, on=KEYS, how="left")
     obs = area.select(
         "fid", "mission", F.col("ndwi_threshold"), F.col("score").alias("quality_score"),
         F.col("area_filled").alias("water_area_filled"),
