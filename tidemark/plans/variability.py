@@ -32,6 +32,13 @@ def reservoir_variability_job(spark: SparkSession, tables_dir: str) -> DataFrame
             .select("fid", "lon", "lat", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in cols]))
 
 
+def stl_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend, seasonal and residual part of every month of each reservoir's
+    cleaned series since 2000 (STL, period 12); null parts for series shorter
+    than two years. The parts of a month add up to its area."""
+    return stl.components(cleaned_since_2000(spark, tables_dir))
+
+
 def size_class_variability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per size class and component ('seasonal', 'trend'): reservoirs counted,
     mean relative deviation, and the ratio of the small class's mean to the
