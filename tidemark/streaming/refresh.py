@@ -82,11 +82,17 @@ def run_refresh(spark: SparkSession, history: DataFrame, updates_dir: str, state
     return writer.start()
 
 
+def filled_history(history: DataFrame) -> DataFrame:
+    """The history as the merge leaves a reservoir no update touches: its own
+    blanks carried forward from its earlier rows, ``source`` 'history'."""
+    return merge.merge_update(history, history.filter(F.lit(False)))
+
+
 def current_merged(spark: SparkSession, history: DataFrame, state_dir: str) -> DataFrame:
     """The merged history now: history of untouched reservoirs plus the latest
     rebuilt rows of touched ones. Column ``source`` tells history from update."""
     path = os.path.join(state_dir, "merged")
-    base = history.select(*OBSERVATION_COLUMNS).withColumn("source", F.lit("history"))
+    base = filled_history(history)
     if not _exists(path):
         return base
     latest = _latest_per_fid(spark.read.parquet(path)).drop("batch_id")
@@ -96,7 +102,7 @@ def current_merged(spark: SparkSession, history: DataFrame, state_dir: str) -> D
 def current_monthly(spark: SparkSession, history: DataFrame, state_dir: str) -> DataFrame:
     """Monthly means of the merged history now: fid, time, area."""
     path = os.path.join(state_dir, "monthly")
-    base = timeseries.monthly_mean(history).select("fid", "time", "area")
+    base = timeseries.monthly_mean(filled_history(history)).select("fid", "time", "area")
     if not _exists(path):
         return base
     latest = _latest_per_fid(spark.read.parquet(path)).drop("batch_id")
