@@ -94,6 +94,19 @@ def test_grouped_quantile_matches_exact_percentile(spark):
         spark.conf.set(setting, saved)
 
 
+def test_per_key_joins_agree_above_and_below_the_broadcast_limit(spark, monkeypatch):
+    big = spark.createDataFrame([(k % 3, k % 5, float(k)) for k in range(40)], "g long, c long, v double")
+    per_key = spark.createDataFrame([(0, 10.0), (1, 11.0)], "g long, w double")
+    want = sorted(big.join(per_key, "g").collect())
+    for limit in (0, 500_000):
+        monkeypatch.setattr(quantiles, "BROADCAST_PICKS", limit)
+        assert sorted(quantiles.join_per_key(big, per_key, ["g"]).select(*want[0].__fields__).collect()) == want
+        got = quantiles.attach_per_key(big, per_key, ["g"], ["c"]).select(*want[0].__fields__).collect()
+        assert sorted(got) == want
+        q = {r.g: r.quantile for r in quantiles.grouped_quantile(big, ["g"], "v", 0.5).collect()}
+        assert q == {0: 19.5, 1: 19.0, 2: 20.0}
+
+
 def test_gap_runs(spark):
     months = [dt.datetime(2000, 1, 1)] + [dt.datetime(2000 + (1 + i) // 12, (1 + i) % 12 + 1, 1) for i in range(11)]
     first_gap = [(1, m, None) for m in months[1:]]

@@ -31,26 +31,41 @@ def bounded_percentile(value, q) -> Column:
     return F.percentile(F.col(value) if isinstance(value, str) else value, q)
 
 
+# Row limit for broadcasting a small per-key table (picked ranks, per-key
+# cutoffs or levels); beyond it the join is a shuffle, where adaptive
+# execution splits skewed keys.
+BROADCAST_PICKS = 500_000
+
+
+def join_per_key(big: DataFrame, per_key: DataFrame, keys: Sequence[str],
+                 how: str = "inner") -> DataFrame:
+    """Join a table of one row per key onto a large table.
+
+    The per-key table is counted first; when it has at most
+    ``BROADCAST_PICKS`` rows it is broadcast, so the large side is neither
+    shuffled by key nor gathered into one task for a hot key.
+    """
+    if per_key.count() <= BROADCAST_PICKS:
+        per_key = F.broadcast(per_key)
+    return big.join(per_key, on=list(keys), how=how)
+
+
 def attach_per_key(big: DataFrame, per_key: DataFrame, keys: Sequence[str],
                    chunks: Sequence[str] = ()) -> DataFrame:
     """Inner-join columns of ``per_key`` (one row per key) onto ``big``.
 
-    With ``chunks``, the join goes through the distinct (keys, chunks) of
-    ``big``; when ``big`` is partitioned by keys and chunks, only small tables
-    move and one hot key stays spread over its chunks.
+    A small per-key table is broadcast. A larger one goes through the
+    distinct (keys, chunks) of ``big``: when ``big`` is partitioned by keys
+    and chunks, only those small tables move and a hot key stays spread over
+    its chunks.
     """
     keys, chunks = list(keys), list(chunks)
-    if not chunks:
-        return big.join(per_key, on=keys)
+    if not chunks or per_key.count() <= BROADCAST_PICKS:
+        return join_per_key(big, per_key, keys)
     index = big.select(*keys, *chunks).distinct()
     return big.join(index.join(per_key, on=keys), on=keys + chunks)
 
 
-# Groups whose picked ranks are broadcast to the join; beyond this many, the
-# ranked rows and the picks are joined by a shuffle on the rank.
-BROADCAST_PICKS = 500_000
-
-
 def grouped_quantile(df: DataFrame, keys: Sequence[str], value: str, q,
                      name: str = "quantile") -> DataFrame:
     """One row per group with a non-null value: ``keys``, ``n`` and ``name``.
@@ -80,9 +95,7 @@ def grouped_quantile(df: DataFrame, keys: Sequence[str], value: str, q,
         .withColumn("_rhi", F.ceil("_h")))
     picks = stats.select(*keys, F.explode(F.array_distinct(F.array(
         F.col("_first") + F.col("_rlo"), F.col("_first") + F.col("_rhi")))).alias("_g"))
-    if stats.count() <= BROADCAST_PICKS:
-        picks = F.broadcast(picks)
-    values = (ranked.select("_g", "_v").join(picks, on="_g")
+    values = (join_per_key(ranked.select("_g", "_v"), picks, ["_g"])
               .join(stats.select(*keys, "_first", "_rlo", "_rhi"), on=keys)
               .groupBy(*keys)
               .agg(F.max(F.when(F.col("_g") == F.col("_first") + F.col("_rlo"), F.col("_v"))).alias("_vlo"),

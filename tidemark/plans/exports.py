@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import timefn
 from tidemark.operators import merge, quality
-from tidemark.operators.quantiles import grouped_quantile
+from tidemark.operators.quantiles import grouped_quantile, join_per_key
 from tidemark.plans.common import OBSERVATION_ORDER_SQL, observations
 from tidemark.schemas import OBSERVATION_COLUMNS, OBSERVATION_FILE_COLUMNS, OBSERVATIONS
 from tidemark.sources import keyed_files
@@ -182,9 +182,9 @@ def cloud_adaptive_filter(obs: DataFrame, reservoirs: DataFrame) -> DataFrame:
     q-quantile of all its scores, q set by its cloud frequency."""
     levels = (reservoirs.filter(F.col("cloud_frequency").isNotNull())
               .select("fid", cloud_quantile_level("cloud_frequency").alias("_q")))
-    scored = obs.join(levels, on="fid")
+    scored = join_per_key(obs, levels, ["fid"])
     cutoff = grouped_quantile(scored, ["fid"], "quality_score", "_q", name="_cutoff")
-    return (scored.join(cutoff.select("fid", "_cutoff"), on="fid")
+    return (join_per_key(scored, cutoff.select("fid", "_cutoff"), ["fid"])
             .filter((F.col("water_area_filled_fraction") < CLOUD_MAX_FILLED_FRACTION)
                     & (F.col("quality_score") < F.col("_cutoff")))
             .select(*OBSERVATION_COLUMNS))

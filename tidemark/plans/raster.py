@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import timefn
 from tidemark.operators import raster
-from tidemark.operators.quantiles import grouped_quantile
+from tidemark.operators.quantiles import grouped_quantile, join_per_key
 from tidemark.plans.exports import cloud_quantile_level
 from tidemark.sources.tables import read_table
 
@@ -248,9 +248,9 @@ def clean_scenes(scores: DataFrame, reservoirs: DataFrame) -> DataFrame:
     """Scenes scoring under the reservoir's cloud-adaptive quantile of scores."""
     levels = (reservoirs.filter(F.col("cloud_frequency").isNotNull())
               .select("fid", cloud_quantile_level("cloud_frequency").alias("_q")))
-    scored = scores.filter(F.col("score").isNotNull()).join(levels, on="fid")
+    scored = join_per_key(scores.filter(F.col("score").isNotNull()), levels, ["fid"])
     cut = grouped_quantile(scored, ["fid"], "score", "_q", name="_cut")
-    return (scored.join(cut.select("fid", "_cut"), on="fid")
+    return (join_per_key(scored, cut.select("fid", "_cut"), ["fid"])
             .filter(F.col("score") < F.col("_cut")).select(*KEYS, "score"))
 
 
