@@ -194,6 +194,81 @@ def pchip_fill(dense: DataFrame, value: str = "area", out: str = "filled") -> Da
         "_L", "_R", "_hw", "_t")
 
 
+def fill_monthly(monthly: DataFrame, value: str = "area",
+                 min_long: int = MIN_LONG_GAP_MONTHS) -> DataFrame:
+    """Densify, blank long gaps and PCHIP-fill in one pass over the knots.
+
+    The same result as ``mark_gaps(densify_months(monthly))`` followed by
+    ``pchip_fill`` and dropping empty months, computed from the months with a
+    value only: their slopes come from neighbouring knots (``lag``/``lead``
+    over one ordering), and each knot expands into the months up to the next
+    knot, or up to the reservoir's last month after the last knot, where the
+    Hermite cubic of the interval is evaluated. Runs of ``min_long`` or more
+    empty months stay empty. Columns fid, time, area (nulls dropped, negative
+    values kept).
+    """
+    ends = monthly.withColumn("_end", F.max("time").over(Window.partitionBy("fid")))
+    knots = ends.filter(F.col(value).isNotNull()).select(
+        "fid", "time", "_end", F.col(value).alias("_y"),
+        F.unix_date(timefn.ts_to_date(F.col("time"))).cast("double").alias("_x"))
+    w = Window.partitionBy("fid").orderBy("time")
+    k = knots.select(
+        "*", F.count("*").over(Window.partitionBy("fid")).alias("_nk"),
+        F.lag("_x").over(w).alias("_px"), F.lag("_y").over(w).alias("_py"),
+        F.lag("_x", 2).over(w).alias("_ppx"), F.lag("_y", 2).over(w).alias("_ppy"),
+        F.lead("_x").over(w).alias("_nx"), F.lead("_y").over(w).alias("_ny"),
+        F.lead("_x", 2).over(w).alias("_nnx"), F.lead("_y", 2).over(w).alias("_nny"))
+    y, xk = F.col("_y"), F.col("_x")
+    hp, hn = xk - F.col("_px"), F.col("_nx") - xk
+    sp, sn = (y - F.col("_py")) / hp, (F.col("_ny") - y) / hn
+    w1, w2 = 2 * hn + hp, hn + 2 * hp
+    interior = F.when(sp * sn <= 0, F.lit(0.0)).otherwise((w1 + w2) / (w1 / sp + w2 / sn))
+    h1f = F.col("_nnx") - F.col("_nx")
+    h1l = F.col("_px") - F.col("_ppx")
+    slope = (F.when(F.col("_nk") == 2, F.when(F.col("_px").isNull(), sn).otherwise(sp))
+             .when(F.col("_px").isNull(), _edge_slope(hn, h1f, sn, (F.col("_nny") - F.col("_ny")) / h1f))
+             .when(F.col("_nx").isNull(), _edge_slope(hp, h1l, sp, (F.col("_py") - F.col("_ppy")) / h1l))
+             .otherwise(interior))
+    k = k.select("fid", "time", "_end", "_nk", "_x", "_y", "_px", "_py", "_nx", "_ny",
+                 F.when(F.col("_nk") >= 2, slope).alias("_d"))
+    k = k.select("*", F.lead("_d").over(w).alias("_nd"), F.lag("_d").over(w).alias("_pd"),
+                 F.lead("time").over(w).alias("_next"))
+    # Months this knot covers: itself and the empty months up to the next knot,
+    # or, for the last knot, up to the reservoir's last month.
+    last_covered = F.coalesce(F.add_months(timefn.ts_to_date(F.col("_next")), -1),
+                              timefn.ts_to_date(F.col("_end")))
+    run = (timefn.month_index(F.coalesce(F.col("_next"), F.col("_end"))) - timefn.month_index(F.col("time"))
+           - F.when(F.col("_next").isNotNull(), 1).otherwise(0))
+    covered = k.select(
+        "*", run.alias("_run"),
+        F.explode(F.sequence(timefn.ts_to_date(F.col("time")), last_covered,
+                             F.expr("INTERVAL 1 MONTH"))).alias("_m"))
+    # Interval used for a month after this knot: this knot to the next, or,
+    # past the last knot, the last interval extended.
+    trailing = F.col("_next").isNull()
+    lx = F.when(trailing, F.col("_px")).otherwise(F.col("_x"))
+    ly = F.when(trailing, F.col("_py")).otherwise(F.col("_y"))
+    ld = F.when(trailing, F.col("_pd")).otherwise(F.col("_d"))
+    rx = F.when(trailing, F.col("_x")).otherwise(F.col("_nx"))
+    ry = F.when(trailing, F.col("_y")).otherwise(F.col("_ny"))
+    rd = F.when(trailing, F.col("_d")).otherwise(F.col("_nd"))
+    iv = covered.select(
+        "fid", "_m", "_y", "_run", "_nk", (F.col("_m") == timefn.ts_to_date(F.col("time"))).alias("_own"),
+        F.unix_date(F.col("_m")).cast("double").alias("_xm"),
+        lx.alias("_lx"), ly.alias("_ly"), ld.alias("_ld"), rx.alias("_rx"), ry.alias("_ry"), rd.alias("_rd"))
+    iv = iv.select("*", (F.col("_rx") - F.col("_lx")).alias("_h"))
+    iv = iv.select("*", ((F.col("_xm") - F.col("_lx")) / F.col("_h")).alias("_t"))
+    t, h = F.col("_t"), F.col("_h")
+    t2, t3 = t * t, t * t * t
+    cubic = ((2 * t3 - 3 * t2 + 1) * F.col("_ly") + (t3 - 2 * t2 + t) * h * F.col("_ld")
+             + (-2 * t3 + 3 * t2) * F.col("_ry") + (t3 - t2) * h * F.col("_rd"))
+    filled = (F.when(F.col("_own"), F.col("_y"))
+              .when((F.col("_nk") < 2) | (F.col("_run") >= min_long), F.lit(None))
+              .otherwise(cubic))
+    out = iv.select("fid", timefn.date_to_ts(F.col("_m")).alias("time"), filled.cast("double").alias(value))
+    return out.filter(F.col(value).isNotNull())
+
+
 def daily_to_monthly(obs: DataFrame, gradient_percentile: float = GRADIENT_PERCENTILE,
                      min_long_gap: int = MIN_LONG_GAP_MONTHS) -> DataFrame:
     """The monthly cleaning chain; columns fid, time (month start), area.
@@ -201,13 +276,27 @@ def daily_to_monthly(obs: DataFrame, gradient_percentile: float = GRADIENT_PERCE
     1. quality filter, area = water_area_filled, time rounded to the UTC day;
     2. drop steps at or above the reservoir's 99th percentile of steps;
     3. centred three-row median (null for the first and last row);
-    4. monthly mean by the rounded day's month; months without rows are added;
-    5. PCHIP over months with values; runs of 12+ empty months are blanked;
+    4. monthly mean by the rounded day's month;
+    5. PCHIP over months with values up to the last month with rows; runs of
+       12+ empty months are blanked (``fill_monthly``);
     6. negative areas become 0 and empty months are dropped.
     """
     rows = passing_rows(obs).withColumn("_day", timefn.round_to_day("water_area_time"))
     kept = remove_large_gradients(rows, gradient_percentile).drop("diff")
     smoothed = rolling_median3(kept)
+    monthly = (smoothed.groupBy("fid", timefn.date_to_ts(F.trunc("_day", "month")).alias("time"))
+               .agg(F.avg("median").alias("area")))
+    filled = fill_monthly(monthly, min_long=min_long_gap)
+    return filled.withColumn("area", F.greatest(F.col("area"), F.lit(0.0)))
+
+
+def daily_to_monthly_stepwise(obs: DataFrame, gradient_percentile: float = GRADIENT_PERCENTILE,
+                              min_long_gap: int = MIN_LONG_GAP_MONTHS) -> DataFrame:
+    """``daily_to_monthly`` through the separate steps: every month densified,
+    gap runs marked, PCHIP over the dense rows. Slower; states each step."""
+    rows = passing_rows(obs).withColumn("_day", timefn.round_to_day("water_area_time"))
+    kept = remove_large_gradients(rows, gradient_percentile).drop("diff")
+    smoothed = rolling_median3(kept)
     monthly = (smoothed.groupBy("fid", timefn.date_to_ts(F.trunc("_day", "month")).alias("time"))
                .agg(F.avg("median").alias("area")))
     dense = mark_gaps(densify_months(monthly), min_long=min_long_gap)
