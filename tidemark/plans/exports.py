@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tidemark.operators import merge, quality
 from tidemark.operators.quantiles import grouped_quantile, join_per_key
 from tidemark.plans.common import OBSERVATION_ORDER_SQL, observations
 from tidemark.schemas import OBSERVATION_COLUMNS, OBSERVATION_FILE_COLUMNS, OBSERVATIONS
+from tidemark.session import scratch_path
 from tidemark.sources import keyed_files
 from tidemark.sources.tables import read_table
 
@@ -221,25 +223,33 @@ WHERE o.water_area_filled_fraction < 0.5 AND o.quality_score < t.cutoff
 
 def observation_csv_roundtrip_job(spark: SparkSession, tables_dir: str,
                                   folder: str | None = None) -> DataFrame:
-    """Write the history as one CSV per reservoir (empty files for catalogue
-    reservoirs without rows), then read the folder back with ids from names.
+    """Write the history as one CSV per reservoir, then read the folder back
+    with ids from the file names.
 
     ``folder`` defaults to a new folder under the session's checkpoint folder.
     """
-    from tidemark.session import scratch_path
-    import uuid
     folder = folder or scratch_path(spark, f"observation-csv-{uuid.uuid4().hex}")
-    obs = observations(spark, tables_dir)
-    export_observation_csv(spark, obs, read_table(spark, tables_dir, "reservoirs"), folder)
+    export_observation_csv(observations(spark, tables_dir), folder)
     return read_observation_csv(spark, folder)
 
 
-def export_observation_csv(spark: SparkSession, obs: DataFrame, reservoirs: DataFrame, folder: str) -> None:
-    """One ``<7-digit id>.csv`` per reservoir with rows; empty files for the rest."""
+def export_observation_csv(obs: DataFrame, folder: str) -> None:
+    """One ``<7-digit id>.csv`` per reservoir with rows, in time order."""
     order = ["water_area_time", "batch", "mission"]
     keyed_files.write_per_id_csv(obs, folder, "fid", OBSERVATION_FILE_COLUMNS, order)
-    empty = reservoirs.select("fid").distinct().join(obs.select("fid"), on="fid", how="left_anti")
-    keyed_files.write_empty_id_files(spark, empty, folder, "fid", OBSERVATION_FILE_COLUMNS)
+
+
+def missing_from_folder(spark: SparkSession, reservoirs: DataFrame, folder: str) -> DataFrame:
+    """Catalogue reservoirs with no usable file in a per-reservoir CSV folder.
+
+    Only the folder listing is read (names and sizes). A zero-byte file
+    counts as missing, since no exporter writes one on success (the listing
+    leaves such files out); a file with a header and no rows is an empty
+    series and counts as present.
+    """
+    present = keyed_files.list_id_files(spark, folder).select("fid")
+    return (reservoirs.select("fid").distinct().join(present, on="fid", how="left_anti")
+            .select(F.col("fid").alias("missing")))
 
 
 def read_observation_csv(spark: SparkSession, folder: str) -> DataFrame:

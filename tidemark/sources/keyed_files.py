@@ -34,7 +34,8 @@ def id_file_name(fid: int) -> str:
     return f"{int(fid):0{ID_DIGITS}d}.csv"
 
 
-def _fs(folder: str):
+def folder_filesystem(folder: str):
+    """The ``pyarrow.fs`` filesystem and root path of a folder URI or local path."""
     from pyarrow import fs
     filesystem, root = fs.FileSystem.from_uri(folder if "://" in folder else "file://" + os.path.abspath(folder))
     return filesystem, root
@@ -52,7 +53,7 @@ def write_per_id_csv(df: DataFrame, folder: str, key: str, columns: list[str],
                      order: list[str]) -> None:
     """Write ``columns`` of each ``key`` value to ``folder/<padded key>.csv``."""
     ship_functions()
-    filesystem, root = _fs(folder)
+    filesystem, root = folder_filesystem(folder)
     filesystem.create_dir(root, recursive=True)
     header = ",".join(columns) + "\n"
 
@@ -84,24 +85,18 @@ def write_per_id_csv(df: DataFrame, folder: str, key: str, columns: list[str],
     laid_out.select(key, *columns).mapInPandas(write_partition, f"{key} long").write.format("noop").mode("overwrite").save()
 
 
-def write_empty_id_files(spark: SparkSession, ids: DataFrame, folder: str, key: str,
-                         columns: list[str]) -> None:
-    """Write placeholder files for ids with no rows, cycling through the three
-    empty forms an exporter leaves: zero bytes, a lone newline, a header only."""
-    ship_functions()
-    filesystem, root = _fs(folder)
-    filesystem.create_dir(root, recursive=True)
-    header = ",".join(columns) + "\n"
-    forms = [b"", b"\n", header.encode()]
+def list_id_files(spark: SparkSession, folder: str, key: str = "fid") -> DataFrame:
+    """``key``, ``path`` and ``length`` of every non-empty ``<id>.csv`` in ``folder``.
 
-    def write_partition(batches):
-        for pdf in batches:
-            for fid in pdf[key]:
-                with filesystem.open_output_stream(f"{root}/{id_file_name(fid)}") as h:
-                    h.write(forms[int(fid) % 3])
-            yield pdf[[key]]
-
-    ids.select(key).mapInPandas(write_partition, f"{key} long").write.format("noop").mode("overwrite").save()
+    The binary-file source lists the files; with only path and length
+    selected, no file content is read. Spark's file sources skip zero-byte
+    files, so those never appear here.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+             .select("path", "length"))
+    ident = F.regexp_extract("path", r"/(\d+)\.csv$", 1)
+    return (files.select(F.when(ident != "", ident).cast("long").alias(key), "path", "length")
+            .filter(F.col(key).isNotNull()))
 
 
 def read_per_id_csv(spark: SparkSession, folder: str, key: str, schema) -> DataFrame:
