@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import geometry as geo
 from tidemark.functions import timefn
-from tidemark.operators import spatial
+from tidemark.operators import rasterize, spatial
 from tidemark.sources.tables import read_table
 
 
@@ -223,3 +223,9 @@ r AS (
 )
 SELECT fid, t, CAST(scene_rank AS INTEGER) AS scene_rank, scene_id, time FROM r WHERE scene_rank <= 3
 """
+
+
+def rasterize_reservoirs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analysis cell grid of every reservoir outline: the cells inside the
+    outline or within 150 m of it, with cell area and centre."""
+    return rasterize.rasterize(read_table(spark, tables_dir, "reservoirs"))
