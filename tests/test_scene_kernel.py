@@ -16,3 +16,19 @@ def test_kernel_matches_relational_form(spark, data_root, folder):
     fused = scene_kernel.scene_water_area(prepared_cells(spark, tables, partitioned=False)).toPandas()
     assert len(fused) > 0
     assert_same(fused[list(relational.columns)], relational, rtol=1e-9, atol=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_kernel_steps_match_relational_steps(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    cells = prepared_cells(spark, tables)
+    lazy = prepared_cells(spark, tables, partitioned=False)
+    edges = water.canny_edges(cells)
+    relational = edges.select(*water.KEYS, "x", "y", "ndwi", "smoothed", "magnitude", "edge").toPandas()
+    fused = scene_kernel.canny_edges(lazy).toPandas()
+    assert fused["edge"].any()
+    assert_same(fused, relational, rtol=1e-9, atol=1e-9)
+    assert_same(scene_kernel.otsu_threshold(lazy).toPandas(), water.otsu_threshold(edges).toPandas(),
+                rtol=1e-9, atol=1e-9)
+    assert_same(scene_kernel.shoreline_occurrence(lazy).toPandas(),
+                water.shoreline_occurrence(edges).toPandas(), rtol=1e-9, atol=1e-9)

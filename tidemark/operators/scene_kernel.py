@@ -1,4 +1,5 @@
-"""Water area of every (reservoir, scene) in one grouped NumPy pass.
+"""Edges, thresholds, shoreline and water area per (reservoir, scene) in
+one grouped NumPy pass.
 
 The relational operators in ``operators.water`` state each step (edges,
 threshold, shoreline, fill) as neighbourhood aggregates; every 3x3 step
@@ -64,9 +65,10 @@ def _linear_percentile(values: np.ndarray, q: float) -> float | None:
     return float((hi - pos) * v[lo] + (pos - lo) * v[hi])
 
 
-def edges(ndwi: np.ndarray, present: np.ndarray, threshold: float = CANNY_THRESHOLD,
-          sigma: float = CANNY_SIGMA) -> np.ndarray:
-    """Canny edge flags on a padded grid (NaN where the index is missing)."""
+def edge_maps(ndwi: np.ndarray, present: np.ndarray, threshold: float = CANNY_THRESHOLD,
+              sigma: float = CANNY_SIGMA) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Smoothed index, gradient magnitude (NaN where missing) and Canny edge
+    flags on a padded grid (``ndwi`` NaN where the index is missing)."""
     has = present & ~np.isnan(ndwi)
     num = np.zeros_like(ndwi)
     den = np.zeros_like(ndwi)
@@ -95,22 +97,23 @@ def edges(ndwi: np.ndarray, present: np.ndarray, threshold: float = CANNY_THRESH
     for d, ((ax, ay), (bx, by)) in ALONG.items():
         local_max |= ((direction == d) & (mag0 >= _at(mag0, ax, ay, 0.0))
                       & (mag0 >= _at(mag0, bx, by, 0.0)))
-    return has_mag & local_max & (mag0 > threshold)
+    return smoothed, magnitude, has_mag & local_max & (mag0 > threshold)
 
 
 def otsu(ndwi: np.ndarray, present: np.ndarray, edge: np.ndarray,
-         floor: float = OTSU_NDWI_FLOOR, bucket: float = OTSU_BUCKET) -> float:
-    """Edge-guided Otsu threshold; 0 when fewer than two buckets are occupied."""
+         floor: float = OTSU_NDWI_FLOOR, bucket: float = OTSU_BUCKET) -> tuple[float, int]:
+    """Edge-guided Otsu threshold and the number of sampled cells; the
+    threshold is 0 when fewer than two buckets are occupied."""
     seeds = edge & (np.nan_to_num(ndwi, nan=-np.inf) > floor)
     near = np.zeros_like(seeds)
     for dx, dy in OFFSETS:
         near |= _at(seeds, dx, dy, False)
     samples = ndwi[near & present & ~np.isnan(ndwi)]
     if len(samples) == 0:
-        return 0.0
+        return 0.0, 0
     b, c = np.unique(np.floor(samples / bucket).astype(np.int64), return_counts=True)
     if len(b) < 2:
-        return 0.0
+        return 0.0, len(samples)
     centre = (b + 0.5) * bucket
     n0 = np.cumsum(c)
     s0 = np.cumsum(c * centre)
@@ -121,43 +124,57 @@ def otsu(ndwi: np.ndarray, present: np.ndarray, edge: np.ndarray,
         mu1 = (s - s0) / n1
         between = n0 * n1 * (mu0 - mu1) * (mu0 - mu1) / (n * n)
     split = int(np.argmax(between[:-1]))
-    return float((centre[split] + centre[split + 1]) / 2)
-
-
-def measure_scene(pdf: pd.DataFrame, hand_limit: float = HAND_LIMIT) -> dict:
-    """Area, gap-filled area, filled fraction, p and threshold of one scene."""
-    xs = pdf["x"].to_numpy(dtype="int64")
-    ys = pdf["y"].to_numpy(dtype="int64")
-    x0, y0 = xs.min() - 1, ys.min() - 1
-    shape = (int(xs.max() - x0 + 2), int(ys.max() - y0 + 2))
-    ix, iy = xs - x0, ys - y0
-
-    def grid(col, fill, dtype="float64"):
-        g = np.full(shape, fill, dtype=dtype)
-        vals = pdf[col]
-        if dtype == bool:
-            g[ix, iy] = vals.fillna(False).to_numpy(dtype=bool)
+    return float((centre[split] + centre[split + 1]) / 2), len(samples)
+
+
+class SceneGrid:
+    """The cells of one (reservoir, scene) as padded arrays."""
+
+    def __init__(self, pdf: pd.DataFrame):
+        xs = pdf["x"].to_numpy(dtype="int64")
+        ys = pdf["y"].to_numpy(dtype="int64")
+        x0, y0 = xs.min() - 1, ys.min() - 1
+        self.shape = (int(xs.max() - x0 + 2), int(ys.max() - y0 + 2))
+        self.ix, self.iy = xs - x0, ys - y0
+        self.present = np.zeros(self.shape, dtype=bool)
+        self.present[self.ix, self.iy] = True
+        self.ndwi = self.grid(pdf["ndwi"], np.nan)
+        self.valid = self.grid(pdf["valid"], False)
+        self.hand = self.grid(pdf["hand"], np.nan)
+        self.occurrence = self.grid(pdf["occurrence"], np.nan)
+
+    def grid(self, values: pd.Series, fill) -> np.ndarray:
+        if isinstance(fill, bool):
+            g = np.full(self.shape, fill, dtype=bool)
+            g[self.ix, self.iy] = values.fillna(fill).to_numpy(dtype=bool)
         else:
-            g[ix, iy] = vals.to_numpy(dtype="float64", na_value=np.nan)
+            g = np.full(self.shape, fill, dtype="float64")
+            g[self.ix, self.iy] = values.to_numpy(dtype="float64", na_value=np.nan)
         return g
 
-    present = np.zeros(shape, dtype=bool)
-    present[ix, iy] = True
-    ndwi = grid("ndwi", np.nan)
-    valid = grid("valid", False, bool)
-    hand = grid("hand", np.nan)
-    occurrence = grid("occurrence", np.nan)
+    def cells(self, g: np.ndarray) -> np.ndarray:
+        """Values of a grid at the scene's cells, in row order."""
+        return g[self.ix, self.iy]
 
-    edge = edges(ndwi, present)
-    threshold = otsu(ndwi, present, edge)
 
-    eroded = present & valid
+def shoreline(g: SceneGrid, edge: np.ndarray, hand_limit: float = HAND_LIMIT) -> tuple[float, int]:
+    """Median occurrence over edge cells with HAND under the limit inside the
+    3x3-eroded valid mask (101 when there is none), and their count."""
+    eroded = g.present & g.valid
     for dx, dy in OFFSETS:
-        eroded &= _at(present & valid, dx, dy, False)
-    shore = edge & (np.nan_to_num(hand, nan=np.inf) < hand_limit) & eroded
-    occ = occurrence[shore]
+        eroded &= _at(g.present & g.valid, dx, dy, False)
+    shore = edge & (np.nan_to_num(g.hand, nan=np.inf) < hand_limit) & eroded
+    occ = g.occurrence[shore]
     p = _linear_percentile(occ[~np.isnan(occ)], SHORELINE_PERCENTILE)
-    p = NO_SHORELINE if p is None else p
+    return (NO_SHORELINE if p is None else p), int(shore.sum())
+
+
+def measure_scene(pdf: pd.DataFrame, hand_limit: float = HAND_LIMIT) -> dict:
+    """Area, gap-filled area, filled fraction, p and threshold of one scene."""
+    g = SceneGrid(pdf)
+    _, _, edge = edge_maps(g.ndwi, g.present)
+    threshold, _ = otsu(g.ndwi, g.present, edge)
+    p, _ = shoreline(g, edge, hand_limit)
 
     nd = pdf["ndwi"].to_numpy(dtype="float64", na_value=np.nan)
     hd = pdf["hand"].to_numpy(dtype="float64", na_value=np.nan)
@@ -177,13 +194,58 @@ def measure_scene(pdf: pd.DataFrame, hand_limit: float = HAND_LIMIT) -> dict:
             "p": float(p), "ndwi_threshold": threshold, "n_cells": len(pdf)}
 
 
+def _grouped(cells: DataFrame, per_scene, schema: str) -> DataFrame:
+    ship_functions()
+    rows = cells.select(*INPUT_COLUMNS)
+    return spread_by(rows, *KEYS).groupBy(*KEYS).applyInPandas(per_scene, schema)
+
+
+def canny_edges(cells: DataFrame) -> DataFrame:
+    """Every cell: fid, scene_id, x, y, ndwi, smoothed, magnitude, edge."""
+
+    def per_scene(pdf: pd.DataFrame) -> pd.DataFrame:
+        g = SceneGrid(pdf)
+        smoothed, magnitude, edge = edge_maps(g.ndwi, g.present)
+        return pd.DataFrame({
+            "fid": pdf["fid"].to_numpy(), "scene_id": pdf["scene_id"].to_numpy(),
+            "x": pdf["x"].to_numpy(), "y": pdf["y"].to_numpy(), "ndwi": pdf["ndwi"].to_numpy(),
+            "smoothed": g.cells(smoothed), "magnitude": g.cells(magnitude), "edge": g.cells(edge)})
+
+    return _grouped(cells, per_scene, "fid long, scene_id long, x int, y int, ndwi double, "
+                                      "smoothed double, magnitude double, edge boolean")
+
+
+def otsu_threshold(cells: DataFrame) -> DataFrame:
+    """Per scene: fid, scene_id, threshold, n_samples."""
+
+    def per_scene(pdf: pd.DataFrame) -> pd.DataFrame:
+        g = SceneGrid(pdf)
+        _, _, edge = edge_maps(g.ndwi, g.present)
+        threshold, n = otsu(g.ndwi, g.present, edge)
+        return pd.DataFrame([{"fid": int(pdf["fid"].iloc[0]), "scene_id": int(pdf["scene_id"].iloc[0]),
+                              "threshold": threshold, "n_samples": n}])
+
+    return _grouped(cells, per_scene, "fid long, scene_id long, threshold double, n_samples long")
+
+
+def shoreline_occurrence(cells: DataFrame, hand_limit: float = HAND_LIMIT) -> DataFrame:
+    """Per scene: fid, scene_id, p, shoreline_cells."""
+
+    def per_scene(pdf: pd.DataFrame) -> pd.DataFrame:
+        g = SceneGrid(pdf)
+        _, _, edge = edge_maps(g.ndwi, g.present)
+        p, n = shoreline(g, edge, hand_limit)
+        return pd.DataFrame([{"fid": int(pdf["fid"].iloc[0]), "scene_id": int(pdf["scene_id"].iloc[0]),
+                              "p": float(p), "shoreline_cells": n}])
+
+    return _grouped(cells, per_scene, "fid long, scene_id long, p double, shoreline_cells long")
+
+
 def scene_water_area(cells: DataFrame, hand_limit: float = HAND_LIMIT) -> DataFrame:
     """Per (fid, scene_id): mission, time, area, area_filled, filled_fraction,
     p, ndwi_threshold, n_cells, from prepared cells (``water.prepare_cells``)."""
-    ship_functions()
 
     def per_scene(pdf: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([measure_scene(pdf, hand_limit)])
 
-    rows = cells.select(*INPUT_COLUMNS)
-    return spread_by(rows, *KEYS).groupBy(*KEYS).applyInPandas(per_scene, SCHEMA)
+    return _grouped(cells, per_scene, SCHEMA)

@@ -7,6 +7,12 @@ cells that are usually wet at that level. Every step is an aggregate or a
 neighbourhood over (fid, scene_id, x, y); the input is partitioned by
 (fid, scene_id) once.
 
+These relational operators state each step in Spark SQL terms and work on
+grids of any size. The jobs run ``operators.scene_kernel``, which applies the
+same definitions to each scene's bounded grid as arrays in one grouped pass
+(the tests hold the two equal), because each 3x3 step here multiplies the
+rows by nine.
+
 Definitions for the edge detector and the threshold (from Canny 1986 and
 Otsu 1979, edge-guided as in Donchyts et al. 2016):
 

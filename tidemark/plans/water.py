@@ -21,18 +21,17 @@ def prepared_cells(spark: SparkSession, tables_dir: str, partitioned: bool = Tru
 
 def canny_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edge pixels of the water index per scene (all pixel rows, with flags)."""
-    e = water.canny_edges(prepared_cells(spark, tables_dir))
-    return e.select(*KEYS, "x", "y", "ndwi", "smoothed", "magnitude", "edge")
+    return scene_kernel.canny_edges(prepared_cells(spark, tables_dir, partitioned=False))
 
 
 def edge_threshold_otsu_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edge-guided Otsu water-index threshold per scene and reservoir."""
-    return water.otsu_threshold(water.canny_edges(prepared_cells(spark, tables_dir)))
+    return scene_kernel.otsu_threshold(prepared_cells(spark, tables_dir, partitioned=False))
 
 
 def shoreline_occurrence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median occurrence along each scene's visible shoreline (101 if none)."""
-    return water.shoreline_occurrence(water.canny_edges(prepared_cells(spark, tables_dir)))
+    return scene_kernel.shoreline_occurrence(prepared_cells(spark, tables_dir, partitioned=False))
 
 
 def scene_water_area_job(spark: SparkSession, tables_dir: str) -> DataFrame:
