@@ -83,3 +83,18 @@ def test_point_features_round_trip(spark, tables, out_dir):
     with open(os.path.join(path, sorted(f for f in os.listdir(path) if f.startswith("part-"))[0])) as fh:
         first = fh.readline()
     assert first.startswith('{"type":"Feature","geometry":{"type":"Point","coordinates":[')
+
+
+def test_size_tagged_round_trip_and_pivot(spark, tables, out_dir):
+    publish.publish_size_band_totals(spark, tables, out_dir)
+    back = sinks.read_size_tagged(spark, out_dir, "country_code string, time timestamp, reservoir_area long")
+    want = regional.size_band_totals_job(spark, tables)
+    assert_same(back.select(*want.columns).toPandas(), want.toPandas())
+
+    wide = regional.size_band_pivot(want).toPandas()
+    long = want.toPandas()
+    expected = (long.groupby(["time", "reservoir_area_max"])["reservoir_area"].sum()
+                .unstack().reindex(columns=[int(x) for x in regional.SIZE_BAND_LIMITS]))
+    expected.columns = [f"max_{c}" for c in expected.columns]
+    expected = expected.reset_index()
+    assert_same(wide, expected[list(wide.columns)])

@@ -58,3 +58,10 @@ def publish_merged_history(spark: SparkSession, tables_dir: str, path: str) -> N
     reservoir and time so a reader of a few reservoirs skips most files."""
     merged = exports.quarterly_export_merge_job(spark, tables_dir)
     sinks.write_table(merged, path, sort_by=["fid", "water_area_time"])
+
+
+def publish_size_band_totals(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Country totals per size limit as CSV, one folder per limit
+    (``reservoir_area_max=<limit>/``), read back by ``sinks.read_size_tagged``."""
+    totals = regional.size_band_totals_job(spark, tables_dir)
+    sinks.write_series_per_key(totals, out_dir, ["reservoir_area_max"], ["country_code", "time"])

@@ -129,6 +129,21 @@ def size_band_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.bround("_sum", 0).cast("long").alias("reservoir_area"))
 
 
+def size_band_pivot(totals: DataFrame) -> DataFrame:
+    """Per month: the total over countries for each size limit, one column
+    per limit (``max_<limit>``), from size-band totals. The limits are the
+    known list, so the pivot needs no pass to find its columns."""
+    wide = (totals.groupBy("time")
+            .pivot("reservoir_area_max", [int(x) for x in SIZE_BAND_LIMITS])
+            .agg(F.sum("reservoir_area")))
+    return wide.select("time", *[F.col(str(int(x))).alias(f"max_{int(x)}") for x in SIZE_BAND_LIMITS])
+
+
+def size_band_pivot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly total area of reservoirs under each size limit, side by side."""
+    return size_band_pivot(size_band_totals_job(spark, tables_dir))
+
+
 SIZE_BAND_TOTALS_SQL = "WITH" + MONTHLY_MEAN_CTE_SQL + """,
 members AS (SELECT fid, country_co FROM reservoir_regions WHERE basin_id IS NOT NULL AND country_co IS NOT NULL),
 peak AS (SELECT fid, max(area) AS peak FROM monthly GROUP BY fid),

@@ -73,3 +73,12 @@ def read_point_features(spark, path: str, properties: str) -> DataFrame:
     rows = spark.read.text(path).select(F.from_json("value", ddl).alias("f"))
     return rows.select(F.col("f.geometry.coordinates")[0].alias("lon"),
                        F.col("f.geometry.coordinates")[1].alias("lat"), "f.properties.*")
+
+
+def read_size_tagged(spark, path: str, schema: str,
+                     tag_pattern: str = r"reservoir_area_max=(\d+)") -> DataFrame:
+    """Read CSV tables written per size limit and tag each row with the limit
+    found in its file path (``reservoir_area_max``)."""
+    rows = spark.read.option("header", True).option("recursiveFileLookup", True).schema(schema).csv(path)
+    tag = F.regexp_extract(F.col("_metadata.file_path"), tag_pattern, 1)
+    return rows.select("*", F.when(tag != "", tag).cast("long").alias("reservoir_area_max"))
