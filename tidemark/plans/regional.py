@@ -122,9 +122,12 @@ def size_band_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
               .select("fid", "country_co", "_peak", F.explode(limits).alias("reservoir_area_max"))
               .filter(F.col("_peak") <= F.col("reservoir_area_max"))
               .drop("_peak"))
+    # Summed as decimals (each mean taken at its shortest decimal form): exact
+    # and independent of the order partial sums arrive in, so rounding half
+    # to even gives the same integer every run.
     totals = (monthly.join(banded, on="fid")
               .groupBy("country_co", "reservoir_area_max", "time")
-              .agg(F.sum("area").alias("_sum")))
+              .agg(F.sum(F.col("area").cast("decimal(38,9)")).alias("_sum")))
     return totals.select(F.col("country_co").alias("country_code"), "reservoir_area_max", "time",
                          F.bround("_sum", 0).cast("long").alias("reservoir_area"))
 
@@ -150,7 +153,7 @@ peak AS (SELECT fid, max(area) AS peak FROM monthly GROUP BY fid),
 limits AS (SELECT unnest([1000000, 10000000, 100000000, 1000000000]::BIGINT[]) AS lim),
 banded AS (SELECT m.fid, m.country_co, l.lim FROM members m JOIN peak p USING (fid), limits l WHERE p.peak <= l.lim)
 SELECT country_co AS country_code, lim AS reservoir_area_max, time,
-       CAST(round_even(sum(area), 0) AS BIGINT) AS reservoir_area
+       CAST(round_even(sum(CAST(CAST(area AS VARCHAR) AS DECIMAL(38, 9))), 0) AS BIGINT) AS reservoir_area
 FROM monthly JOIN banded USING (fid)
 GROUP BY country_co, lim, time
 """
