@@ -11,8 +11,11 @@ runs in ``foreachBatch`` and:
 3. writes their merged rows to ``merged/batch_id=<id>`` and their monthly
    means to ``monthly/batch_id=<id>``.
 
-A reservoir's current version is the one of the latest batch that touched it;
-reservoirs never touched keep the history. The gradient and fill steps depend
+Before the first batch, the history as merged so far (blanks carried
+forward) and its monthly series are written once under ``base/``; a restart
+finds them and does not write them again. A reservoir's current version is
+the one of the latest batch that touched it; reservoirs never touched keep
+the base. The gradient and fill steps depend
 on a reservoir's whole history, so a touched reservoir is always rebuilt in
 full, never patched. Progress lives in the query's checkpoint folder, so a
 stopped refresh resumes where it stopped; with ``trigger(availableNow=True)``
@@ -22,6 +25,7 @@ it takes in everything present and stops.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +33,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators import merge, timeseries
 from tidemark.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
+from tidemark.sources import sinks
 
 
 RAW_SCHEMA = T.StructType(OBSERVATIONS.fields + [T.StructField("batch_id", T.LongType())])
@@ -64,6 +69,40 @@ def process_batch(spark: SparkSession, history: DataFrame, batch: DataFrame, bat
     monthly.write.mode("overwrite").parquet(os.path.join(state_dir, "monthly", f"batch_id={batch_id}"))
 
 
+def _complete_base(state_dir: str) -> str | None:
+    """A fully written base folder of ``state_dir``, or None."""
+    from pyarrow import fs
+    root = os.path.join(state_dir, "base")
+    if not _exists(root):
+        return None
+    filesystem, path = fs.FileSystem.from_uri(root if "://" in root else "file://" + os.path.abspath(root))
+    for info in sorted(filesystem.get_file_info(fs.FileSelector(path)), key=lambda i: i.path):
+        candidate = os.path.join(root, os.path.basename(info.path))
+        if info.type == fs.FileType.Directory and _exists(os.path.join(candidate, "monthly", "_SUCCESS")):
+            return candidate
+    return None
+
+
+def write_base(history: DataFrame, state_dir: str) -> None:
+    """Write the merged history and its monthly series under ``base/`` unless
+    a complete copy is there already. Each attempt writes a new folder and a
+    Spark write leaves ``_SUCCESS`` last, so an interrupted attempt is never
+    taken for a complete one and nothing is overwritten."""
+    if _complete_base(state_dir):
+        return
+    attempt = os.path.join(state_dir, "base", uuid.uuid4().hex)
+    merged_path = os.path.join(attempt, "merged")
+    sinks.write_table(filled_history(history), merged_path, sort_by=["fid", "water_area_time"])
+    merged = history.sparkSession.read.parquet(merged_path)
+    sinks.write_table(timeseries.monthly_mean(merged).select("fid", "time", "area"),
+                      os.path.join(attempt, "monthly"), sort_by=["fid", "time"])
+
+
+def _base(spark: SparkSession, state_dir: str, part: str) -> DataFrame | None:
+    folder = _complete_base(state_dir)
+    return spark.read.parquet(os.path.join(folder, part)) if folder else None
+
+
 def run_refresh(spark: SparkSession, history: DataFrame, updates_dir: str, state_dir: str,
                 max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start (or resume) the refresh of ``state_dir`` from files in ``updates_dir``.
@@ -71,6 +110,7 @@ def run_refresh(spark: SparkSession, history: DataFrame, updates_dir: str, state
     Returns the streaming query; with ``available_now`` it stops by itself
     once the files present at start are taken in.
     """
+    write_base(history, state_dir)
     reader = spark.readStream.schema(OBSERVATIONS).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -92,7 +132,8 @@ def current_merged(spark: SparkSession, history: DataFrame, state_dir: str) -> D
     """The merged history now: history of untouched reservoirs plus the latest
     rebuilt rows of touched ones. Column ``source`` tells history from update."""
     path = os.path.join(state_dir, "merged")
-    base = filled_history(history)
+    base = _base(spark, state_dir, "merged")
+    base = filled_history(history) if base is None else base
     if not _exists(path):
         return base
     latest = _latest_per_fid(spark.read.parquet(path)).drop("batch_id")
@@ -102,7 +143,9 @@ def current_merged(spark: SparkSession, history: DataFrame, state_dir: str) -> D
 def current_monthly(spark: SparkSession, history: DataFrame, state_dir: str) -> DataFrame:
     """Monthly means of the merged history now: fid, time, area."""
     path = os.path.join(state_dir, "monthly")
-    base = timeseries.monthly_mean(filled_history(history)).select("fid", "time", "area")
+    base = _base(spark, state_dir, "monthly")
+    if base is None:
+        base = timeseries.monthly_mean(filled_history(history)).select("fid", "time", "area")
     if not _exists(path):
         return base
     latest = _latest_per_fid(spark.read.parquet(path)).drop("batch_id")
