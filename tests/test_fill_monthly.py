@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from tidemark.operators import timeseries
+from tidemark.operators import sequence, timeseries
 from tidemark.sources.tables import read_table
 
 
@@ -43,3 +43,13 @@ def test_fill_monthly_edge_cases(spark):
     assert_same(fused, want, rtol=1e-12, atol=1e-9)
     got = {(r.fid, r.time) for r in fused.itertuples()}
     assert (2, m[1]) in got and (2, m[5]) not in got and (4, m[1]) not in got and (3, m[5]) in got
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_to_monthly_does_not_depend_on_chunk_size(spark, data_root, folder, monkeypatch):
+    obs = read_table(spark, os.path.join(data_root, folder), "observations")
+    whole = timeseries.daily_to_monthly(obs).toPandas()
+    # Tiny chunks: every reservoir is cut into many pieces.
+    monkeypatch.setattr(sequence, "CHUNK_ROWS", 7)
+    chunked = timeseries.daily_to_monthly(obs).toPandas()
+    assert_same(chunked, whole, rtol=1e-12, atol=1e-6)

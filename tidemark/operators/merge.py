@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import timefn
-from tidemark.operators.sequence import forward_fill
+from tidemark.operators.sequence import forward_fill, with_time_chunks
 from tidemark.schemas import MISSIONS, OBSERVATION_COLUMNS
 
 # Columns whose blanks are carried from the last earlier value of the reservoir.
@@ -19,13 +19,14 @@ def merge_update(history: DataFrame, update: DataFrame) -> DataFrame:
     filled forward within the reservoir. ``source`` tells where a row came from.
 
     Order inside a reservoir: history before update, then batch, time and the
-    other columns (nulls first). The fill is chunked by (source, batch, month),
-    which follows that order, so a large reservoir is spread over its chunks.
+    other columns (nulls first). The fill is chunked by (source, batch, time
+    chunk), which follows that order, so a large reservoir is spread over its
+    chunks.
     """
     both = (history.select(*OBSERVATION_COLUMNS).withColumn("source", F.lit("history"))
             .unionByName(update.select(*OBSERVATION_COLUMNS).withColumn("source", F.lit("update"))))
-    both = (both.withColumn("_src", F.when(F.col("source") == "history", 0).otherwise(1))
-            .withColumn("_chunk", timefn.month_key("water_area_time")))
+    both = with_time_chunks(both.withColumn("_src", F.when(F.col("source") == "history", 0).otherwise(1)),
+                            ["fid"], "water_area_time")
     order = ["_src", "batch", "water_area_time"] + FILLED_COLUMNS
     filled = forward_fill(both, ["fid"], ["_src", "batch", "_chunk"], order, FILLED_COLUMNS)
     return filled.select(*OBSERVATION_COLUMNS, "source")

@@ -6,7 +6,8 @@ partition by the key *and* a chunk column (for example the UTC month), which is
 monotone in the row order. Inside a chunk a normal window does the work; the
 values that cross a chunk boundary come from a per-chunk summary of one row
 per key and chunk, which a small window over chunks orders and a join brings
-back. Results are exact and independent of the chunking.
+back. Results are exact and independent of the chunking; ``with_time_chunks``
+sizes the chunks of each key by its row count.
 """
 
 from __future__ import annotations
@@ -16,6 +17,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.quantiles import join_per_key
+
+# Rows per chunk aimed at by ``with_time_chunks``.
+CHUNK_ROWS = 1_000_000
+
+
+def with_time_chunks(df: DataFrame, keys: Sequence[str], time: str, out: str = "_chunk",
+                     rows_per_chunk: int | None = None) -> DataFrame:
+    """Add ``out``: an equal-width slice of each key's time span, with as many
+    slices as the key needs for about ``rows_per_chunk`` rows each.
+
+    A key with few rows gets one chunk; a key with a large share of all rows
+    gets many, so no chunk outgrows a task. Chunks grow with time, as the
+    ordered operators below require. The per-key span and width come from
+    one partial aggregation, a table of one row per key.
+    """
+    keys = list(keys)
+    rows_per_chunk = rows_per_chunk or CHUNK_ROWS
+    spans = df.groupBy(*keys).agg(F.count("*").alias("_n"), F.min(time).alias("_t0"),
+                                  F.max(time).alias("_t1"))
+    pieces = F.ceil(F.col("_n") / F.lit(rows_per_chunk))
+    spans = spans.select(*keys, "_t0", (F.floor((F.col("_t1") - F.col("_t0")) / pieces) + 1).alias("_w"))
+    chunked = join_per_key(df, spans, keys, how="left")
+    return (chunked.withColumn(out, F.floor((F.col(time) - F.col("_t0")) / F.col("_w")))
+            .drop("_t0", "_w"))
+
 
 def _cols(xs) -> list[Column]:
     return [F.col(x) if isinstance(x, str) else x for x in xs]

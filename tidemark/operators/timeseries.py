@@ -1,9 +1,9 @@
 """Cleaning irregular observations into monthly series.
 
 Observation-level steps (differences, the gradient cutoff, the centred
-median) are partitioned by reservoir *and* month through
-``operators.sequence``, so one reservoir with a very long record does not
-become a single task. Monthly-level steps (densifying, gap runs, PCHIP) work
+median) are partitioned by reservoir *and* a time chunk sized by the
+reservoir's row count (``operators.sequence``), so one reservoir with a very
+long record does not become a single task. Monthly-level steps (densifying, gap runs, PCHIP) work
 per reservoir: a monthly series has at most twelve rows a year.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import timefn
 from tidemark.operators.quality import filter_quality
 from tidemark.operators.quantiles import attach_per_key, grouped_quantile
-from tidemark.operators.sequence import with_neighbors
+from tidemark.operators.sequence import with_neighbors, with_time_chunks
 from tidemark.session import materialize
 
 # Total order of observation rows inside a reservoir: time, then batch, mission
@@ -31,10 +31,10 @@ MIN_LONG_GAP_MONTHS = 12
 
 
 def passing_rows(obs: DataFrame) -> DataFrame:
-    """Quality-filtered observations with ``area`` and a month chunk column."""
-    return (filter_quality(obs)
-            .withColumn("area", F.col("water_area_filled"))
-            .withColumn("_chunk", timefn.month_key("water_area_time")))
+    """Quality-filtered observations with ``area`` and a time-chunk column
+    sized by each reservoir's row count (``sequence.with_time_chunks``)."""
+    rows = filter_quality(obs).withColumn("area", F.col("water_area_filled"))
+    return with_time_chunks(rows, ["fid"], "water_area_time")
 
 
 def monthly_mean(obs: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def remove_large_gradients(rows: DataFrame, percentile: float = GRADIENT_PERCENT
     steps. Steps are not recomputed after dropping.
 
     The stepped rows feed both the quantile and the filter, so they are
-    written once to the checkpoint folder, partitioned by reservoir and month.
+    written once to the checkpoint folder, partitioned by reservoir and chunk.
     The per-reservoir cutoff comes back through the (reservoir, month) index,
     so a reservoir holding a large share of the rows is never one task.
     """
