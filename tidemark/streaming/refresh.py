@@ -92,10 +92,10 @@ def write_base(history: DataFrame, state_dir: str) -> None:
         return
     attempt = os.path.join(state_dir, "base", uuid.uuid4().hex)
     merged_path = os.path.join(attempt, "merged")
-    sinks.write_table(filled_history(history), merged_path, sort_by=["fid", "water_area_time"])
+    sinks.write_table(filled_history(history), merged_path)
     merged = history.sparkSession.read.parquet(merged_path)
     sinks.write_table(timeseries.monthly_mean(merged).select("fid", "time", "area"),
-                      os.path.join(attempt, "monthly"), sort_by=["fid", "time"])
+                      os.path.join(attempt, "monthly"))
 
 
 def _base(spark: SparkSession, state_dir: str, part: str) -> DataFrame | None:
