@@ -148,10 +148,91 @@ def gamma_cdf(x: np.ndarray, k: float, loc: float, scale: float) -> np.ndarray:
     return out
 
 
-def gamma_index(series: DataFrame, key: str = "fid", value: str = "area",
-                include_zero: bool = True) -> DataFrame:
-    """Per key and calendar month: gamma parameters, zero share and, per row,
-    the standard-normal score. Input rows: key, time, value."""
+def _nelder_mead(f, x0: np.ndarray, step: np.ndarray, iters: int = 600, tol: float = 1e-10) -> np.ndarray:
+    """Minimise ``f`` from ``x0`` by the Nelder-Mead simplex method."""
+    pts = [x0] + [x0 + np.eye(len(x0))[i] * step[i] for i in range(len(x0))]
+    vals = [f(p) for p in pts]
+    for _ in range(iters):
+        order = np.argsort(vals)
+        pts, vals = [pts[i] for i in order], [vals[i] for i in order]
+        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
+            break
+        centre = np.mean(pts[:-1], axis=0)
+        reflected = centre + (centre - pts[-1])
+        fr = f(reflected)
+        if fr < vals[0]:
+            expanded = centre + 2 * (centre - pts[-1])
+            fe = f(expanded)
+            pts[-1], vals[-1] = (expanded, fe) if fe < fr else (reflected, fr)
+        elif fr < vals[-2]:
+            pts[-1], vals[-1] = reflected, fr
+        else:
+            contracted = centre + 0.5 * (pts[-1] - centre)
+            fc = f(contracted)
+            if fc < vals[-1]:
+                pts[-1], vals[-1] = contracted, fc
+            else:
+                pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
+                vals = [vals[0]] + [f(p) for p in pts[1:]]
+    return pts[int(np.argmin(vals))]
+
+
+def gev_logpdf(x: np.ndarray, c: float, loc: float, scale: float) -> np.ndarray:
+    """Log density of the generalized extreme value distribution with shape
+    ``c`` in the sign convention F(x) = exp(-(1 - c z)^(1/c)), z = (x - loc)/scale."""
+    z = (np.asarray(x, dtype="float64") - loc) / scale
+    if abs(c) < 1e-12:
+        return -math.log(scale) - z - np.exp(-z)
+    t = 1 - c * z
+    with np.errstate(divide="ignore", invalid="ignore"):
+        out = -math.log(scale) + (1 / c - 1) * np.log(t) - np.power(t, 1 / c)
+    return np.where(t > 0, out, -np.inf)
+
+
+def gev_cdf(x: np.ndarray, c: float, loc: float, scale: float) -> np.ndarray:
+    """CDF of the generalized extreme value distribution (same convention)."""
+    z = (np.asarray(x, dtype="float64") - loc) / scale
+    if abs(c) < 1e-12:
+        return np.exp(-np.exp(-z))
+    t = 1 - c * z
+    with np.errstate(divide="ignore", invalid="ignore"):
+        inside = np.exp(-np.power(np.where(t > 0, t, 1.0), 1 / c))
+    beyond = 1.0 if c > 0 else 0.0
+    return np.where(np.isnan(z), np.nan, np.where(t > 0, inside, beyond))
+
+
+def fit_gev(x: np.ndarray) -> tuple[float, float, float, str]:
+    """(shape, loc, scale, status) of a maximum-likelihood GEV fit, started
+    from the moment estimates of the Gumbel case."""
+    x = np.asarray(x, dtype="float64")
+    if len(x) < 3 or np.ptp(x) == 0:
+        return float("nan"), float("nan"), float("nan"), "too_few_distinct"
+    scale0 = math.sqrt(6) * float(np.std(x)) / math.pi
+    loc0 = float(np.mean(x)) - 0.5772156649 * scale0
+
+    def nll(p):
+        c, loc, log_scale = p
+        ll = gev_logpdf(x, c, loc, math.exp(log_scale))
+        return float("inf") if not np.all(np.isfinite(ll)) else -float(np.sum(ll))
+
+    best = _nelder_mead(nll, np.array([0.1, loc0, math.log(scale0)]),
+                        np.array([0.1, 0.1 * scale0, 0.1]))
+    c, loc, scale = float(best[0]), float(best[1]), math.exp(best[2])
+    return c, loc, scale, ("ok" if math.isfinite(nll(best)) else "failed")
+
+
+FITS = {"gamma": (fit_gamma, gamma_cdf), "genextreme": (fit_gev, gev_cdf)}
+
+
+def distribution_index(series: DataFrame, dist: str = "gamma", key: str = "fid", value: str = "area",
+                       include_zero: bool = True) -> DataFrame:
+    """Per key and calendar month: a fit of the named distribution
+    ('gamma' or 'genextreme'), the zero share and, per row, the standard-normal
+    score ppf(p0 + (1 - p0) cdf(x)). The normal family runs without Python in
+    ``operators.stats``. Input rows: key, time, value."""
+    if dist not in FITS:
+        raise ValueError(f"unknown distribution {dist!r}; expected one of {sorted(FITS)}")
+    fit, cdf = FITS[dist]
     ship_functions()
 
     def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -164,9 +245,9 @@ def gamma_index(series: DataFrame, key: str = "fid", value: str = "area",
         else:
             p0 = 0.0
             sample = v[finite]
-        k, loc, scale, status = fit_gamma(sample)
+        k, loc, scale, status = fit(sample)
         if status in ("ok", "at_bound"):
-            prob = p0 + (1 - p0) * gamma_cdf(v, k, loc, scale)
+            prob = p0 + (1 - p0) * cdf(v, k, loc, scale)
             prob = np.where(v == 0, p0, prob) if include_zero else prob
             idx = normal_ppf_np(np.where(finite, prob, np.nan))
         else:
@@ -179,3 +260,9 @@ def gamma_index(series: DataFrame, key: str = "fid", value: str = "area",
               "loc double, scale double, p_zero double, status string, index double")
     rows = series.select(key, "time", value, timefn.month_of_year("time").alias("month_of_year"))
     return spread_by(rows, key, "month_of_year").groupBy(key, "month_of_year").applyInPandas(per_group, schema)
+
+
+def gamma_index(series: DataFrame, key: str = "fid", value: str = "area",
+                include_zero: bool = True) -> DataFrame:
+    """``distribution_index`` with the three-parameter gamma distribution."""
+    return distribution_index(series, "gamma", key, value, include_zero)

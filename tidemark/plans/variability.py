@@ -61,3 +61,10 @@ def fit_distribution_gamma_job(spark: SparkSession, tables_dir: str) -> DataFram
     month of the monthly means, with each month's standard-normal score."""
     monthly = timeseries.monthly_mean(observations(spark, tables_dir)).select("fid", "time", "area")
     return distfit.gamma_index(monthly, "fid", "area", include_zero=True)
+
+
+def fit_distribution_gev_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generalized extreme value fit and zero share per reservoir and calendar
+    month of the monthly means, with each month's standard-normal score."""
+    monthly = timeseries.monthly_mean(observations(spark, tables_dir)).select("fid", "time", "area")
+    return distfit.distribution_index(monthly, "genextreme", "fid", "area", include_zero=True)
