@@ -84,3 +84,19 @@ def test_admin_levels_have_equal_totals_without_null_ids(spark, data_root):
                                       F.count("*").alias("levels")).toPandas())
     assert (per_level["levels"] == 3).all()
     np.testing.assert_allclose(per_level["lo"], per_level["hi"], rtol=1e-9)
+
+
+def test_cleaned_region_totals_sum_the_cleaned_series(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    got = regional.cleaned_region_totals_job(spark, tables).toPandas()
+    cleaned = timeseries.daily_to_monthly(read_table(spark, tables, "observations")).toPandas()
+    members = regional.country_basin_membership(spark, tables).toPandas()
+    joined = cleaned.merge(members, on="fid")
+    want = (joined.groupby(["level", "region_id", "time"])
+            .agg(area=("area", "sum"), reservoir_count=("area", "size")).reset_index())
+    got = got.sort_values(["level", "region_id", "time"]).reset_index(drop=True)
+    want = want.sort_values(["level", "region_id", "time"]).reset_index(drop=True)
+    assert len(got) == len(want) > 0
+    assert (got[["level", "region_id"]].values == want[["level", "region_id"]].values).all()
+    np.testing.assert_allclose(got["area"], want["area"], rtol=1e-9)
+    assert (got["reservoir_count"].values == want["reservoir_count"].values).all()

@@ -52,6 +52,14 @@ GROUP BY level, region_id, time
 """
 
 
+def cleaned_region_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly total area of every country and river basin over the cleaned,
+    gap-filled monthly series (``daily_to_monthly``), so totals do not jump
+    when a reservoir misses a month that the cleaning fills."""
+    cleaned = timeseries.daily_to_monthly(observations(spark, tables_dir))
+    return regions.total_by_region(cleaned, country_basin_membership(spark, tables_dir))
+
+
 def admin_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
     """fid, level (the id column name), region_id for levels 0, 1 and 2."""
     units = read_table(spark, tables_dir, "admin_units")
