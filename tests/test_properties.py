@@ -100,3 +100,29 @@ def test_cleaned_region_totals_sum_the_cleaned_series(spark, data_root):
     assert (got[["level", "region_id"]].values == want[["level", "region_id"]].values).all()
     np.testing.assert_allclose(got["area"], want["area"], rtol=1e-9)
     assert (got["reservoir_count"].values == want["reservoir_count"].values).all()
+
+
+def test_cleaned_index_is_standardized(spark, data_root):
+    idx = stats.cleaned_drought_index_job(spark, os.path.join(data_root, "sf0.001"))
+    per = (idx.filter(F.col("index").isNotNull())
+           .groupBy("fid", F.month("time").alias("m"))
+           .agg(F.avg("index").alias("mean"), F.stddev_pop("index").alias("sd"), F.count("*").alias("n"))
+           .filter(F.col("n") >= 2).toPandas())
+    assert len(per) > 0
+    np.testing.assert_allclose(per["mean"], 0.0, atol=1e-9)
+    np.testing.assert_allclose(per["sd"], 1.0, rtol=1e-9)
+
+
+def test_optical_and_class_map_areas_side_by_side(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    got = water.optical_vs_class_maps_job(spark, tables).toPandas()
+    series = water.scene_water_area_series_job(spark, tables).toPandas()
+    series["time"] = np.asarray(series["water_area_time"], dtype="datetime64[ms]").astype("datetime64[M]")
+    optical = series.groupby(["fid", "time"])["water_area_filled"].mean()
+    both = got.dropna(subset=["optical_area"]).copy()
+    both["time"] = np.asarray(both["time"], dtype="datetime64[M]")
+    expect = optical.loc[list(zip(both["fid"], both["time"]))].to_numpy()
+    np.testing.assert_allclose(both["optical_area"].to_numpy(), expect, rtol=1e-9)
+    assert len(both) == len(optical)
+    full = got.dropna(subset=["optical_area", "class_map_area"])
+    np.testing.assert_allclose(full["difference"], full["optical_area"] - full["class_map_area"], rtol=1e-9)

@@ -295,3 +295,10 @@ WHERE mean > 1e6 AND fid IN (
     SELECT fid FROM reservoir_regions
     WHERE lon > 15 AND lon < 35 AND lat > -35 AND lat < -20 AND country_co IN ('MDL', 'KVR'))
 """
+
+
+def cleaned_drought_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standardized water-area index per reservoir and month computed on the
+    cleaned, gap-filled series, against the same calendar month in other years."""
+    cleaned = timeseries.daily_to_monthly(observations(spark, tables_dir))
+    return stats.standardized_index(cleaned, "fid").select("fid", "time", "area", "index")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import timefn
 from tidemark.operators import quality, scene_kernel, water
 from tidemark.operators.raster import attach_layers, harmonize
-from tidemark.plans.raster import clean_scenes
+from tidemark.plans.raster import clean_scenes, monthly_history_area_job
 from tidemark.sources.tables import read_table
 
 KEYS = water.KEYS
@@ -73,3 +74,19 @@ def scene_water_area_series_job(spark: SparkSession, tables_dir: str) -> DataFra
                              read_table(spark, tables_dir, "scenes"),
                              read_table(spark, tables_dir, "grid_layers"),
                              read_table(spark, tables_dir, "reservoirs"))
+
+
+def optical_vs_class_maps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per gridded reservoir and month: the mean gap-filled optical area of
+    the month's valid scenes beside the area from the monthly class maps,
+    their difference and ratio; an independent check of the optical series.
+    Months present in only one source keep a blank on the other side."""
+    series = scene_water_area_series_job(spark, tables_dir)
+    optical = (series.groupBy("fid", timefn.month_start("water_area_time").alias("time"))
+               .agg(F.avg("water_area_filled").alias("optical_area"), F.count("*").alias("scenes")))
+    history = monthly_history_area_job(spark, tables_dir).select(
+        "fid", "time", F.col("area").alias("class_map_area"), "no_data_cells")
+    both = optical.join(history, on=["fid", "time"], how="full")
+    return both.select("fid", "time", "optical_area", "scenes", "class_map_area", "no_data_cells",
+                       (F.col("optical_area") - F.col("class_map_area")).alias("difference"),
+                       F.try_divide(F.col("optical_area"), F.col("class_map_area")).alias("ratio"))
