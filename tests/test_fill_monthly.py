@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from tidemark.operators import sequence, timeseries
+from tidemark.operators import merge, sequence, timeseries
+from tidemark.plans import monthly
 from tidemark.sources.tables import read_table
 
 
@@ -53,3 +54,13 @@ def test_daily_to_monthly_does_not_depend_on_chunk_size(spark, data_root, folder
     monkeypatch.setattr(sequence, "CHUNK_ROWS", 7)
     chunked = timeseries.daily_to_monthly(obs).toPandas()
     assert_same(chunked, whole, rtol=1e-12, atol=1e-6)
+
+
+def test_merge_then_clean_rebuilds_touched_reservoirs(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    got = monthly.merge_then_clean_job(spark, tables)
+    history = read_table(spark, tables, "observations")
+    update = read_table(spark, tables, "observation_updates")
+    full = timeseries.daily_to_monthly(merge.merge_update(history, update))
+    want = full.join(update.select("fid").distinct(), on="fid", how="left_semi")
+    assert_same(got.toPandas(), want.toPandas(), rtol=1e-12, atol=1e-6)

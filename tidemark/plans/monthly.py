@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import timefn
-from tidemark.operators import quality, timeseries
+from tidemark.operators import merge, quality, timeseries
+from tidemark.operators.quantiles import join_per_key
 from tidemark.plans.common import (MONTHLY_MEAN_CTE_SQL, OBSERVATION_ORDER_SQL,
                                    PASSING_ROWS_SQL, observations)
+from tidemark.sources.tables import read_table
 
 
 def filter_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,3 +257,13 @@ SELECT fid, water_area_time, value AS area,
        value - (va + (vb - va) * (p - pa) / (pb - pa)) AS residual
 FROM vals WHERE is_row = 1
 """
+
+
+def merge_then_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarterly update as one batch: merge the update batch into the
+    history of the reservoirs it touches and rebuild their cleaned monthly
+    series; untouched reservoirs are not read past the semi-join."""
+    update = read_table(spark, tables_dir, "observation_updates")
+    touched = update.select("fid").distinct()
+    history = join_per_key(observations(spark, tables_dir), touched, ["fid"], how="left_semi")
+    return timeseries.daily_to_monthly(merge.merge_update(history, update))
