@@ -25,7 +25,6 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidemark.functions import timefn
 from tidemark.functions.distributions import normal_ppf_np
