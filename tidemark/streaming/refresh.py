@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import merge, timeseries
+from tidemark.operators.quantiles import join_per_key
 from tidemark.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
+from tidemark.session import materialize
 from tidemark.sources import sinks
 
 
@@ -41,8 +43,8 @@ RAW_SCHEMA = T.StructType(OBSERVATIONS.fields + [T.StructField("batch_id", T.Lon
 
 def _latest_per_fid(versions: DataFrame) -> DataFrame:
     """Rows of the latest batch_id per fid (batch_id comes from the folder)."""
-    newest = versions.groupBy("fid").agg(F.max("batch_id").alias("_newest"))
-    return (versions.join(newest, on="fid")
+    newest = materialize(versions.groupBy("fid").agg(F.max("batch_id").alias("_newest")))
+    return (join_per_key(versions, newest, ["fid"])
             .filter(F.col("batch_id") == F.col("_newest")).drop("_newest"))
 
 
@@ -61,8 +63,11 @@ def process_batch(spark: SparkSession, history: DataFrame, batch: DataFrame, bat
     touched = spark.read.parquet(os.path.join(raw_dir, f"batch_id={batch_id}")).select("fid").distinct()
     stored = spark.read.schema(RAW_SCHEMA).parquet(raw_dir)
     upto = stored.filter(F.col("batch_id") <= batch_id).drop("batch_id")
-    merged = merge.merge_update(history.join(touched, on="fid", how="left_semi"),
-                                upto.join(touched, on="fid", how="left_semi"))
+    # The touched ids are one row per reservoir: counted and broadcast when
+    # small, so the history is filtered where it lies instead of shuffled.
+    touched = materialize(touched)
+    merged = merge.merge_update(join_per_key(history, touched, ["fid"], how="left_semi"),
+                                join_per_key(upto, touched, ["fid"], how="left_semi"))
     merged_path = os.path.join(state_dir, "merged", f"batch_id={batch_id}")
     merged.write.mode("overwrite").parquet(merged_path)
     monthly = timeseries.monthly_mean(spark.read.parquet(merged_path)).select("fid", "time", "area")
@@ -137,7 +142,8 @@ def current_merged(spark: SparkSession, history: DataFrame, state_dir: str) -> D
     if not _exists(path):
         return base
     latest = _latest_per_fid(spark.read.parquet(path)).drop("batch_id")
-    return base.join(latest.select("fid").distinct(), on="fid", how="left_anti").unionByName(latest)
+    touched = materialize(latest.select("fid").distinct())
+    return join_per_key(base, touched, ["fid"], how="left_anti").unionByName(latest)
 
 
 def current_monthly(spark: SparkSession, history: DataFrame, state_dir: str) -> DataFrame:
@@ -149,4 +155,5 @@ def current_monthly(spark: SparkSession, history: DataFrame, state_dir: str) ->
     if not _exists(path):
         return base
     latest = _latest_per_fid(spark.read.parquet(path)).drop("batch_id")
-    return base.join(latest.select("fid").distinct(), on="fid", how="left_anti").unionByName(latest)
+    touched = materialize(latest.select("fid").distinct())
+    return join_per_key(base, touched, ["fid"], how="left_anti").unionByName(latest)
