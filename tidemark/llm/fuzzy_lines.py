@@ -26,8 +26,9 @@ BINS, ROWS = 8, 4
 #: So many line hashes (8 bytes each), or shingles of candidate lines (4 bytes each), may be
 #: broadcast; beyond that the join shuffles.
 BROADCAST_LINES, BROADCAST_GRAMS = 2_000_000, 10_000_000
-#: Lines of a large group that are compared with as many others at a time.
-BLOCK = 32
+#: Lines of a large group are compared in blocks of about so many, and its blocks are dealt to
+#: one task for every ``SPREAD`` lines.
+BLOCK, SPREAD = 32, 256
 
 
 def _normal(text: Column) -> Column:
@@ -103,18 +104,23 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         return (pairs.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
                 .where(alike(F.col("grams_a"), F.col("grams_b"))).select("a", "b"))
 
-    def blocks(nodes: DataFrame, name: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK))
-        return (nodes.join(grams, "node").join(bands, "node").groupBy("key", block.alias("block"))
+    slots = F.ceil(F.col("size") / SPREAD)
+
+    def blocks(nodes: DataFrame, slot: Column, name: str) -> DataFrame:
+        return (nodes.join(grams, "node").join(bands, "node")
+                .withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)))
+                .withColumn("slot", slot).groupBy("key", "slot", "block")
                 .agg(F.collect_list(F.struct("node", "part", "bands", "grams")).alias(name)).drop("block"))
 
     def compare(loose: DataFrame, others: DataFrame) -> DataFrame:
+        xs = blocks(loose, F.pmod("block", slots), "xs")
+        ys = blocks(others, F.explode(F.sequence(F.lit(0).cast("bigint"), slots - 1)), "ys")
         links = F.flatten(F.transform("xs", lambda x: F.transform(
             F.filter("ys", lambda y: (x["part"] != y["part"])
                      & (F.array_min(F.array_intersect(x["bands"], y["bands"])) == F.col("key"))
                      & alike(x["grams"], y["grams"])),
             lambda y: F.struct(x["node"].alias("a"), y["node"].alias("b")))))
-        return blocks(loose, "xs").join(blocks(others, "ys"), "key").select(F.inline(links)).distinct()
+        return xs.join(ys, ["key", "slot"]).select(F.inline(links)).distinct()
 
     named = (lines.drop("bands").join(link_members(members, verify, compare), "node", "left")
              .select("doc_id", "text_hash", "pos", F.coalesce("component", "node").alias("component")))
