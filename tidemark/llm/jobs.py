@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import fuzzy_lines, line_frequency, simhash
+from tidemark.llm import (
+    fuzzy_lines, kneser_ney, language, line_frequency, mixing, multi_index, notices, packing, simhash, token_files, tokens,
+)
+from tidemark.session import scratch_path
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -28,3 +34,61 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 def fuzzy_line_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's text without lines that repeat an earlier line; see ``fuzzy_lines``."""
     return fuzzy_lines.drop_repeated_lines(_table(spark, tables, "documents")).select("doc_id", "text")
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 5 nearest embeddings to every fiftieth one; see ``multi_index``."""
+    return multi_index.nearest(_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """The licences that every document names; see ``notices``."""
+    return notices.scan_licences(_table(spark, tables, "documents"))
+
+
+def _remainder(divisor: int) -> Column:
+    """Splits documents into a training and a held-out part."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor, F.lit(0))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones; see ``language``."""
+    docs = _table(spark, tables, "documents")
+    found = language.predict_languages(docs, language.fit_languages(docs.where(_remainder(5) != 0)))
+    return found.select("doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def _tokenizer(name: str) -> str:
+    return tokens.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def pack_for_training(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` in sequences of 1024 tokens, with their ids."""
+    return packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json"), end=0, capacity=1024)
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 1024 tokens; see ``packing``."""
+    return pack_for_training(_table(spark, tables, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_file_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the ids of all documents to bit-packed files and lists what these hold; see ``token_files``."""
+    folder = scratch_path(spark, f"token-ids-{uuid.uuid4().hex}")
+    files = token_files.write_documents(
+        _table(spark, tables, "documents"), folder, _tokenizer("word_bpe_49k.json"), end=1)
+    return token_files.read_documents(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The log probability of every document under a model of six sevenths of them; see ``kneser_ney``."""
+    docs = _table(spark, tables, "documents")
+    return kneser_ney.score_texts(docs, kneser_ney.fit_model(docs.where(_remainder(7) != 2))).select(
+        "doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+        "perplexity")
+
+
+def domain_mixing_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """How often every document goes into a mix of target weights; see ``mixing``."""
+    return mixing.mixing_rates(_table(spark, tables, "documents"), _table(spark, tables, "labels")).drop("text_hash")
