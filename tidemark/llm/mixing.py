@@ -26,8 +26,9 @@ WEIGHTS = {"good": 0.97, "poor": 0.03, "toxic": 0.0}
 #: The classifier is fitted on about so many labelled documents, drawn by hash.
 MAX_LABELLED = 20_000
 #: A term takes part if so many labelled documents of a domain have it, and its share there is
-#: so many standard errors above that in the rest. Each domain gives its most telling terms.
-MIN_DOCS, MIN_Z, MAX_TERMS = 4, 4.0, 2000
+#: so many standard errors above, and so many times, that in the rest. Each domain gives its
+#: most telling terms.
+MIN_DOCS, MIN_Z, MIN_LIFT, MAX_TERMS = 4, 4.0, 5.0, 2000
 #: Steps end when every domain is this near its target (as a share of the targets' sum), or after so many.
 TOLERANCE, MAX_STEPS = 1e-3, 40
 #: Rates this near a whole number are rounded to it; others are rounded up or down by hash.
@@ -51,9 +52,11 @@ def label_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def fit_terms(labelled: DataFrame, domains: list[str]) -> DataFrame:
-    """(term, weights) from ``labelled`` (text, domain): the log odds of each telling term by domain.
+    """(term, weights) from ``labelled`` (text, domain): what the presence of each telling term adds by domain.
 
-    The empty term, which every document has, carries the logarithms of the domains' shares.
+    The empty term, which every document has, carries the logarithms of the
+    domains' shares and what the absence of all other terms means. The most
+    frequent domain has no terms of its own: it is what shows no sign of another.
     """
     known = materialize(labelled.where(F.col("domain").isin(domains)).select("domain", terms(F.col("text")).alias("terms")))
     found = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}  # one row per domain
@@ -61,19 +64,26 @@ def fit_terms(labelled: DataFrame, domains: list[str]) -> DataFrame:
     counts = materialize(known.select("domain", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count("*").alias("n"), *(F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)))
         .where(F.col("n") >= MIN_DOCS))
-    priors = [F.lit(math.log((size + 0.5) / (total + 0.5 * len(domains)))) for size in sizes]
-    every = known.sparkSession.range(1).select(F.lit("").alias("term"), F.array(*priors).alias("weights"))
-    weights, telling = [], []
+    usual = sizes.index(max(sizes))
+    telling = []
     for i, size in enumerate(sizes):
         inside = (F.col(f"n{i}") + 0.5) / (size + 1)
         outside = (F.col("n") - F.col(f"n{i}") + 0.5) / (total - size + 1)
         both = (F.col("n") + 0.5) / (total + 1)
         z = (inside - outside) / F.sqrt(both * (1 - both) * (1 / (size + 1) + 1 / (total - size + 1)))
-        weights.append(F.log(inside / outside))
-        telling.append(counts.where((F.col(f"n{i}") >= MIN_DOCS) & (z >= MIN_Z)).orderBy(F.desc(z), "term")
-                       .limit(MAX_TERMS).select("term"))
-    chosen = reduce(DataFrame.union, telling).distinct()
-    return materialize(counts.join(chosen, "term").select("term", F.array(*weights).alias("weights")).union(every))
+        absent = F.log((1 - F.least(inside, F.lit(0.999))) / (1 - F.least(outside, F.lit(0.999))))
+        telling.append(counts.where(F.lit(i != usual) & (F.col(f"n{i}") >= MIN_DOCS) & (inside >= MIN_LIFT * outside)
+                                    & (z >= MIN_Z)).orderBy(F.desc(z), "term").limit(MAX_TERMS)
+                       .select("term", F.lit(i).alias("i"), (F.log(inside / outside) - absent).alias("w"), absent.alias("absent")))
+    chosen = materialize(reduce(DataFrame.union, telling))
+
+    def by_domain(value: str) -> list[Column]:
+        return [F.coalesce(F.sum(F.when(F.col("i") == i, F.col(value))), F.lit(0.0)) for i in range(len(domains))]
+
+    priors = [math.log((size + 0.5) / (total + 0.5 * len(domains))) for size in sizes]
+    every = chosen.agg(F.array(*(x + prior for x, prior in zip(by_domain("absent"), priors))).alias("weights"))
+    return materialize(chosen.groupBy("term").agg(F.array(*by_domain("w")).alias("weights"))
+                       .union(every.select(F.lit("").alias("term"), "weights")))
 
 
 def posteriors(docs: DataFrame, model: DataFrame, domains: list[str]) -> DataFrame:

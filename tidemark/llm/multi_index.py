@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from tidemark.session import materialize, ship_functions
 
 #: Centroids of a half, and vectors that the codebooks are fitted on (about so many, drawn by hash).
-CENTROIDS, SAMPLE = 32, 20_000
-#: Share of the index's entries that a query looks at, and the fewest.
-REACH, LEAST = 0.15, 500
+CENTROIDS, SAMPLE = 16, 20_000
+#: Share of the index's entries that a query looks at, and the fewest. Vectors without clusters, whose
+#: nearest neighbours are hardly nearer than others, need this much for a recall over 0.9.
+REACH, LEAST = 0.6, 500
 #: Entries and queries of a cell that one task compares at a time.
 BLOCK = 4096
 
