@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import materialize
+from tidemark.llm.store import materialize
 
 
 def _hook(edges: DataFrame) -> DataFrame:

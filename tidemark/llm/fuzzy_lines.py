@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.columns import let
 from tidemark.llm.components import link_members, shared_groups
-from tidemark.session import materialize
+from tidemark.llm.store import materialize
 
 #: Characters in a shingle.
 SHINGLE = 6

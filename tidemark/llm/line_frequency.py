@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import let, words
-from tidemark.session import materialize
+from tidemark.llm.store import materialize
 
 #: Words in the windows that repeats are found by.
 WINDOW = 8

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import materialize
+from tidemark.llm.store import materialize
 
 #: Domains of the labelled documents, and the share of all tokens that each shall have.
 WEIGHTS = {"good": 0.97, "poor": 0.03, "toxic": 0.0}

@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import materialize, ship_functions
+from tidemark.llm.store import materialize
+from tidemark.session import ship_functions
 
 #: Centroids of a half, and vectors that the codebooks are fitted on (about so many, drawn by hash).
 CENTROIDS, SAMPLE = 16, 20_000

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tidemark.llm.components import link_members, shared_groups
-from tidemark.session import materialize, ship_functions
+from tidemark.llm.store import materialize
+from tidemark.session import ship_functions
 
 #: Bits of a half that the Golay code covers, and its generator polynomial.
 GOLAY_BITS, GOLAY_CHECKS, GOLAY_POLYNOMIAL = 23, 11, 0b101011100011

@@ -26,8 +26,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.store import materialize
 from tidemark.llm.tokens import encoder, vocabulary_size
-from tidemark.session import materialize, ship_functions
+from tidemark.session import ship_functions
 
 BLOCK = 1 << 15
 MAGIC = b"bitids01"
