@@ -120,7 +120,10 @@ def forward_fill(df: DataFrame, keys: Sequence[str], chunks: Sequence[str],
     out = df
     for c in columns:
         out = out.withColumn(f"_in_{c}", F.last(c, ignorenulls=True).over(w))
-    out = out.join(summary, on=keys + chunks, how="left")
+    # Keys and chunks may be null, as in rows without a batch.
+    named = summary.select(*[F.col(c).alias(f"_k_{c}") for c in keys + chunks], *[f"_carry_{c}" for c in columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in keys + chunks]
+    out = out.join(named, on=same, how="left").drop(*[f"_k_{c}" for c in keys + chunks])
     for c in columns:
         out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_in_{c}"), F.col(f"_carry_{c}")))
-    return out.drop(*[f"_in_{c}" for c in columns], *[f"_carry_{c}" for c in columns])
+    return out.select(*keys, *chunks, *[c for c in df.columns if c not in keys + chunks])

@@ -14,7 +14,7 @@ same definitions to each scene's bounded grid as arrays in one grouped pass
 rows by nine.
 
 Definitions for the edge detector and the threshold (from Canny 1986 and
-Otsu 1979, edge-guided as in Donchyts et al. 2016):
+Otsu 1979, with the threshold taken around edges):
 
 * Canny: 3x3 Gaussian smoothing (sigma 0.7) over valid cells, unnormalised
   Sobel gradients where all nine cells are smoothed, non-maximum

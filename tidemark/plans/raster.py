@@ -343,8 +343,7 @@ SCREEN_HAND = 50.0
 def scene_wet_area_fixed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Screening water area per scene with NDWI > 0 and HAND < 50."""
     c = with_valid(spark, tables_dir)
-    nd = (F.col("green") - F.col("nir")) / (F.col("green") + F.col("nir"))
-    water = F.coalesce(F.col("valid") & (nd > SCREEN_NDWI) & (F.col("hand") < SCREEN_HAND), F.lit(False))
+    water = F.coalesce(F.col("valid") & (raster.ndwi() > SCREEN_NDWI) & (F.col("hand") < SCREEN_HAND), F.lit(False))
     inside = F.coalesce(F.col("inside"), F.lit(False))
     agg = c.groupBy(*KEYS).agg(
         F.coalesce(F.sum(F.when(water & inside, F.col("pixel_area"))), F.lit(0.0)).alias("water_area"),

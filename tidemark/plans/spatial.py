@@ -204,7 +204,7 @@ def top_scenes_after_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = timefn.date_to_ts(F.lit(TOP_SCENES_FIRST_MONTH).cast("date"))
     last = timefn.date_to_ts(F.lit(TOP_SCENES_LAST_MONTH).cast("date"))
     s = s.withColumn("t", t).filter(
-        (F.col("time") < F.col("t") + F.expr(f"INTERVAL {TOP_SCENES_DAYS} DAYS"))
+        (F.unix_micros("time") < F.unix_micros("t") + TOP_SCENES_DAYS * 86_400_000_000)
         & (F.col("t") >= first) & (F.col("t") <= last))
     w = Window.partitionBy("fid", "t").orderBy("time", "scene_id")
     return (s.withColumn("scene_rank", F.row_number().over(w))
