@@ -1,14 +1,23 @@
-"""Token ids of texts, by a public tokenizer whose file the caller names."""
+"""Token ids of texts, by a public tokenizer whose file the caller names.
+
+Most of a tokenizer's time goes into words it has met before. Tokenizers that
+split at spaces never join what a space parts, so a text is cut before each
+space and every distinct piece is encoded once.
+"""
 
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
-#: Texts encoded at a time.
-GROUP = 64
+#: Characters of distinct pieces whose ids a task keeps; beyond that it starts anew.
+HELD = 1 << 22
+#: A space with white space on both sides may be part of a longer token, so such a text is encoded whole.
+WIDE = re.compile(r" (?!\S)(?<!\S )")
 
 
 def read_tokenizer(path: str) -> str:
@@ -29,11 +38,34 @@ def encoder(tokenizer: str, end: int) -> Callable[[Sequence[str | None]], Iterat
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
+    splits = model.pre_tokenizer is not None and len(model.pre_tokenizer.pre_tokenize_str("a b")) == 2
+    added = [token.content for token in model.get_added_tokens_decoder().values()]
+    last = array("I", [end]).tobytes()
+    known: dict[str, bytes] = {}
+    held = 0
+
+    def encode_all(texts: list[str]) -> Iterator[bytes]:
+        for found in model.encode_batch_fast(texts, add_special_tokens=False):
+            yield array("I", found.ids).tobytes()
+
+    def encode_pieces(text: str) -> bytes:
+        nonlocal held
+        first, *pieces = text.split(" ")
+        if new := [piece for piece in set(pieces) if piece not in known]:
+            size = sum(map(len, new))
+            if held + size > HELD:
+                known.clear()
+                new, held = list(set(pieces)), 0
+                size = sum(map(len, new))
+            known.update(zip(new, encode_all([f" {piece}" for piece in new])))
+            held += size
+        return b"".join((*encode_all([first]), *map(known.__getitem__, pieces)))
 
     def encode(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
-        for at in range(0, len(texts), GROUP):
-            group = [x or "" for x in texts[at:at + GROUP]]
-            for found in model.encode_batch_fast(group, add_special_tokens=False):
-                yield np.array([*found.ids, end], "<u4")
+        for text in texts:
+            text = text or ""
+            whole = not splits or WIDE.search(text) or any(token in text for token in added)
+            ids = next(encode_all([text])) if whole else encode_pieces(text)
+            yield np.frombuffer(ids + last, np.uint32)
 
     return encode
