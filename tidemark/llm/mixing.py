@@ -107,7 +107,9 @@ def _rate(steps: list[list[float]]) -> Column:
     """A document's rate after ``steps``, each one number per domain: it starts at 1 and never falls below 0."""
     if not steps:
         return F.lit(1.0)
-    return F.aggregate(F.lit(steps), F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate + F.aggregate(
+    # One SQL literal: a column object for each number would take the driver longer than the step itself.
+    given = F.expr(f"array({', '.join('array(' + ', '.join(f'{x!r}D' for x in step) + ')' for step in steps)})")
+    return F.aggregate(given, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate + F.aggregate(
         F.zip_with(step, F.col("p"), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)))
 
 
@@ -121,17 +123,18 @@ def fit_rates(told: DataFrame, weights: Mapping[str, float]) -> Column:
     domains = sorted(weights)
     n, p = len(domains), [F.col("p")[i] for i in range(len(domains))]
 
-    def sums(*columns: Column) -> np.ndarray:
-        return np.array([x or 0.0 for x in told.agg(*(F.sum(F.col("tokens") * c) for c in columns)).first()])
+    def sums(rate: Column, *columns: Column) -> np.ndarray:
+        rated = told.select("p", (F.col("tokens") * rate).alias("t"))
+        return np.array([x or 0.0 for x in rated.agg(*(F.sum(F.col("t") * c) for c in columns)).first()])
 
-    overlap = sums(*(a * b for a in p for b in p)).reshape(n, n)
+    overlap = sums(F.lit(1.0), *(a * b for a in p for b in p)).reshape(n, n)
     inverse = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True)
     shares = np.array([weights[d] for d in domains])
     main = int(shares.argmax())
     target = shares / shares[main] * overlap.sum(1)[main]
     steps: list[list[float]] = []
     while len(steps) < MAX_STEPS:
-        short = target - sums(*(_rate(steps) * x for x in p))
+        short = target - sums(_rate(steps), *p)
         if np.abs(short).max() <= TOLERANCE * target.sum():
             break
         steps.append((inverse @ short).tolist())
