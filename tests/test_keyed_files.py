@@ -37,3 +37,12 @@ def test_write_list_read_and_missing(spark):
     catalogue = spark.createDataFrame([(i,) for i in (1, 2, 4, 5, 6, 7)], "fid long")
     missing = {r.missing for r in exports.missing_from_folder(spark, catalogue, folder).collect()}
     assert missing == {4, 7}
+
+
+def test_text_with_commas_and_quotes_round_trips(spark, tmp_path):
+    # Mission names made up for this test.
+    rows = [(1, 1, "L8,x", 0.5), (1, 2, 'a "b", c', None), (1, 3, "S2", 2.0), (1, 4, None, 3.0), (1, 5, '"', 4.0)]
+    df = spark.createDataFrame(rows, "fid long, n int, mission string, area double")
+    keyed_files.write_per_id_csv(df, str(tmp_path / "out"), "fid", ["mission", "n", "area"], ["n"])
+    back = keyed_files.read_per_id_csv(spark, str(tmp_path / "out"), "fid", df.schema)
+    assert sorted(map(tuple, back.select(df.columns).collect()), key=lambda r: r[1]) == rows

@@ -11,7 +11,8 @@ resolves the folder URI, so local, HDFS and object-store folders work alike.
 
 Reading takes every line of every file with its path, finds each file's
 header line and maps each data line's fields by the header's names, so files
-may order their columns differently. Empty, newline-only and header-only
+may order their columns differently. Text that holds a comma or a quote is
+quoted; line ends inside a value are not supported. Empty, newline-only and header-only
 files give no rows.
 """
 
@@ -21,7 +22,7 @@ import os
 import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import ship_functions
@@ -46,7 +47,17 @@ def _format_value(v) -> str:
         return ""
     if isinstance(v, float):
         return repr(v)
-    return str(v)
+    text = str(v)
+    return '"' + text.replace('"', '""') + '"' if "," in text or '"' in text else text
+
+
+def _fields(line: Column) -> Column:
+    """The fields of a CSV line, without their quotes."""
+    quoted = F.transform(
+        F.regexp_extract_all(line, F.lit(r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'), F.lit(1)),
+        lambda x: F.when(x.startswith('"'), F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')))
+        .otherwise(x))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def write_per_id_csv(df: DataFrame, folder: str, key: str, columns: list[str],
@@ -116,7 +127,7 @@ def read_per_id_csv(spark: SparkSession, folder: str, key: str, schema) -> DataF
         is_header = is_header | F.array_contains(F.split("line", ","), n)
     headers = lines.filter(is_header).select("path", F.split("line", ",").alias("_header"))
     data = lines.filter(~is_header).join(headers, on="path")
-    values = F.split("line", ",", -1)
+    values = _fields(F.col("line"))
     fields = F.when(F.size("_header") == F.size(values), F.map_from_arrays("_header", values))
     id_text = F.regexp_extract("file", r"^(\d+)\.csv$", 1)
     out = data.select(
