@@ -180,6 +180,15 @@ def test_line_dedup_keeps_one_of_like_lines(spark, odd):
     assert fuzzy_lines.drop_repeated_lines(odd).count() == len(ODD)
 
 
+def test_line_dedup_of_short_lines_and_texts_without_spaces(spark):
+    near = "今天我们在山上看见了一只很大的白色的鸟然后慢慢走回家里吃饭"  # made up for the test
+    docs = spark.createDataFrame(
+        [(1, f"Home News About Login\nyes\n\n{near}了"), (2, f"home news  about login\nno\n\n{near}吧"), (3, "yes\n白色的鸟"),
+         (4, "白色的鸟\nyes!")], "doc_id bigint, text string")
+    kept = {r["doc_id"]: r["text"] for r in fuzzy_lines.drop_repeated_lines(docs).collect()}
+    assert kept == {1: f"Home News About Login\nyes\n\n{near}了", 2: "no\n", 3: "白色的鸟", 4: "yes!"}
+
+
 def test_page_rules(spark, odd):
     footer = "all rights of this site stay with its makers"
     rows = [(i, f"{prose(i, 40)}\n{footer}", "host") for i in range(30)] + [(99, f"{footer}\n{footer} x", "host")]

@@ -19,8 +19,8 @@ from tidemark.llm.store import materialize
 
 #: Characters in a shingle.
 SHINGLE = 6
-#: Lines of fewer words are too short to tell a copy from chance, and stay.
-MIN_WORDS = 5
+#: Lines of fewer characters are too short to tell a near copy from chance; they are compared for equality only.
+MIN_CHARS = 9
 #: With 8 bands of 4 hashes, lines 0.8 alike meet with probability 0.98, lines 0.9 alike with 0.9998.
 BINS, ROWS = 8, 4
 #: So many line hashes (8 bytes each), or shingles of candidate lines (4 bytes each), may be
@@ -55,11 +55,11 @@ def _bands(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, pos, line): every line of at least ``MIN_WORDS`` words, normalised."""
+    """(doc_id, text_hash, pos, line): every line that isn't blank, normalised."""
     return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
                         F.posexplode(F.split(_normal(F.col("text")), "\n")).alias("pos", "line"))
             .withColumn("line", F.trim("line"))
-            .where(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= MIN_WORDS - 1))
+            .where("line != ''"))
 
 
 def _grams(line: Column) -> Column:
@@ -79,12 +79,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     text from 0 and ``component`` names the group of like lines, of which the
     one with the smallest (doc_id, text_hash, pos) is not listed.
 
-    Lines under ``MIN_WORDS`` words are never listed. Null and empty texts have
-    no lines; a null doc_id sorts first. Rows that repeat both doc_id and text
+    Lines under ``MIN_CHARS`` characters are only listed if they repeat one
+    exactly, up to case and white space. Blank lines are never listed. Null and empty texts have no lines; a null doc_id sorts first. Rows that repeat both doc_id and text
     count as one document. Other columns are ignored.
     """
     lines = materialize(_lines(docs).select(
-        "doc_id", "text_hash", "pos", F.xxhash64("line").alias("node"), _bands(F.col("line")).alias("bands")))
+        "doc_id", "text_hash", "pos", F.xxhash64("line").alias("node"),
+        F.when(F.length("line") >= MIN_CHARS, _bands(F.col("line"))).alias("bands")))
     members = shared_groups(lines.select(F.explode("bands").alias("key"), "node"))
     nodes = materialize(members.select("node").distinct())
     few = nodes.count() <= BROADCAST_LINES
