@@ -189,6 +189,35 @@ def test_line_dedup_of_short_lines_and_texts_without_spaces(spark):
     assert kept == {1: f"Home News About Login\nyes\n\n{near}了", 2: "no\n", 3: "白色的鸟", 4: "yes!"}
 
 
+def test_line_dedup_finds_short_lines_barely_alike(spark):
+    rng = random.Random(7)
+
+    def letters(n: int) -> str:
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+    def alike(a: str, b: str) -> float:
+        x, y = ({s[i:i + 6] for i in range(len(s) - 5)} for s in (a, b))
+        return len(x & y) / len(x | y)
+
+    pairs = []
+    for k in range(600):
+        if k % 2:  # five long words, a letter changed in the third
+            line = " ".join(letters(11) for _ in range(5))
+            at = 24 + rng.randrange(6)
+            pairs.append((line, f"{line[:at]}#{line[at + 1:]}"))
+        else:  # up to 32 shingles, the last letters changed
+            line = " ".join(letters(5) for _ in range(rng.randint(3, 6)))
+            pairs.append((line, line[:-1] + "#" if len(line) < 30 else line[:-3] + "###"))
+    true = {k for k, pair in enumerate(pairs) if alike(*pair) >= 0.8}
+    assert len(true) > 500
+    docs = spark.createDataFrame([(2 * k + i, x) for k, pair in enumerate(pairs) for i, x in enumerate(pair)],
+                                 "doc_id bigint, text string")
+    found = {r["doc_id"] // 2 for r in fuzzy_lines.repeated_lines(docs).collect()}
+    assert found <= true
+    assert {k for k in true if k % 2 == 0} <= found
+    assert len(found) >= 0.98 * len(true)
+
+
 def test_page_rules(spark, odd):
     footer = "all rights of this site stay with its makers"
     rows = [(i, f"{prose(i, 40)}\n{footer}", "host") for i in range(30)] + [(99, f"{footer}\n{footer} x", "host")]

@@ -1,10 +1,9 @@
 """Near-duplicate lines across documents: MinHash bands, exact verification, one line kept per component.
 
-A line is told by its character 6-grams. For the signature those that begin at
-a word are hashed; the hash range is cut into bins, and a band is the group of
-the smallest ``ROWS`` hashes from a bin's start on (one-permutation MinHash).
-Lines that share a band are candidates, and are linked if the Jaccard
-similarity of all their 6-grams reaches the threshold. Everything is built-in
+A line is told by its character 6-grams. All are hashed; the hash range is cut
+into bins, and a band is the group of the smallest ``ROWS`` hashes from a bin's
+start on (one-permutation MinHash). Lines that share a band are candidates, and
+are linked if the Jaccard similarity of their 6-grams reaches the threshold. Everything is built-in
 DataFrame functions.
 """
 
@@ -23,6 +22,9 @@ SHINGLE = 6
 MIN_CHARS = 9
 #: With 8 bands of 4 hashes, lines 0.8 alike meet with probability 0.98, lines 0.9 alike with 0.9998.
 BINS, ROWS = 8, 4
+#: In a line of so few shingles a band starts at every hash. Two such lines that are 0.8 alike always
+#: meet: they share at least 4 hashes for each one they don't, so somewhere 4 shared ones are in a row.
+FEW = 32
 #: So many line hashes (8 bytes each), or shingles of candidate lines (4 bytes each), may be
 #: broadcast; beyond that the join shuffles.
 BROADCAST_LINES, BROADCAST_GRAMS = 2_000_000, 10_000_000
@@ -36,22 +38,30 @@ def _normal(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[\x20\x09\x0B-\x0D]+", " ")
 
 
-def _bands(line: Column) -> Column:
-    """Hashes of a line's bands."""
-    hashes = F.array_sort(F.array_distinct(F.transform(
-        F.regexp_extract_all(line, F.lit(rf"(?<!\S)(?=(\S.{{0,{SHINGLE - 1}}}))"), F.lit(1)),
-        lambda gram: F.xxhash64(gram))))
+def _grams(line: Column) -> Column:
+    """The distinct character shingles of a line, as 32-bit hashes."""
+    return F.array_distinct(F.transform(
+        F.regexp_extract_all(line, F.lit(rf"(?=(.{{{SHINGLE}}}))"), F.lit(1)), lambda gram: F.hash(gram)))
+
 
-    def bin_of(value: Column) -> Column:
-        return F.shiftright(F.shiftright(value, 32) * BINS, 32)
+def _with_bands(lines: DataFrame) -> DataFrame:
+    """``lines`` with the hashes of each line's bands instead of the line; short lines have none."""
+    # Each step is a projection of its own, so Spark compiles it; inside a lambda the same would be interpreted.
+    edges = [k * (1 << 32) // BINS - (1 << 31) for k in range(BINS)]
+    hashed = lines.withColumn("line", F.sort_array(F.when(F.length("line") >= MIN_CHARS, _grams(F.col("line")))))
+    marked = hashed.select("*", F.sort_array(F.concat("line", F.array(*map(F.lit, edges)))).alias("marked"),
+                           F.concat("line", F.slice("line", 1, ROWS - 1)).alias("ring"))
+    starts = marked.select("*", *((F.array_position("marked", edge).cast("int") - k).alias(f"start{k}")
+                                  for k, edge in enumerate(edges))).drop("marked")
 
-    def cut(ordered: Column) -> Column:
-        starts = F.filter(F.transform(ordered, lambda x, i: F.when(
-            (i == 0) | (bin_of(x) != bin_of(F.get(ordered, i - 1))), i + 1)), lambda i: i.isNotNull())
-        around = F.concat(ordered, F.slice(ordered, 1, ROWS - 1))
-        return let(around, lambda ring: F.transform(starts, lambda i: F.xxhash64(F.slice(ring, i, ROWS))))
+    def band(start: Column) -> Column:
+        return F.xxhash64(F.slice("ring", start, ROWS))
 
-    return let(hashes, cut)
+    size = F.size("line")
+    binned = F.array(*(band(F.when(F.col(f"start{k}") > size, 1).otherwise(F.col(f"start{k}"))) for k in range(BINS)))
+    every = F.transform("line", lambda x, i: band(i + 1))
+    bands = F.when(size > FEW, F.array_distinct(binned)).otherwise(every)
+    return starts.select(*(c for c in lines.columns if c != "line"), bands.alias("bands"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -62,12 +72,6 @@ def _lines(docs: DataFrame) -> DataFrame:
             .where("line != ''"))
 
 
-def _grams(line: Column) -> Column:
-    """The distinct character shingles of a line, as 32-bit hashes."""
-    return F.array_distinct(F.transform(
-        F.regexp_extract_all(line, F.lit(rf"(?=(.{{{SHINGLE}}}))"), F.lit(1)), lambda gram: F.hash(gram)))
-
-
 def _jaccard(a: Column, b: Column) -> Column:
     return let(F.size(F.array_intersect(a, b)), lambda both: both / (F.size(a) + F.size(b) - both))
 
@@ -83,9 +87,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     exactly, up to case and white space. Blank lines are never listed. Null and empty texts have no lines; a null doc_id sorts first. Rows that repeat both doc_id and text
     count as one document. Other columns are ignored.
     """
-    lines = materialize(_lines(docs).select(
-        "doc_id", "text_hash", "pos", F.xxhash64("line").alias("node"),
-        F.when(F.length("line") >= MIN_CHARS, _bands(F.col("line"))).alias("bands")))
+    lines = materialize(_with_bands(_lines(docs).withColumn("node", F.xxhash64("line"))))
     members = shared_groups(lines.select(F.explode("bands").alias("key"), "node"))
     nodes = materialize(members.select("node").distinct())
     few = nodes.count() <= BROADCAST_LINES
