@@ -227,3 +227,12 @@ def test_page_rules(spark, odd):
     verdict = {r["doc_id"]: r for r in line_frequency.judge_pages(odd).collect()}
     assert verdict[2]["base_failed"] and verdict[4]["n_repeat_words"] == verdict[4]["n_words"] == 3000
     assert line_frequency.judge_pages(odd.where("false")).count() == 0
+
+
+def test_pages_that_are_mostly_boilerplate(spark):
+    menu = "\n".join(prose(1000 + i, 10) for i in range(30))
+    copied = prose(2000, 60)
+    rows = ([(i, f"{prose(i, 15)}\n{menu}", "host") for i in range(100)]
+            + [(100 + i, copied, "host") for i in range(30)] + [(200, f"{prose(200, 40)}\n{menu}", "host")])
+    kept = {r["doc_id"]: r["text"] for r in line_frequency.keep_good_pages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {100 + i: copied for i in range(30)} | {200: prose(200, 40)}

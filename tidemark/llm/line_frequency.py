@@ -5,9 +5,9 @@ lines are hashed, the distinct pages that carry each line are counted per host,
 lines above the limit are removed, and a page is rejected if most of its words
 went and too few are left.
 
-Copies of one page are one page: a page is told by the smallest hash of its
-8-word windows, which exact copies share and lightly edited ones nearly always
-do. A text that was copied a thousand times is therefore no boilerplate.
+Copies of one page are one page: a page is told by the hash of all its words. A
+text that was copied a thousand times is therefore no boilerplate, while pages
+that differ in a few words count one by one, however much they share.
 
 Everything is built-in DataFrame functions. Texts are read once; only hashes
 and counts are shuffled.
@@ -79,7 +79,7 @@ def page_measures(docs: DataFrame) -> DataFrame:
         "n_symbols",
         (F.size("raw_lines") - F.size(F.array_distinct("raw_lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
-        F.coalesce(F.array_min("windows"), F.xxhash64("words")).alias("page"),
+        F.xxhash64("words").alias("page"),
         "lines")
 
 
