@@ -115,6 +115,13 @@ def test_ngram_model_sums_to_one_and_matches_counts(spark, order):
     assert math.isclose(scored[3]["base_score"], base) and scored[20]["n_tokens"] == 1
 
 
+def test_ngram_model_looks_two_words_back(spark):
+    docs = spark.createDataFrame([(1, "red is hot"), (2, "blue is cold")] * 5, "doc_id bigint, text string")
+    asked = spark.createDataFrame([(1, "red is hot"), (2, "red is cold")], "doc_id bigint, text string")
+    score = {r["doc_id"]: r["score"] for r in kneser_ney.score_texts(asked, kneser_ney.fit_model(docs)).collect()}
+    assert score[1] > score[2] + 0.3
+
+
 def test_multi_index_against_all_vectors(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(1500, 16))

@@ -184,7 +184,7 @@ class Model:
         return np.log10(chance)
 
 
-def fit_model(docs: DataFrame, order: int = 2) -> Model:
+def fit_model(docs: DataFrame, order: int = 3) -> Model:
     """Count the texts of ``docs`` and write the model's tables below the shared checkpoint folder.
 
     Lower orders count the distinct words before an n-gram, as Kneser-Ney asks.
