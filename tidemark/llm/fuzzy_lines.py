@@ -117,6 +117,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     def compare(loose: DataFrame, others: DataFrame) -> DataFrame:
         xs = blocks(loose, F.pmod("block", slots), "xs")
+        others = others.join(loose.select("key").distinct(), "key", "left_semi")  # before shingles are attached
         ys = blocks(others, F.explode(F.sequence(F.lit(0).cast("bigint"), slots - 1)), "ys")
         links = F.flatten(F.transform("xs", lambda x: F.transform(
             F.filter("ys", lambda y: (x["part"] != y["part"])
