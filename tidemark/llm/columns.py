@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A word is a run of anything but ASCII white space.
@@ -23,3 +23,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     the lambda and computed again for every element.
     """
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def unused(rows: DataFrame, name: str) -> str:
+    """``name``, or a longer name if ``rows`` has such a column; case doesn't tell columns apart."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    fuzzy_lines, kneser_ney, language, line_frequency, mixing, multi_index, notices, packing, simhash, token_files, tokens,
+    fuzzy_lines, kneser_ney, language, line_frequency, manifest, mixing, multi_index, notices, packing, simhash, token_counts,
+    token_files, tokens, whitening,
 )
 from tidemark.session import scratch_path
 
@@ -92,3 +93,33 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
 def domain_mixing_rates(spark: SparkSession, tables: str) -> DataFrame:
     """How often every document goes into a mix of target weights; see ``mixing``."""
     return mixing.mixing_rates(_table(spark, tables, "documents"), _table(spark, tables, "labels")).drop("text_hash")
+
+
+def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes and tokens of every document, and which exceed a context of 4096 tokens; see ``token_counts``."""
+    pieces = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts.count_tokens(_table(spark, tables, "documents"), pieces).select(
+        "doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """The manifest's digests for every document, and whether its proof still holds when every fifth text is altered.
+
+    The alteration turns A-Z into a-z, so documents without capitals stay valid; see ``manifest``.
+    """
+    text, altered = F.col("text"), F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaves = _table(spark, tables, "documents").select(
+        "doc_id", "source", manifest.leaf_digest(*fields, text).alias("leaf"),
+        F.when(altered, manifest.leaf_digest(*fields, lower)).alias("altered"))
+    found = manifest.prove_rows(leaves, "source", "doc_id", "leaf")
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        manifest.fold(F.coalesce("altered", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's coordinates on the 8 leading components, scaled to unit variance; see ``whitening``."""
+    return whitening.whiten(_table(spark, tables, "embeddings"), "vec_id", "embedding", components=8)
