@@ -93,6 +93,40 @@ def contains(geom, x, y) -> Column:
     return F.pmod(total, F.lit(2)) == 1
 
 
+def segment_meets(geom, ax, ay, bx, by, contact: float = 1e-9) -> Column:
+    """Whether any stretch of the segment a-b lies in the shape, even if both ends are outside.
+
+    The segment's line is cut at every edge it crosses. Between two cuts all points are inside or all are outside, by
+    the even-odd rule with the line itself as the ray. Stretches under ``contact`` of the segment's length are
+    rounding, or mere contact with an edge. For a segment of no length use ``contains``.
+    """
+    ax, ay, bx, by = map(_c, (ax, ay, bx, by))
+    dx, dy = bx - ax, by - ay
+
+    def ring_cuts(ring):
+        n = F.size(ring)
+
+        def cut(i):
+            p, q = ring[i], ring[F.pmod(i + 1, n)]
+            p_side = dx * (p["lat"] - ay) - dy * (p["lon"] - ax)
+            q_side = dx * (q["lat"] - ay) - dy * (q["lon"] - ax)
+            part = p_side / (p_side - q_side)
+            x, y = p["lon"] + part * (q["lon"] - p["lon"]), p["lat"] + part * (q["lat"] - p["lat"])
+            return F.when((p_side > 0) != (q_side > 0), ((x - ax) * dx + (y - ay) * dy) / (dx * dx + dy * dy))
+
+        return F.when(n >= 2, F.transform(F.sequence(F.lit(0), n - 1), cut)).otherwise(F.array().cast("array<double>"))
+
+    cuts = F.sort_array(F.array_compact(F.flatten(F.transform(all_rings(geom), ring_cuts))), asc=False)
+    start = F.struct(F.lit(float("inf")).alias("above"), F.lit(False).alias("inside"), F.lit(False).alias("met"))
+    return F.aggregate(
+        cuts, start,
+        lambda acc, at: F.struct(
+            at.alias("above"), (~acc["inside"]).alias("inside"),
+            (acc["met"] | (acc["inside"] & (F.least(acc["above"], F.lit(1.0)) - F.greatest(at, F.lit(0.0)) > contact)))
+            .alias("met")),
+        lambda acc: acc["met"])
+
+
 def boundary_distance_m(geom, x, y) -> Column:
     """Shortest distance in metres from a point to any edge, in a local
     equirectangular projection about the point's latitude."""

@@ -62,3 +62,30 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame, x: str, y: str, key:
             .filter((F.col(x) >= F.col("_bx0")) & (F.col(x) <= F.col("_bx1"))
                     & (F.col(y) >= F.col("_by0")) & (F.col(y) <= F.col("_by1")))
             .drop("cx", "cy"))
+
+
+def lines_in_shapes(lines: DataFrame, shapes: DataFrame, path: str, key: str, geom: str = "geometry",
+                    cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+    """Distinct (line, shape) pairs of which any point of the line lies in the shape.
+
+    ``path`` holds the line's vertices; a single one is a point, and vertices without a coordinate are skipped. Returns
+    the other columns of ``lines`` plus ``key``. Candidates meet by the box of each straight segment, so a long line
+    isn't compared with everything in its own box, and outlines join only the pairs that are left.
+    """
+    others = [name for name in lines.columns if name != path]
+    vertices = F.filter(path, lambda v: v["lon"].isNotNull() & v["lat"].isNotNull())
+    placed = lines.select(F.struct(*others).alias("line"), vertices.alias("path")).filter(F.size("path") > 0)
+    ends = placed.select("line", F.explode(F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size("path") - 2, F.lit(0))),
+        lambda i: F.struct(F.get("path", i).alias("a"), F.coalesce(F.get("path", i + 1), F.get("path", i)).alias("b")))).alias("s"))
+    a, b = F.col("s.a"), F.col("s.b")
+    segments = ends.select(
+        F.struct("line", a.lon.alias("ax"), a.lat.alias("ay"), b.lon.alias("bx"), b.lat.alias("by")).alias("segment"),
+        F.least(a.lon, b.lon).alias("xmin"), F.greatest(a.lon, b.lon).alias("xmax"),
+        F.least(a.lat, b.lat).alias("ymin"), F.greatest(a.lat, b.lat).alias("ymax"))
+    outlines = shapes.select(key, geom)
+    pairs = boxes_overlapping(segments, with_bounds(outlines, geom).drop(geom), "segment", key, cell_deg)
+    end_points = [F.col(f"segment.{name}") for name in ("ax", "ay", "bx", "by")]
+    is_point = (F.col("segment.ax") == F.col("segment.bx")) & (F.col("segment.ay") == F.col("segment.by"))
+    met = F.when(is_point, geo.contains(geom, *end_points[:2])).otherwise(geo.segment_meets(geom, *end_points))
+    return pairs.join(outlines, on=key).filter(met).select("segment.line.*", key).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import timefn
-from tidemark.operators import raster
+from tidemark.operators import raster, regrid
 from tidemark.operators.quantiles import grouped_quantile, join_per_key
 from tidemark.plans.exports import cloud_quantile_level
 from tidemark.sources.tables import read_table
@@ -363,3 +363,8 @@ SELECT fid, scene_id,
             THEN (count(*) FILTER (WHERE coalesce(inside, false) AND valid)) / (count(*) FILTER (WHERE coalesce(inside, false))) END AS valid_fraction
 FROM v GROUP BY fid, scene_id
 """
+
+
+def regrid_source_layers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Historical occurrence and terrain height on the analysis grid of every reservoir that has no layers yet."""
+    return regrid.regrid_layers(read_table(spark, tables_dir, "analysis_grids"), read_table(spark, tables_dir, "layer_tiles"))
