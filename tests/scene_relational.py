@@ -1,29 +1,7 @@
-"""Water detection in one scene of one reservoir, for all scenes at once.
-
-Per (fid, scene_id): a Canny edge map of the water index (NDWI), an Otsu
-threshold from the index values around those edges, the water mask, the
-historical occurrence along the visible shoreline (p) and the gap fill of
-cells that are usually wet at that level. Every step is an aggregate or a
-neighbourhood over (fid, scene_id, x, y); the input is partitioned by
-(fid, scene_id) once.
-
-These relational operators state each step in Spark SQL terms and work on
-grids of any size. The jobs run ``operators.scene_kernel``, which applies the
-same definitions to each scene's bounded grid as arrays in one grouped pass
-(the tests hold the two equal), because each 3x3 step here multiplies the
-rows by nine.
-
-Definitions for the edge detector and the threshold (from Canny 1986 and
-Otsu 1979, with the threshold taken around edges):
-
-* Canny: 3x3 Gaussian smoothing (sigma 0.7) over valid cells, unnormalised
-  Sobel gradients where all nine cells are smoothed, non-maximum
-  suppression along the gradient direction quantised to 0/45/90/135 degrees
-  (ties kept, missing neighbours count as 0), and magnitude > threshold.
-* Otsu: edge cells with NDWI > -0.2, dilated by one cell; NDWI of those cells
-  bucketed at width 0.01; the split with the greatest between-class variance
-  (lowest split on ties); the threshold is midway between the two occupied
-  buckets at the split, or 0 with fewer than two buckets.
+"""Water detection in one scene, stated as Spark aggregates over cells.
+
+A second, independent statement of what ``tidemark.operators.scene_kernel``
+computes with arrays. Every 3x3 step here multiplies the rows by nine.
 """
 
 from __future__ import annotations
@@ -34,33 +12,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import raster
+from tidemark.operators.scene_kernel import (CANNY_SIGMA, CANNY_THRESHOLD, HAND_LIMIT, KEYS, NO_SHORELINE, NON_WATER_NDWI,
+                                             OTSU_BUCKET, OTSU_NDWI_FLOOR, SHORELINE_PERCENTILE)
 from tidemark.session import materialize
 
-KEYS = ["fid", "scene_id"]
-CANNY_THRESHOLD = 0.5
-CANNY_SIGMA = 0.7
-OTSU_NDWI_FLOOR = -0.2
-OTSU_BUCKET = 0.01
-HAND_LIMIT = 50.0
-SHORELINE_PERCENTILE = 0.5
-NO_SHORELINE = 101.0
-NON_WATER_NDWI = -0.15
-
 _SOBEL_X = {(-1, -1): -1, (-1, 0): -2, (-1, 1): -1, (1, -1): 1, (1, 0): 2, (1, 1): 1}
 _SOBEL_Y = {(-1, -1): -1, (0, -1): -2, (1, -1): -1, (-1, 1): 1, (0, 1): 2, (1, 1): 1}
 
 
-def prepare_cells(pixels: DataFrame, scenes: DataFrame, layers: DataFrame,
-                  partitioned: bool = True) -> DataFrame:
-    """Harmonised pixel rows with layers, ``valid`` and ``ndwi``.
-
-    With ``partitioned``, the rows are partitioned by (fid, scene_id) and
-    written once, so the several neighbourhood steps that follow share them
-    and need no other shuffle. A single consumer that groups by scene itself
-    takes them unpartitioned."""
-    cells = raster.attach_layers(raster.harmonize(pixels, scenes), layers)
+def prepare_cells(pixels: DataFrame, scenes: DataFrame, layers: DataFrame) -> DataFrame:
+    """The complete grid of every scene with bands, layers, ``valid`` and ``ndwi``."""
+    grid = pixels.select(*KEYS).distinct().join(layers.select("fid", "x", "y"), on="fid")
+    bands = raster.harmonize(pixels, scenes).select(*KEYS, "x", "y", *raster.BANDS)
+    cells = raster.attach_layers(grid.join(bands, on=KEYS + ["x", "y"], how="left"), layers)
     cells = cells.withColumn("valid", raster.valid_mask()).withColumn("ndwi", raster.ndwi(F.col("valid")))
-    return materialize(cells.repartition(*KEYS)) if partitioned else cells
+    return materialize(cells.repartition(*KEYS))
 
 
 def _weighted(kernel: dict) -> F.Column:
@@ -123,7 +89,7 @@ def otsu_threshold(cells: DataFrame, floor: float = OTSU_NDWI_FLOOR,
     seeds = cells.select(*KEYS, "x", "y", (F.col("edge") & (F.col("ndwi") > floor)).alias("_seed"))
     near = raster.spread(seeds.filter("_seed"), KEYS, raster.SQUARE_3X3, []).select(*KEYS, "x", "y").distinct()
     samples = (cells.join(near, on=KEYS + ["x", "y"], how="left_semi")
-               .filter(F.col("ndwi").isNotNull())
+               .filter(F.col("ndwi").isNotNull() & F.col("inside"))
                .select(*KEYS, F.floor(F.col("ndwi") / bucket).cast("long").alias("_b")))
     hist = samples.groupBy(*KEYS, "_b").agg(F.count("*").alias("_c"))
     w = Window.partitionBy(*KEYS).orderBy("_b")
@@ -157,7 +123,7 @@ def shoreline_occurrence(cells: DataFrame, hand_limit: float = HAND_LIMIT,
     with HAND under the limit inside the 3x3-eroded valid mask; 101 if none."""
     er = raster.erode_dilate(cells.select(*KEYS, "x", "y", "valid"), KEYS, "valid")
     shore = (cells.join(er.select(*KEYS, "x", "y", "eroded"), on=KEYS + ["x", "y"], how="left")
-             .withColumn("_shore", F.col("edge") & (F.col("hand") < hand_limit)
+             .withColumn("_shore", F.col("edge") & F.col("inside") & (F.col("hand") < hand_limit)
                          & F.coalesce(F.col("eroded"), F.lit(False))))
     agg = shore.groupBy(*KEYS).agg(
         F.percentile(F.when(F.col("_shore"), F.col("occurrence")), percentile).alias("_p"),
@@ -167,7 +133,7 @@ def shoreline_occurrence(cells: DataFrame, hand_limit: float = HAND_LIMIT,
 
 def scene_water_area(cells: DataFrame, hand_limit: float = HAND_LIMIT) -> DataFrame:
     """Per (fid, scene_id): area (detected water inside the outline),
-    area_filled, filled_fraction, p, ndwi_threshold, n_cells.
+    area_filled, filled_fraction, p, ndwi_threshold.
 
     ``cells`` are prepared cells (``prepare_cells``); edges are computed here.
     Fill: occurrence > p, not detected water, not clearly land (NDWI < -0.15);
@@ -183,13 +149,11 @@ def scene_water_area(cells: DataFrame, hand_limit: float = HAND_LIMIT) -> DataFr
     fill = F.coalesce(F.col("occurrence") > F.col("p"), F.lit(False)) & ~water & ~land
     inside = F.coalesce(F.col("inside"), F.lit(False))
     agg = c.groupBy(*KEYS).agg(
-        F.first("mission").alias("mission"), F.first("time").alias("time"),
         F.first("threshold").alias("ndwi_threshold"), F.first("p").alias("p"),
         F.sum(F.when(inside & water, F.col("pixel_area")).otherwise(0.0)).alias("area"),
-        F.sum(F.when(inside & fill, F.col("pixel_area")).otherwise(0.0)).alias("_fill"),
-        F.count("*").alias("n_cells"))
-    return agg.select(*KEYS, "mission", "time", "area",
+        F.sum(F.when(inside & fill, F.col("pixel_area")).otherwise(0.0)).alias("_fill"))
+    return agg.select(*KEYS, "area",
                       (F.col("area") + F.col("_fill")).alias("area_filled"),
                       F.when(F.col("area") + F.col("_fill") > 0,
                              F.col("_fill") / (F.col("area") + F.col("_fill"))).alias("filled_fraction"),
-                      "p", "ndwi_threshold", "n_cells")
+                      "p", "ndwi_threshold")

@@ -38,15 +38,19 @@ def filter_quality(obs: DataFrame, **kwargs) -> DataFrame:
     return obs.filter(quality_predicate(**kwargs))
 
 
+def valid_retrieval(max_filled_fraction: float | Column = RETRIEVAL_MAX_FILLED_FRACTION) -> Column:
+    """Whether a scene retrieval found water and a shoreline with a plausible threshold and limited filling."""
+    return ((F.col("water_area_value") != 0)
+            & (F.col("water_area_p") != NO_SHORELINE_P)
+            & (F.col("ndwi_threshold") > RETRIEVAL_NDWI_LOW)
+            & (F.col("ndwi_threshold") < RETRIEVAL_NDWI_HIGH)
+            & (F.col("water_area_filled_fraction") < max_filled_fraction))
+
+
 def filter_valid_retrievals(obs: DataFrame,
                             max_filled_fraction: float = RETRIEVAL_MAX_FILLED_FRACTION) -> DataFrame:
-    """Scene retrievals that found water and a shoreline with a plausible threshold."""
-    return obs.filter(
-        (F.col("water_area_value") != 0)
-        & (F.col("water_area_p") != NO_SHORELINE_P)
-        & (F.col("ndwi_threshold") > RETRIEVAL_NDWI_LOW)
-        & (F.col("ndwi_threshold") < RETRIEVAL_NDWI_HIGH)
-        & (F.col("water_area_filled_fraction") < max_filled_fraction))
+    """The rows with a valid retrieval."""
+    return obs.filter(valid_retrieval(max_filled_fraction))
 
 
 def clamp_area(series: DataFrame, col: str = "area") -> DataFrame:
