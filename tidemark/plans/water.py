@@ -88,7 +88,7 @@ def water_area_series(pixels: DataFrame, scenes: DataFrame, layers: DataFrame,
         unrated = reservoirs.filter(F.col("cloud_frequency").isNull()).select("fid")
         clean = clean_scenes(scored, reservoirs).select(*KEYS).unionByName(
             scored.join(unrated, on="fid", how="left_semi").select(*KEYS))
-        wanted = scored.join(clean, on=KEYS, how="left_semi")
+        wanted = materialize(scored.join(clean, on=KEYS, how="left_semi"))
     wanted = wanted.withColumn("hand_limits", F.array(F.lit(scene_kernel.HAND_LIMIT)))
     measured = scene_kernel.scene_water_area(pixels, wanted, layers).join(scored, on=KEYS)
     columns = {"fid": F.col("fid"), **_observations(measured), "batch": F.lit(batch).cast("string")}
