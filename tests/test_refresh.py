@@ -31,10 +31,39 @@ def test_refresh_resumes_and_ignores_replays(spark, data_root):
 
     full_merge = merge.merge_update(history, updates)
     want_monthly = timeseries.monthly_mean(full_merge).select("fid", "time", "area").toPandas()
-    assert_same(refresh.current_monthly(spark, history, state_dir).toPandas(), want_monthly)
-    assert_same(refresh.current_merged(spark, history, state_dir).toPandas(), full_merge.toPandas())
+    assert_same(refresh.current_monthly(history, state_dir).toPandas(), want_monthly)
+    assert_same(refresh.current_merged(history, state_dir).toPandas(), full_merge.toPandas())
 
     # Replaying the first batch leaves the result as it was.
-    first = spark.read.parquet(files[0])
-    refresh.process_batch(spark, history, first, 0, state_dir)
-    assert_same(refresh.current_monthly(spark, history, state_dir).toPandas(), want_monthly)
+    refresh.process_batch(refresh.RefreshState.open(history, state_dir), spark.read.parquet(files[0]), 0)
+    assert_same(refresh.current_monthly(history, state_dir).toPandas(), want_monthly)
+
+
+def test_a_batch_reads_and_writes_only_its_buckets(spark, data_root, tmp_path, monkeypatch):
+    tables = os.path.join(data_root, "odd")
+    history = read_table(spark, tables, "observations")
+    updates = read_table(spark, tables, "observation_updates")
+    state = refresh.RefreshState.open(history, str(tmp_path), buckets=7)
+    one = updates.filter(updates.fid == updates.select("fid").first().fid)
+    read = []
+    plain = refresh.RefreshState.read
+
+    def noted(self, table, buckets=None, before=float("inf")):
+        rows = plain(self, table, buckets, before)
+        read.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(refresh.RefreshState, "read", noted)
+    refresh.process_batch(state, one, 0)
+    assert len({os.path.basename(os.path.dirname(path)) for path in read}) == 1
+    assert len(glob.glob(f"{state.versions('merged')[0]}/bucket=*")) == 1
+
+    # A write that was cut off before its end doesn't count, and the batch can be done again.
+    monkeypatch.undo()
+    torn = os.path.join(state.folder, "monthly", "1.cut-off")
+    shutil.copytree(state.versions("monthly")[0], torn, ignore=shutil.ignore_patterns("_SUCCESS"))
+    refresh.process_batch(state, updates, 1)
+    both = merge.merge_update(history, one.unionByName(updates))
+    assert_same(refresh.current_merged(history, str(tmp_path)).toPandas(), both.toPandas())
+    assert_same(refresh.current_monthly(history, str(tmp_path)).toPandas(),
+                timeseries.monthly_mean(both).select("fid", "time", "area").toPandas())

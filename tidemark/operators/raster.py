@@ -141,6 +141,23 @@ def threshold_outlines(cells: DataFrame, keys: Sequence[str], value: str,
                       (F.coalesce(F.col("_n"), F.lit(0)) < 4).alias("outline"))
 
 
+def nested_extents(cells: DataFrame, keys: Sequence[str], value: str, thresholds: str) -> DataFrame:
+    """The cells with value > t, for every t in the array column ``thresholds`` of their own row.
+
+    Returns keys, level (position of t, from 0), threshold, x, y and ``outline``: whether one of the four edge
+    neighbours is missing, null or not above t. The least neighbour decides that for all thresholds, so cells look at
+    their neighbours once, however many thresholds there are.
+    """
+    keys = list(keys)
+    around = spread(cells.select(*keys, "x", "y", value).filter(F.col(value).isNotNull()), keys, CROSS_4, [value]).groupBy(
+        *keys, "x", "y").agg(F.min(value).alias("_least"), F.count_distinct(F.struct("dx", "dy")).alias("_n"))
+    surrounded = F.when(F.col("_n") == 4, F.col("_least"))
+    levels = cells.join(around, on=keys + ["x", "y"], how="left").select(
+        *keys, "x", "y", value, surrounded.alias("_least"), F.posexplode(thresholds).alias("level", "threshold"))
+    return levels.filter(F.col(value) > F.col("threshold")).select(
+        *keys, "level", "threshold", "x", "y", (~F.coalesce(F.col("_least") > F.col("threshold"), F.lit(False))).alias("outline"))
+
+
 def horn_gradient(cells: DataFrame, keys: Sequence[str], value: str, cell_size: str) -> DataFrame:
     """Horn's 3x3 finite differences of ``value``: adds dzdx (east) and dzdy
     (north, y up), null unless all nine cells have a value."""

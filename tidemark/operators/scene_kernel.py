@@ -273,3 +273,13 @@ def scene_water_area(pixels: DataFrame, wanted: DataFrame, layers: DataFrame) ->
     """Per scene and terrain limit: fid, scene_id, hand_limit, area, area_filled, filled_fraction, p, ndwi_threshold."""
     return per_scene(pixels, wanted, layers, lambda scene, limits: pd.DataFrame([scene.measure(limit) for limit in limits]),
                      "hand_limit double, area double, area_filled double, filled_fraction double, p double, ndwi_threshold double")
+
+
+def shoreline_cells(pixels: DataFrame, wanted: DataFrame, layers: DataFrame) -> DataFrame:
+    """The cells of each scene's visible shoreline: fid, scene_id, x, y."""
+
+    def cells(scene: Scene, limits: list[float]) -> pd.DataFrame:
+        x, y = np.nonzero(scene.shoreline(max(limits)))
+        return pd.DataFrame({"x": x + scene.layers.corner[0], "y": y + scene.layers.corner[1]})
+
+    return per_scene(pixels, wanted, layers, cells, "x int, y int")

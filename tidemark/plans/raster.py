@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import timefn
-from tidemark.operators import raster, regrid
+from tidemark.operators import focal, raster, regrid
 from tidemark.operators.quantiles import grouped_quantile, join_per_key
 from tidemark.plans.exports import cloud_quantile_level
 from tidemark.sources.tables import read_table
@@ -368,3 +368,22 @@ FROM v GROUP BY fid, scene_id
 def regrid_source_layers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Historical occurrence and terrain height on the analysis grid of every reservoir that has no layers yet."""
     return regrid.regrid_layers(read_table(spark, tables_dir, "analysis_grids"), read_table(spark, tables_dir, "layer_tiles"))
+
+
+# Occurrence of cells that nearly always hold water, and how far from their rim cells are told apart.
+PERMANENT_OCCURRENCE = 0.8
+ZONE_METRES = 60.0
+
+
+def permanent_water_zones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each reservoir is surely water and where its permanent shore lies, to check water thresholds on.
+
+    ``core`` cells lie over 60 m inside the permanent water, so no pixel there is mixed with land; ``reach`` cells are in it
+    or within 60 m of it. ``metres_to_water`` is 0 in the permanent water and null where a reservoir has none.
+    """
+    layers = read_table(spark, tables_dir, "grid_layers").select("fid", "x", "y", "pixel_area", "occurrence")
+    cells = layers.withColumn("permanent", F.col("occurrence") >= PERMANENT_OCCURRENCE)
+    found = focal.focal_circle(cells, ["fid"], "permanent", ZONE_METRES / F.sqrt("pixel_area"))
+    metres = F.when(F.col("to_true") < float("inf"), F.col("to_true") * F.sqrt("pixel_area"))
+    return found.select("fid", "x", "y", metres.alias("metres_to_water"), F.col("eroded").alias("core"),
+                        F.col("dilated").alias("reach"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import timefn
 from tidemark.operators import quality, scene_kernel
-from tidemark.operators.raster import S2_SCALE
+from tidemark.operators.raster import S2_SCALE, nested_extents
 from tidemark.plans.raster import clean_scenes, monthly_history_area_job
 from tidemark.session import materialize, scratch_path
 from tidemark.sources import sinks
@@ -53,6 +53,22 @@ def scene_water_area_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         *KEYS, "mission", "time", "area", "area_filled", "filled_fraction", "p", "ndwi_threshold")
 
 
+def shoreline_deciles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nested water extents of every reservoir: its cells above each decile of occurrence along its visible shoreline.
+
+    The shoreline is that of all scenes together, so a cell counts as often as the waterline was seen there. Decile 0 is
+    the lowest occurrence on it, 100 the highest; each extent lies within the one before. Reservoirs whose shoreline was
+    never seen give no rows.
+    """
+    pixels, wanted, layers = _tables(spark, tables_dir)
+    seen = scene_kernel.shoreline_cells(pixels, wanted, layers).groupBy("fid", "x", "y").agg(F.count("*").alias("times"))
+    deciles = seen.join(layers, on=["fid", "x", "y"]).groupBy("fid").agg(
+        F.percentile("occurrence", [at / 10 for at in range(11)], F.col("times")).alias("deciles"))
+    cells = layers.select("fid", "x", "y", "occurrence").join(deciles.filter(F.col("deciles").isNotNull()), on="fid")
+    return nested_extents(cells, ["fid"], "occurrence", "deciles").select(
+        "fid", (F.col("level") * 10).alias("decile"), "threshold", "x", "y", "outline")
+
+
 def score_scenes(pixels: DataFrame, scenes: DataFrame, layers: DataFrame) -> DataFrame:
     """Brightness of every scene over each reservoir and its buffer: fid, scene_id, mission, time, score.
 

@@ -1,35 +1,39 @@
 """Take in quarterly update files as they arrive and rebuild what they touch.
 
-A file source (``readStream``) watches the update folder; each micro-batch
-runs in ``foreachBatch`` and:
-
-1. stores its raw update rows under ``raw/batch_id=<id>`` (overwriting that
-   folder, so a replayed batch leaves the same files);
-2. finds the reservoirs the batch touches and re-merges them in full: history
-   rows, then every stored update row of those reservoirs, blanks carried
-   forward (``operators.merge.merge_update``);
-3. writes their merged rows to ``merged/batch_id=<id>`` and their monthly
-   means to ``monthly/batch_id=<id>``.
-
-Before the first batch, the history as merged so far (blanks carried
-forward) and its monthly series are written once under ``base/``; a restart
-finds them and does not write them again. A reservoir's current version is
-the one of the latest batch that touched it; reservoirs never touched keep
-the base. The gradient and fill steps depend
-on a reservoir's whole history, so a touched reservoir is always rebuilt in
-full, never patched. Progress lives in the query's checkpoint folder, so a
-stopped refresh resumes where it stopped; with ``trigger(availableNow=True)``
-it takes in everything present and stops.
+The state folder keeps the raw history, the raw updates, the merged rows and the
+monthly series, each dealt into buckets by reservoir. A file source
+(``readStream``) watches the update folder, and every micro-batch runs in
+``foreachBatch``:
+
+1. it stores its raw rows;
+2. in the buckets it touches, it merges the reservoirs it touches anew: history
+   rows, then every stored update row, blanks carried forward
+   (``operators.merge.merge_update``);
+3. it writes a new version of these buckets, in which the other reservoirs keep
+   their rows.
+
+So a batch reads and writes its own buckets only, and a reader takes one version
+of each bucket, the newest, however many batches there were. The gradient and
+fill steps depend on a reservoir's whole history, so a touched reservoir is
+always rebuilt in full, never patched.
+
+Every attempt to write goes to a folder of its own and counts only when it is
+complete, so a stop at any point, a retry or a replayed batch changes nothing.
+Progress lives in the query's checkpoint folder; with
+``trigger(availableNow=True)`` the refresh takes in everything present and stops.
+Folders of older versions may be deleted at any time, except those of
+``history`` and ``updates``.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.operators import merge, timeseries
 from tidemark.operators.quantiles import join_per_key
@@ -37,75 +41,105 @@ from tidemark.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
 from tidemark.session import materialize
 from tidemark.sources import sinks
 
+#: History rows of a bucket, and most buckets.
+BUCKET_ROWS, MOST_BUCKETS = 1_000_000, 4096
+#: The version that the history alone gives, before any batch.
+BASE = -1
+#: Order of the rows in the files of each table.
+ORDER = {"history": "water_area_time", "updates": "water_area_time", "merged": "water_area_time", "monthly": "time"}
 
-RAW_SCHEMA = T.StructType(OBSERVATIONS.fields + [T.StructField("batch_id", T.LongType())])
 
-
-def _latest_per_fid(versions: DataFrame) -> DataFrame:
-    """Rows of the latest batch_id per fid (batch_id comes from the folder)."""
-    newest = materialize(versions.groupBy("fid").agg(F.max("batch_id").alias("_newest")))
-    return (join_per_key(versions, newest, ["fid"])
-            .filter(F.col("batch_id") == F.col("_newest")).drop("_newest"))
+def _folders(path: str) -> list[str]:
+    """Names of the folders in ``path``, none if it doesn't exist."""
+    from pyarrow import fs
+    filesystem, root = fs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
+    found = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
+    return sorted(info.base_name for info in found if info.type == fs.FileType.Directory)
 
 
-def _exists(path: str) -> bool:
+def _is_complete(path: str) -> bool:
+    """Whether Spark finished writing ``path``."""
     from pyarrow import fs
     filesystem, root = fs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
-    return filesystem.get_file_info(root).type != fs.FileType.NotFound
-
-
-def process_batch(spark: SparkSession, history: DataFrame, batch: DataFrame, batch_id: int,
-                  state_dir: str) -> None:
-    """Store one micro-batch and rebuild the reservoirs it touches."""
-    raw_dir = os.path.join(state_dir, "raw")
-    batch.select(*OBSERVATION_COLUMNS).write.mode("overwrite").parquet(
-        os.path.join(raw_dir, f"batch_id={batch_id}"))
-    touched = spark.read.parquet(os.path.join(raw_dir, f"batch_id={batch_id}")).select("fid").distinct()
-    stored = spark.read.schema(RAW_SCHEMA).parquet(raw_dir)
-    upto = stored.filter(F.col("batch_id") <= batch_id).drop("batch_id")
-    # The touched ids are one row per reservoir: counted and broadcast when
-    # small, so the history is filtered where it lies instead of shuffled.
-    touched = materialize(touched)
-    merged = merge.merge_update(join_per_key(history, touched, ["fid"], how="left_semi"),
-                                join_per_key(upto, touched, ["fid"], how="left_semi"))
-    merged_path = os.path.join(state_dir, "merged", f"batch_id={batch_id}")
-    merged.write.mode("overwrite").parquet(merged_path)
-    monthly = timeseries.monthly_mean(spark.read.parquet(merged_path)).select("fid", "time", "area")
-    monthly.write.mode("overwrite").parquet(os.path.join(state_dir, "monthly", f"batch_id={batch_id}"))
-
-
-def _complete_base(state_dir: str) -> str | None:
-    """A fully written base folder of ``state_dir``, or None."""
-    from pyarrow import fs
-    root = os.path.join(state_dir, "base")
-    if not _exists(root):
-        return None
-    filesystem, path = fs.FileSystem.from_uri(root if "://" in root else "file://" + os.path.abspath(root))
-    for info in sorted(filesystem.get_file_info(fs.FileSelector(path)), key=lambda i: i.path):
-        candidate = os.path.join(root, os.path.basename(info.path))
-        if info.type == fs.FileType.Directory and _exists(os.path.join(candidate, "monthly", "_SUCCESS")):
-            return candidate
-    return None
-
-
-def write_base(history: DataFrame, state_dir: str) -> None:
-    """Write the merged history and its monthly series under ``base/`` unless
-    a complete copy is there already. Each attempt writes a new folder and a
-    Spark write leaves ``_SUCCESS`` last, so an interrupted attempt is never
-    taken for a complete one and nothing is overwritten."""
-    if _complete_base(state_dir):
+    return filesystem.get_file_info(f"{root}/_SUCCESS").type == fs.FileType.File
+
+
+class RefreshState:
+    """The tables of a refresh, in versions of buckets: ``<table>/<batch>.<attempt>/bucket=<number>``."""
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int):
+        self.spark, self.folder, self.buckets = spark, folder, buckets
+
+    @classmethod
+    def open(cls, history: DataFrame, state_dir: str, buckets: int | None = None) -> RefreshState:
+        """The state in ``state_dir``, begun from ``history`` if there is none.
+
+        The number of buckets is part of the folder's name, and stays as it was when the state was begun.
+        """
+        spark = history.sparkSession
+        for name in _folders(state_dir):
+            if name.startswith("buckets="):
+                state = cls(spark, os.path.join(state_dir, name), int(name.split("=")[1]))
+                if state.versions("monthly"):
+                    return state
+        buckets = buckets or max(1, min(MOST_BUCKETS, math.ceil(history.count() / BUCKET_ROWS)))
+        state = cls(spark, os.path.join(state_dir, f"buckets={buckets}"), buckets)
+        state.write("history", BASE, history.select(*OBSERVATION_COLUMNS))
+        kept = state.read("history")
+        state.write("merged", BASE, merge.merge_update(kept, kept.limit(0)))
+        state.write("monthly", BASE, timeseries.monthly_mean(state.read("merged")).select("fid", "time", "area"))
+        return state
+
+    def versions(self, table: str) -> dict[int, str]:
+        """One complete folder for each batch that ``table`` has, oldest first."""
+        found = {}
+        for name in _folders(os.path.join(self.folder, table)):
+            path = os.path.join(self.folder, table, name)
+            if _is_complete(path):
+                found.setdefault(int(name.split(".")[0]), path)
+        return dict(sorted(found.items()))
+
+    def write(self, table: str, batch_id: int, rows: DataFrame) -> None:
+        dealt = rows.withColumn("bucket", F.pmod(F.xxhash64("fid"), F.lit(self.buckets)).cast("int"))
+        sinks.write_series_per_key(dealt, os.path.join(self.folder, table, f"{batch_id}.{uuid.uuid4().hex}"),
+                                   ["bucket"], ["fid", ORDER[table]], fmt="parquet")
+
+    def read(self, table: str, buckets: Iterable[str] | None = None, before: float = math.inf) -> DataFrame:
+        """The rows of ``buckets`` (all by default) as they were before batch ``before``.
+
+        The newest version of each bucket holds all its rows; of the updates, every version adds rows.
+        """
+        newest: dict[str, list[str]] = {}
+        for batch_id, path in self.versions(table).items():
+            for bucket in _folders(path) if batch_id < before else []:
+                if buckets is None or bucket in buckets:
+                    earlier = newest.get(bucket, []) if table == "updates" else []
+                    newest[bucket] = [*earlier, os.path.join(path, bucket)]
+        schema = self.spark.read.parquet(next(iter(self.versions(table).values()))).drop("bucket").schema
+        paths = [path for paths in newest.values() for path in paths]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+
+def process_batch(state: RefreshState, batch: DataFrame, batch_id: int) -> None:
+    """Store one micro-batch and rebuild the reservoirs it touches; a batch that was finished before is left alone."""
+    if batch_id in state.versions("monthly"):
         return
-    attempt = os.path.join(state_dir, "base", uuid.uuid4().hex)
-    merged_path = os.path.join(attempt, "merged")
-    sinks.write_table(filled_history(history), merged_path)
-    merged = history.sparkSession.read.parquet(merged_path)
-    sinks.write_table(timeseries.monthly_mean(merged).select("fid", "time", "area"),
-                      os.path.join(attempt, "monthly"))
-
-
-def _base(spark: SparkSession, state_dir: str, part: str) -> DataFrame | None:
-    folder = _complete_base(state_dir)
-    return spark.read.parquet(os.path.join(folder, part)) if folder else None
+    if batch_id not in state.versions("updates"):
+        state.write("updates", batch_id, batch.select(*OBSERVATION_COLUMNS))
+    stored = state.versions("updates")[batch_id]
+    buckets = set(_folders(stored))
+    if not buckets:
+        return
+    # One row per reservoir: broadcast when small, so that buckets are filtered where they lie.
+    touched = materialize(state.spark.read.parquet(stored).select("fid").distinct())
+    history, updates = (join_per_key(rows, touched, ["fid"], how="left_semi") for rows in (
+        state.read("history", buckets), state.read("updates", buckets, before=batch_id + 1)))
+    if batch_id not in state.versions("merged"):
+        others = join_per_key(state.read("merged", buckets, before=batch_id), touched, ["fid"], how="left_anti")
+        state.write("merged", batch_id, others.unionByName(merge.merge_update(history, updates)))
+    rebuilt = join_per_key(state.read("merged", buckets, before=batch_id + 1), touched, ["fid"], how="left_semi")
+    others = join_per_key(state.read("monthly", buckets, before=batch_id), touched, ["fid"], how="left_anti")
+    state.write("monthly", batch_id, others.unionByName(timeseries.monthly_mean(rebuilt).select("fid", "time", "area")))
 
 
 def run_refresh(spark: SparkSession, history: DataFrame, updates_dir: str, state_dir: str,
@@ -115,45 +149,23 @@ def run_refresh(spark: SparkSession, history: DataFrame, updates_dir: str, state
     Returns the streaming query; with ``available_now`` it stops by itself
     once the files present at start are taken in.
     """
-    write_base(history, state_dir)
+    state = RefreshState.open(history, state_dir)
     reader = spark.readStream.schema(OBSERVATIONS).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(updates_dir)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: process_batch(spark, history, df, bid, state_dir))
+              .foreachBatch(lambda batch, batch_id: process_batch(state, batch, batch_id))
               .option("checkpointLocation", os.path.join(state_dir, "_checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def filled_history(history: DataFrame) -> DataFrame:
-    """The history as the merge leaves a reservoir no update touches: its own
-    blanks carried forward from its earlier rows, ``source`` 'history'."""
-    return merge.merge_update(history, history.filter(F.lit(False)))
-
-
-def current_merged(spark: SparkSession, history: DataFrame, state_dir: str) -> DataFrame:
-    """The merged history now: history of untouched reservoirs plus the latest
-    rebuilt rows of touched ones. Column ``source`` tells history from update."""
-    path = os.path.join(state_dir, "merged")
-    base = _base(spark, state_dir, "merged")
-    base = filled_history(history) if base is None else base
-    if not _exists(path):
-        return base
-    latest = _latest_per_fid(spark.read.parquet(path)).drop("batch_id")
-    touched = materialize(latest.select("fid").distinct())
-    return join_per_key(base, touched, ["fid"], how="left_anti").unionByName(latest)
+def current_merged(history: DataFrame, state_dir: str) -> DataFrame:
+    """The merged history now. Column ``source`` tells rows of the history from updates."""
+    return RefreshState.open(history, state_dir).read("merged")
 
 
-def current_monthly(spark: SparkSession, history: DataFrame, state_dir: str) -> DataFrame:
+def current_monthly(history: DataFrame, state_dir: str) -> DataFrame:
     """Monthly means of the merged history now: fid, time, area."""
-    path = os.path.join(state_dir, "monthly")
-    base = _base(spark, state_dir, "monthly")
-    if base is None:
-        base = timeseries.monthly_mean(filled_history(history)).select("fid", "time", "area")
-    if not _exists(path):
-        return base
-    latest = _latest_per_fid(spark.read.parquet(path)).drop("batch_id")
-    touched = materialize(latest.select("fid").distinct())
-    return join_per_key(base, touched, ["fid"], how="left_anti").unionByName(latest)
+    return RefreshState.open(history, state_dir).read("monthly")
