@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ("reservoirs", "observations", "observation_updates", "reservoir_regions",
           "admin_units", "gauge_validation", "scenes", "scene_pixels", "grid_layers",
-          "monthly_water_classes")
+          "monthly_water_classes", "gauge_readings")
 
 
 def run_sql(sql: str, tables_dir: str) -> pd.DataFrame:
@@ -36,7 +36,7 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
             s = s.astype("datetime64[ns]").astype("int64").where(s.notna(), None)
             s = s.astype("float64")
         elif pd.api.types.is_bool_dtype(s) or s.dtype == object and s.map(lambda v: isinstance(v, (bool, np.bool_))).any():
-            s = s.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else int(bool(v))).astype("float64")
+            s = s.map(lambda v: None if pd.isna(v) else int(v)).astype("float64")
         elif pd.api.types.is_numeric_dtype(s):
             s = s.astype("float64")
         else:

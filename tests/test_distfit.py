@@ -27,6 +27,33 @@ def test_gev_fit_recovers_parameters(c, loc, scale):
     assert np.max(np.abs(probs - ecdf)) < 0.08
 
 
+@pytest.mark.parametrize("shape", [1.5, 4, 30])
+def test_gamma_fit_recovers_parameters(shape):
+    sample = 5e6 + 2e4 * np.random.default_rng(7).gamma(shape, size=5000)
+    k, loc, scale, status = distfit.fit_gamma(sample)
+    assert status == "ok" and abs(k / shape - 1) < 0.25
+    assert abs(loc + k * scale - sample.mean()) < 1 and abs(scale * k ** 0.5 / sample.std() - 1) < 0.05
+    probability = distfit.gamma_cdf(np.sort(sample), k, loc, scale)
+    assert np.abs(probability - np.arange(1, 5001) / 5000).max() < 0.02
+    # No other location does better, however far away.
+    best = distfit._loglik(sample - loc, k, scale)
+    for other in sample.min() - np.geomspace(1e2, 1e10, 40):
+        z = sample - other
+        if 1 <= distfit._shape_for(z) < distfit.NORMAL_SHAPE:
+            assert distfit._loglik(z, distfit._shape_for(z), z.mean() / distfit._shape_for(z)) <= best + 1e-6
+
+
+def test_samples_without_a_best_gamma():
+    drawn = np.random.default_rng(2).exponential(size=40)
+    k, loc, scale, status = distfit.fit_gamma(10 - drawn)  # skewed to the left
+    assert (k, status) == (np.inf, "normal")
+    assert np.allclose(distfit.gamma_cdf(np.array([loc, loc - 1.959964 * scale]), k, loc, scale), [0.5, 0.025], atol=1e-6)
+    k, loc, scale, status = distfit.fit_gamma(10 + drawn ** 3)
+    assert (k, status) == (1, "exponential") and loc < 10 + drawn.min() ** 3
+    assert 0 < distfit.gamma_cdf(10 + drawn ** 3, k, loc, scale).min()
+    assert distfit.fit_gamma(np.ones(9))[3] == "too_few_distinct"
+
+
 def test_unknown_distribution_raises(spark):
     df = spark.createDataFrame([(1, dt.datetime(2000, 1, 1), 1.0)], "fid long, time timestamp, area double")
     with pytest.raises(ValueError):

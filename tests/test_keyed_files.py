@@ -39,9 +39,19 @@ def test_write_list_read_and_missing(spark):
     assert missing == {4, 7}
 
 
-def test_text_with_commas_and_quotes_round_trips(spark, tmp_path):
+def test_only_the_files_of_wanted_ids_are_opened(spark, tmp_path):
+    rows = spark.createDataFrame([(fid, fid * 2.5) for fid in range(40)], "fid long, area double")
+    folder = str(tmp_path / "series")
+    keyed_files.write_per_id_csv(rows, folder, "fid", ["area"], ["area"])
+    some = keyed_files.read_per_id_csv(spark, folder, "fid", rows.schema, ids=[3, 17, 99, 5])
+    assert sorted(os.path.basename(path) for path in some.inputFiles()) == ["0000003.csv", "0000005.csv", "0000017.csv"]
+    assert sorted(map(tuple, some.collect())) == [(3, 7.5), (5, 12.5), (17, 42.5)]
+    assert keyed_files.read_per_id_csv(spark, folder, "fid", rows.schema, ids=[99]).collect() == []
+
+
+def test_text_with_commas_quotes_and_line_ends_round_trips(spark, tmp_path):
     # Mission names made up for this test.
-    rows = [(1, 1, "L8,x", 0.5), (1, 2, 'a "b", c', None), (1, 3, "S2", 2.0), (1, 4, None, 3.0), (1, 5, '"', 4.0)]
+    rows = [(1, 1, "L8,x", 0.5), (1, 2, 'a "b", c', None), (1, 3, "S2", 2.0), (1, 4, None, 3.0), (1, 5, '"', 4.0), (1, 6, "two\nlines", 5.0), (1, 7, "\n", 6.0)]
     df = spark.createDataFrame(rows, "fid long, n int, mission string, area double")
     keyed_files.write_per_id_csv(df, str(tmp_path / "out"), "fid", ["mission", "n", "area"], ["n"])
     back = keyed_files.read_per_id_csv(spark, str(tmp_path / "out"), "fid", df.schema)

@@ -67,3 +67,9 @@ def test_a_batch_reads_and_writes_only_its_buckets(spark, data_root, tmp_path, m
     assert_same(refresh.current_merged(history, str(tmp_path)).toPandas(), both.toPandas())
     assert_same(refresh.current_monthly(history, str(tmp_path)).toPandas(),
                 timeseries.monthly_mean(both).select("fid", "time", "area").toPandas())
+
+    # Series of a few reservoirs come from their buckets only.
+    fids = [row.fid for row in both.select("fid").distinct().orderBy("fid").limit(2).collect()]
+    few = refresh.current_monthly(history, str(tmp_path), fids)
+    assert {row.fid for row in few.select("fid").distinct().collect()} <= set(fids)
+    assert len({os.path.dirname(path) for path in few.inputFiles()}) <= 2

@@ -1,15 +1,16 @@
-"""Three-parameter gamma fits per group and standard-normal scores.
+"""Distribution fits per group and standard-normal scores.
 
 A fit needs all values of one group at once, so it runs in
 ``applyInPandas``. Groups are (reservoir, calendar month): one value a year,
 which bounds them. The kernel is NumPy only:
 
-* log-gamma from ``math.lgamma``, digamma by recurrence and its asymptotic series;
-* shape and scale by maximum likelihood for a fixed location (Newton on
-  log k - digamma(k) = log(mean) - mean(log));
-* location by golden-section search of the profile likelihood on
-  [min - 10 range, min - 1e-6 range], a bounded search; ``status`` says
-  whether the fit converged inside the bounds;
+* shape and scale of a gamma distribution by maximum likelihood for a fixed
+  location (Newton on log k - digamma(k) = log(mean) - mean(log));
+* its location by the profile likelihood, among shapes of 1 and more. Below 1
+  the likelihood has no bound, as the density is infinite at the location. Where
+  the best shape is 1, that is an exponential distribution. Samples that aren't
+  skewed to the right have no best gamma: the likelihood keeps rising towards the
+  normal distribution, which is then the fit;
 * the regularized lower incomplete gamma by its series (x < k + 1) or
   continued fraction (Lentz), for the CDF.
 
@@ -30,7 +31,10 @@ from tidemark.functions import timefn
 from tidemark.functions.distributions import normal_ppf_np
 from tidemark.session import ship_functions, spread_by
 
-_LGAMMA = np.vectorize(math.lgamma)
+# Shapes from which a gamma distribution can't be told from a normal one.
+NORMAL_SHAPE = 1e5
+# Gamma fits that are the best of their family, an exponential or a normal distribution.
+FITTED = ("ok", "exponential", "normal")
 
 
 def digamma(x: float) -> float:
@@ -67,84 +71,77 @@ def _loglik(z: np.ndarray, k: float, scale: float) -> float:
 
 
 def fit_gamma(x: np.ndarray) -> tuple[float, float, float, str]:
-    """(shape, loc, scale, status) of a three-parameter gamma fit."""
+    """(shape, loc, scale, status) of a three-parameter gamma fit.
+
+    With status ``exponential`` the shape is 1, and loc and scale are the unbiased ones, so the least value keeps a
+    probability. With ``normal`` the shape is infinite, and loc and scale are the mean and deviation.
+    """
     x = np.asarray(x, dtype="float64")
     if len(x) < 3 or np.ptp(x) == 0:
         return float("nan"), float("nan"), float("nan"), "too_few_distinct"
-    lo_x, span = x.min(), np.ptp(x)
-
-    def profile(loc):
-        z = x - loc
+    least, mean, deviation = x.min(), x.mean(), x.std()
+    normal = float("inf"), mean, deviation, "normal"
+    skew = float((((x - mean) / deviation) ** 3).mean())
+    if skew <= 0:
+        return normal
+
+    def profile(log_gap: float) -> tuple[float, float, float]:
+        """Likelihood, shape and scale with the location that far under the least value."""
+        z = x - least + math.exp(log_gap)
         k = _shape_for(z)
-        if not math.isfinite(k):
-            return -float("inf"), k, float("nan")
-        scale = z.mean() / k
-        return _loglik(z, k, scale), k, scale
-
-    a, b = lo_x - 10 * span, lo_x - 1e-6 * span
+        if not 1 <= k < NORMAL_SHAPE:
+            return -math.inf, k, math.nan
+        return _loglik(z, k, z.mean() / k), k, z.mean() / k
+
+    # The moments' location lies between the two ends: shapes fall under 1 towards one, and reach the normal at the other.
+    around = math.log(max(least - mean + 2 * deviation / skew, 1e-3 * deviation))
+    gaps = around + np.linspace(-12, 12, 97)
+    while profile(gaps[-1])[1] < NORMAL_SHAPE:
+        gaps = np.append(gaps, gaps[-1] + 0.25)
+    likelihoods = [profile(gap)[0] for gap in gaps]
+    best = int(np.argmax(likelihoods))
+    a, b = gaps[max(best - 1, 0)], gaps[min(best + 1, len(gaps) - 1)]
     ratio = (math.sqrt(5) - 1) / 2
-    c, d = b - ratio * (b - a), a + ratio * (b - a)
-    fc, fd = profile(c)[0], profile(d)[0]
-    for _ in range(100):
-        if fc > fd:
-            b, d, fd = d, c, fc
-            c = b - ratio * (b - a)
-            fc = profile(c)[0]
-        else:
-            a, c, fc = c, d, fd
-            d = a + ratio * (b - a)
-            fd = profile(d)[0]
-        if b - a < 1e-10 * span:
-            break
-    loc = (a + b) / 2
-    ll, k, scale = profile(loc)
-    status = "ok" if math.isfinite(ll) else "failed"
-    if status == "ok" and (loc - (lo_x - 10 * span) < 1e-6 * span or (lo_x - 1e-6 * span) - loc < 1e-6 * span):
-        status = "at_bound"
-    return k, loc, scale, status
+    while b - a > 1e-9:
+        c, d = b - ratio * (b - a), a + ratio * (b - a)
+        a, b = (a, d) if profile(c)[0] > profile(d)[0] else (c, b)
+    likelihood, k, scale = profile((a + b) / 2)
+    exponential = -len(x) * (math.log(mean - least) + 1)
+    if likelihood > exponential:
+        return k, least - math.exp((a + b) / 2), scale, "ok"
+    if exponential > -len(x) * (math.log(2 * math.pi * deviation ** 2) + 1) / 2:
+        scale = (mean - least) * len(x) / (len(x) - 1)
+        return 1.0, least - scale / len(x), scale, "exponential"
+    return normal
 
 
 def gamma_cdf(x: np.ndarray, k: float, loc: float, scale: float) -> np.ndarray:
-    """CDF of the three-parameter gamma distribution."""
+    """CDF of the three-parameter gamma distribution; normal for an infinite shape."""
     z = (np.asarray(x, dtype="float64") - loc) / scale
-    out = np.full(z.shape, np.nan)
-    for i, v in enumerate(z):
-        if not np.isfinite(v):
-            continue
-        if v <= 0:
-            out[i] = 0.0
-            continue
-        lg = math.lgamma(k)
-        if v < k + 1:
-            term = total = 1 / k
-            a = k
-            for _ in range(1000):
-                a += 1
-                term *= v / a
-                total += term
-                if abs(term) < abs(total) * 1e-16:
-                    break
-            out[i] = total * math.exp(-v + k * math.log(v) - lg)
-        else:
-            tiny = 1e-300
-            b = v + 1 - k
-            c = 1 / tiny
-            d = 1 / b
-            h = d
-            for n in range(1, 1000):
-                an = -n * (n - k)
-                b += 2
-                d = an * d + b
-                d = tiny if abs(d) < tiny else d
-                c = b + an / c
-                c = tiny if abs(c) < tiny else c
-                d = 1 / d
-                delta = d * c
-                h *= delta
-                if abs(delta - 1) < 1e-16:
-                    break
-            out[i] = 1 - math.exp(-v + k * math.log(v) - lg) * h
-    return out
+    if math.isinf(k):
+        return np.array([math.erfc(-v / math.sqrt(2)) / 2 for v in z])
+    v = np.where(z > 0, z, np.nan)
+    factor = np.exp(-v + k * np.log(v) - math.lgamma(k))
+    low, high = np.where(v < k + 1, v, np.nan), np.where(v >= k + 1, v, np.nan)
+
+    term = total = np.where(np.isnan(low), 0.0, 1 / k)
+    a = k
+    while (term > total * 1e-16).any():
+        a += 1
+        term = term * np.nan_to_num(low) / a
+        total = total + term
+
+    b = high + 1 - k
+    c, d = np.full(v.shape, 1e300), 1 / b
+    fraction, delta, n = d, np.zeros(v.shape), 0
+    while (np.abs(delta - 1) > 1e-15).any() and n < 10 * NORMAL_SHAPE:
+        n += 1
+        b = b + 2
+        d = 1 / (b - n * (n - k) * d)
+        c = b - n * (n - k) / c
+        delta = np.where(np.isnan(high), 1.0, c * d)
+        fraction = fraction * delta
+    return np.where(np.isnan(z), np.nan, np.where(z <= 0, 0.0, np.where(v < k + 1, total * factor, 1 - factor * fraction)))
 
 
 def _nelder_mead(f, x0: np.ndarray, step: np.ndarray, iters: int = 600, tol: float = 1e-10) -> np.ndarray:
@@ -245,7 +242,7 @@ def distribution_index(series: DataFrame, dist: str = "gamma", key: str = "fid",
             p0 = 0.0
             sample = v[finite]
         k, loc, scale, status = fit(sample)
-        if status in ("ok", "at_bound"):
+        if status in FITTED:
             prob = p0 + (1 - p0) * cdf(v, k, loc, scale)
             prob = np.where(v == 0, p0, prob) if include_zero else prob
             idx = normal_ppf_np(np.where(finite, prob, np.nan))

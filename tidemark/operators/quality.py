@@ -7,6 +7,8 @@ predicate is true, which is exactly that rule.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,11 @@ def filter_valid_retrievals(obs: DataFrame,
     return obs.filter(valid_retrieval(max_filled_fraction))
 
 
+def filter_ids(rows: DataFrame, fids: Iterable[int] | None, key: str = "fid") -> DataFrame:
+    """The rows of the named reservoirs, all if ``fids`` is null; the scan skips the rest where files are sorted by id."""
+    return rows if fids is None else rows.filter(F.col(key).isin(list(fids)))
+
+
 def clamp_area(series: DataFrame, col: str = "area") -> DataFrame:
     """Drop null areas and set negative ones to zero."""
     return series.filter(F.col(col).isNotNull()).withColumn(col, F.greatest(F.col(col), F.lit(0.0)))

@@ -90,14 +90,18 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], chunks: Sequence[str],
     return out.drop(*[h for h in helper if h in out.columns])
 
 
-def with_row_flags(df: DataFrame, keys: Sequence[str], chunks: Sequence[str],
-                   order: Sequence) -> DataFrame:
-    """Add ``is_first`` and ``is_last``: the row is the first or last of its key."""
-    marked = df.withColumn("_one", F.lit(1))
-    out = with_neighbors(marked, keys, chunks, order, ["_one"])
-    return (out.withColumn("is_first", F.col("prev__one").isNull())
-            .withColumn("is_last", F.col("next__one").isNull())
-            .drop("_one", "prev__one", "next__one"))
+def with_rank(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence, out: str) -> DataFrame:
+    """Add ``out``: the position of each row among those of its key, from 1.
+
+    Rows are numbered within their chunk, and the rows of the key's earlier chunks are added.
+    """
+    keys = list(keys)
+    before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    held = df.groupBy(*keys, chunk).agg(F.count("*").alias("_held"))
+    earlier = held.select(*keys, chunk, F.coalesce(F.sum("_held").over(before), F.lit(0)).alias("_earlier"))
+    within = F.row_number().over(Window.partitionBy(*keys, chunk).orderBy(*_cols(order)))
+    return df.withColumn(out, within).join(earlier, on=[*keys, chunk]).withColumn(
+        out, F.col(out) + F.col("_earlier")).drop("_earlier")
 
 
 def forward_fill(df: DataFrame, keys: Sequence[str], chunks: Sequence[str],

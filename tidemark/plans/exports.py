@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import timefn
@@ -13,7 +13,7 @@ from tidemark.operators.quantiles import grouped_quantile, join_per_key
 from tidemark.plans.common import observations
 from tidemark.schemas import OBSERVATION_COLUMNS, OBSERVATION_FILE_COLUMNS, OBSERVATIONS
 from tidemark.session import scratch_path
-from tidemark.sources import keyed_files
+from tidemark.sources import keyed_files, sinks
 from tidemark.sources.tables import read_table
 
 
@@ -276,3 +276,86 @@ WITH c AS (SELECT DISTINCT fid, coalesce(country_na, '') AS country FROM reservo
 SELECT r.fid, coalesce(r.name, '') || ', ' || coalesce(r.name_en, '') || ' ' || coalesce(c.country, '') AS label
 FROM reservoirs r LEFT JOIN c USING (fid)
 """
+
+# Areas closer than this to the last release, in m2, are unchanged.
+UNCHANGED_M2 = 1.0
+
+
+def release_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reservoir month whose area the quarterly update adds or revises, to be checked before a release.
+
+    Blanks are only ever filled from earlier rows, and the history comes before the update, so the merged rows of the
+    history are those of the last release.
+    """
+    merged = merge.merge_update(observations(spark, tables_dir), updates(spark, tables_dir))
+    before = F.avg(F.when(F.col("source") == "history", F.col("water_area_filled")))
+    months = quality.filter_quality(merged).groupBy("fid", timefn.month_start("water_area_time").alias("time")).agg(
+        before.alias("area_before"), F.avg("water_area_filled").alias("area_after"))
+    change = F.when(F.col("area_before").isNull(), "new").when(
+        F.abs(F.col("area_after") - F.col("area_before")) > UNCHANGED_M2, "revised")
+    return months.withColumn("change", change).filter(F.col("change").isNotNull() & F.col("area_after").isNotNull())
+
+
+RELEASE_CHANGES_SQL = "WITH m AS (" + QUARTERLY_EXPORT_MERGE_SQL + """),
+p AS (
+    SELECT *, date_trunc('month', epoch_ms(water_area_time)) AS time FROM m
+    WHERE quality_score < 0.3 AND water_area_filled_fraction < 0.3 AND water_area_p < 0.99
+),
+a AS (
+    SELECT fid, time, avg(water_area_filled) FILTER (WHERE source = 'history') AS area_before,
+           avg(water_area_filled) AS area_after
+    FROM p GROUP BY fid, time
+)
+SELECT *, CASE WHEN area_before IS NULL THEN 'new' ELSE 'revised' END AS change
+FROM a WHERE area_before IS NULL OR abs(area_after - area_before) > 1
+"""
+
+
+def remeasurement_orders(reservoirs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every longest run of months without an observation, per catalogue reservoir: fid, start_time, stop_time, months.
+
+    The period is that of all ``rows``. Each reservoir gets a mark just outside either end of it, so a run is simply the
+    distance between two neighbouring months that have rows.
+    """
+    months = rows.select("fid", timefn.month_key("water_area_time").alias("month")).distinct()
+    first, last = months.agg(F.min("month"), F.max("month")).first()
+    catalogue = reservoirs.select("fid").distinct()
+    ends = catalogue.select("fid", F.explode(F.array(F.lit(first) - 1, F.lit(last) + 1)).alias("month"))
+    marks = months.join(catalogue, on="fid", how="left_semi").unionByName(ends)
+    following = F.lead("month").over(Window.partitionBy("fid").orderBy("month"))
+    runs = marks.withColumn("months", (following - F.col("month") - 1).cast("int")).filter("months > 0")
+
+    def start_of(month: F.Column) -> F.Column:
+        return timefn.date_to_ts(F.add_months(F.lit("1970-01-01").cast("date"), month.cast("int")))
+
+    return runs.select("fid", start_of(F.col("month") + 1).alias("start_time"),
+                       start_of(F.col("month") + 1 + F.col("months")).alias("stop_time"), "months")
+
+
+def remeasurement_orders_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Orders to measure every stretch of months that has no observation after the update, written as a table.
+
+    The table goes to ``path``, by default a new folder below the shared checkpoint folder.
+    """
+    path = path or scratch_path(spark, f"orders-{uuid.uuid4().hex}")
+    rows = observations(spark, tables_dir).unionByName(updates(spark, tables_dir))
+    sinks.write_table(remeasurement_orders(read_table(spark, tables_dir, "reservoirs"), rows), path)
+    return spark.read.parquet(path)
+
+
+REMEASUREMENT_ORDERS_SQL = """
+WITH m AS (
+    SELECT DISTINCT fid, date_trunc('month', epoch_ms(water_area_time)) AS time
+    FROM (SELECT fid, water_area_time FROM observations UNION ALL SELECT fid, water_area_time FROM observation_updates)
+),
+every AS (
+    SELECT DISTINCT r.fid, CAST(t AS TIMESTAMP) AS time
+    FROM reservoirs r, generate_series((SELECT min(time) FROM m), (SELECT max(time) FROM m), INTERVAL 1 MONTH) g(t)
+),
+gaps AS (
+    SELECT fid, time, time - to_months(CAST(row_number() OVER (PARTITION BY fid ORDER BY time) AS INTEGER)) AS run
+    FROM every ANTI JOIN m USING (fid, time)
+)
+SELECT fid, min(time) AS start_time, max(time) + INTERVAL 1 MONTH AS stop_time, CAST(count(*) AS INTEGER) AS months
+FROM gaps GROUP BY fid, run
+"""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import timefn
 from tidemark.operators import merge, quality, timeseries
 from tidemark.operators.quantiles import join_per_key
+from tidemark.operators.sequence import with_rank, with_time_chunks
 from tidemark.plans.common import (MONTHLY_MEAN_CTE_SQL, OBSERVATION_ORDER_SQL,
                                    PASSING_ROWS_SQL, observations)
 from tidemark.sources.tables import read_table
@@ -152,9 +155,9 @@ def pchip_gap_fill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.pchip_fill(dense).select("fid", "time", "area", "filled", "long_gap")
 
 
-def daily_to_monthly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full monthly cleaning chain of every reservoir: fid, time, area."""
-    return timeseries.daily_to_monthly(observations(spark, tables_dir))
+def daily_to_monthly_job(spark: SparkSession, tables_dir: str, fids: Iterable[int] | None = None) -> DataFrame:
+    """The full monthly cleaning chain of every reservoir, or of ``fids``: fid, time, area."""
+    return timeseries.daily_to_monthly(quality.filter_ids(observations(spark, tables_dir), fids))
 
 
 def slim_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,8 +216,8 @@ def interpolation_residuals_job(spark: SparkSession, tables_dir: str) -> DataFra
     is that of the next month with data. So position-based interpolation is
     ``A + (B - A) * r / (n + 1)`` with ``r`` the row's rank in its month
     (time, then value), ``n`` the month's row count, ``A`` this month's mean and
-    ``B`` the next month's. Windows are per (reservoir, month), never per
-    reservoir over raw rows.
+    ``B`` the next month's. Ranks are carried across time chunks, so the rows of
+    a month with very many are spread over tasks.
     """
     obs = observations(spark, tables_dir)
     rows = quality.filter_quality(obs).select(
@@ -224,8 +227,8 @@ def interpolation_residuals_job(spark: SparkSession, tables_dir: str) -> DataFra
     mw = Window.partitionBy("fid").orderBy("time")
     monthly = monthly.select("fid", "time", F.col("area").alias("_a"), F.col("n").alias("_n"),
                              F.lead("area").over(mw).alias("_b"))
-    rw = Window.partitionBy("fid", "time").orderBy("water_area_time", "area")
-    ranked = rows.withColumn("_r", F.row_number().over(rw))
+    ranked = with_rank(with_time_chunks(rows, ["fid"], "water_area_time"), ["fid", "time"], "_chunk",
+                       ["water_area_time", "area"], "_r")
     joined = ranked.join(monthly, on=["fid", "time"])
     interp = F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_r") / (F.col("_n") + 1)
     return joined.select("fid", "water_area_time", "area", interp.alias("interpolated"),

@@ -387,3 +387,23 @@ def permanent_water_zones_job(spark: SparkSession, tables_dir: str) -> DataFrame
     metres = F.when(F.col("to_true") < float("inf"), F.col("to_true") * F.sqrt("pixel_area"))
     return found.select("fid", "x", "y", metres.alias("metres_to_water"), F.col("eroded").alias("core"),
                         F.col("dilated").alias("reach"))
+
+
+def water_occurrence_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each cell held water in the monthly class maps that saw it: the prior for filling gaps."""
+    maps = read_table(spark, tables_dir, "monthly_water_classes").groupBy("fid", "x", "y").agg(
+        F.count_if(F.col("water_class").isin(1, WATER_CLASS)).alias("valid_months"),
+        F.count_if(F.col("water_class") == WATER_CLASS).alias("water_months"))
+    cells = read_table(spark, tables_dir, "grid_layers").select("fid", "x", "y").join(maps, on=["fid", "x", "y"], how="left")
+    counts = cells.fillna(0, ["valid_months", "water_months"])
+    return counts.withColumn("occurrence", F.try_divide("water_months", "valid_months"))
+
+
+WATER_OCCURRENCE_MAP_SQL = """
+SELECT g.fid, g.x, g.y, count(*) FILTER (WHERE water_class IN (1, 2)) AS valid_months,
+       count(*) FILTER (WHERE water_class = 2) AS water_months,
+       CASE WHEN count(*) FILTER (WHERE water_class IN (1, 2)) > 0
+            THEN count(*) FILTER (WHERE water_class = 2) / count(*) FILTER (WHERE water_class IN (1, 2)) END AS occurrence
+FROM grid_layers g LEFT JOIN monthly_water_classes c ON g.fid = c.fid AND g.x = c.x AND g.y = c.y
+GROUP BY g.fid, g.x, g.y
+"""

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import regions, timeseries
+from tidemark.operators import quality, regions, timeseries
 from tidemark.plans.common import MONTHLY_MEAN_CTE_SQL, observations
 from tidemark.sources.tables import read_table
 
@@ -173,17 +173,16 @@ ALIGN_WIDTH = 5
 def align_series_wide_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly series of the five smallest reservoir ids side by side.
 
-    The ids come from a top-5 aggregate (a bounded list); the pivot then has
-    five known columns and aggregates by month, so no pass collects a series.
+    The ids are found first, so only their rows are averaged; the pivot then has
+    five known columns and aggregates by month.
     """
-    monthly = timeseries.monthly_mean(observations(spark, tables_dir))
-    ids = monthly.select("fid").distinct().orderBy("fid").limit(ALIGN_WIDTH)
-    ranked = ids.select("fid", F.row_number().over(Window.orderBy("fid")).alias("_slot"))
-    slotted = monthly.join(F.broadcast(ranked), on="fid")
-    wide = (slotted.groupBy("time")
-            .pivot("_slot", list(range(1, ALIGN_WIDTH + 1)))
-            .agg(F.first("area")))
-    return wide.select("time", *[F.col(str(i)).alias(f"a{i}") for i in range(1, ALIGN_WIDTH + 1)])
+    obs = observations(spark, tables_dir)
+    with_series = quality.filter_quality(obs).filter(F.col("water_area_filled").isNotNull())
+    ids = [row.fid for row in with_series.select("fid").distinct().orderBy("fid").limit(ALIGN_WIDTH).collect()]
+    monthly = timeseries.monthly_mean(quality.filter_ids(obs, ids))
+    slots = range(ALIGN_WIDTH)
+    areas = [F.max(F.when(F.col("fid") == ids[at], F.col("area"))) if at < len(ids) else F.lit(None).cast("double") for at in slots]
+    return monthly.groupBy("time").agg(*(area.alias(f"a{at + 1}") for at, area in zip(slots, areas)))
 
 
 ALIGN_SERIES_WIDE_SQL = "WITH" + MONTHLY_MEAN_CTE_SQL + """,

@@ -9,17 +9,18 @@ memory. Each file is written under a temporary name and renamed when done,
 so a retried or speculative task replaces a file whole. ``pyarrow.fs``
 resolves the folder URI, so local, HDFS and object-store folders work alike.
 
-Reading takes every line of every file with its path, finds each file's
-header line and maps each data line's fields by the header's names, so files
-may order their columns differently. Text that holds a comma or a quote is
-quoted; line ends inside a value are not supported. Empty, newline-only and header-only
-files give no rows.
+Reading takes every record of every file with its path, finds each file's
+header and maps the other records' fields by the header's names, so files may
+order their columns differently. Text that holds a comma, a quote or a line end
+is quoted. Empty, newline-only and header-only files give no rows. A reader that
+names the reservoirs it wants opens their files only.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from tidemark.session import ship_functions
 
 ID_DIGITS = 7
+#: Most columns that a file may have.
+MOST_COLUMNS = 64
 
 
 def id_file_name(fid: int) -> str:
@@ -48,16 +51,7 @@ def _format_value(v) -> str:
     if isinstance(v, float):
         return repr(v)
     text = str(v)
-    return '"' + text.replace('"', '""') + '"' if "," in text or '"' in text else text
-
-
-def _fields(line: Column) -> Column:
-    """The fields of a CSV line, without their quotes."""
-    quoted = F.transform(
-        F.regexp_extract_all(line, F.lit(r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'), F.lit(1)),
-        lambda x: F.when(x.startswith('"'), F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')))
-        .otherwise(x))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
+    return '"' + text.replace('"', '""') + '"' if any(mark in text for mark in ',"\n\r') else text
 
 
 def write_per_id_csv(df: DataFrame, folder: str, key: str, columns: list[str],
@@ -110,27 +104,36 @@ def list_id_files(spark: SparkSession, folder: str, key: str = "fid") -> DataFra
             .filter(F.col(key).isNotNull()))
 
 
-def read_per_id_csv(spark: SparkSession, folder: str, key: str, schema) -> DataFrame:
+def read_per_id_csv(spark: SparkSession, folder: str, key: str, schema, ids: Iterable[int] | None = None) -> DataFrame:
     """Read a folder of ``<id>.csv`` files into rows with ``key`` from the name.
 
     ``schema`` lists the key and the columns wanted; values are bound by the
     header's names and cast to the schema's types. Missing fields are null.
+    With ``ids``, only the files of these are opened; ids without a file give no rows.
     """
-    lines = (spark.read.option("pathGlobFilter", "*.csv").text(folder)
-             .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
-                     F.col("_metadata.file_name").alias("file")))
-    lines = lines.filter(F.length(F.trim("line")) > 0)
-    wanted = [f for f in schema.fields if f.name != key]
-    names = [f.name for f in wanted]
-    is_header = F.array_contains(F.split("line", ","), names[0])
-    for n in names[1:]:
-        is_header = is_header | F.array_contains(F.split("line", ","), n)
-    headers = lines.filter(is_header).select("path", F.split("line", ",").alias("_header"))
-    data = lines.filter(~is_header).join(headers, on="path")
-    values = _fields(F.col("line"))
-    fields = F.when(F.size("_header") == F.size(values), F.map_from_arrays("_header", values))
-    id_text = F.regexp_extract("file", r"^(\d+)\.csv$", 1)
-    out = data.select(
-        id_text.cast(schema[key].dataType).alias(key),
-        *[F.when(fields[n] != "", fields[n]).cast(f.dataType).alias(n) for n, f in zip(names, wanted)])
-    return out
+    from pyarrow import fs
+
+    paths = [folder]
+    if ids is not None:
+        filesystem, root = folder_filesystem(folder)
+        names = [id_file_name(fid) for fid in ids]
+        found = filesystem.get_file_info([f"{root}/{name}" for name in names]) if names else []
+        paths = [f"{folder.rstrip('/')}/{name}" for name, info in zip(names, found) if info.type == fs.FileType.File and info.size]
+        if not paths:
+            return spark.createDataFrame([], schema)
+    columns = [f"_c{at}" for at in range(MOST_COLUMNS)]
+    records = (spark.read.schema(", ".join(f"{name} string" for name in columns))
+               .options(pathGlobFilter="*.csv", multiLine=True, quote='"', escape='"').csv(paths)
+               .select(F.array(*columns).alias("values"), F.col("_metadata.file_path").alias("path"),
+                       F.col("_metadata.file_name").alias("file")))
+    wanted = [field for field in schema.fields if field.name != key]
+    is_header = F.arrays_overlap(F.array_compact("values"), F.array(*(F.lit(field.name) for field in wanted)))
+    headers = records.filter(is_header).select("path", F.col("values").alias("header"))
+    data = records.filter(~is_header).join(headers, on="path")
+
+    def value(name: str) -> Column:
+        found = F.get("values", F.array_position("header", name).cast("int") - 1)
+        return F.when(found != "", found)
+
+    return data.select(F.regexp_extract("file", r"^(\d+)\.csv$", 1).cast(schema[key].dataType).alias(key),
+                       *(value(field.name).cast(field.dataType).alias(field.name) for field in wanted))

@@ -32,10 +32,11 @@ import os
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import merge, timeseries
+from tidemark.operators.quality import filter_ids
 from tidemark.operators.quantiles import join_per_key
 from tidemark.schemas import OBSERVATION_COLUMNS, OBSERVATIONS
 from tidemark.session import materialize
@@ -99,8 +100,15 @@ class RefreshState:
                 found.setdefault(int(name.split(".")[0]), path)
         return dict(sorted(found.items()))
 
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64("fid"), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, fids: Iterable[int]) -> set[str]:
+        ids = self.spark.createDataFrame([(fid,) for fid in fids], "fid long")
+        return {f"bucket={row.bucket}" for row in ids.select(self.bucket().alias("bucket")).distinct().collect()}
+
     def write(self, table: str, batch_id: int, rows: DataFrame) -> None:
-        dealt = rows.withColumn("bucket", F.pmod(F.xxhash64("fid"), F.lit(self.buckets)).cast("int"))
+        dealt = rows.withColumn("bucket", self.bucket())
         sinks.write_series_per_key(dealt, os.path.join(self.folder, table, f"{batch_id}.{uuid.uuid4().hex}"),
                                    ["bucket"], ["fid", ORDER[table]], fmt="parquet")
 
@@ -161,11 +169,20 @@ def run_refresh(spark: SparkSession, history: DataFrame, updates_dir: str, state
     return writer.start()
 
 
-def current_merged(history: DataFrame, state_dir: str) -> DataFrame:
-    """The merged history now. Column ``source`` tells rows of the history from updates."""
-    return RefreshState.open(history, state_dir).read("merged")
+def _current(history: DataFrame, state_dir: str, table: str, fids: Iterable[int] | None) -> DataFrame:
+    state = RefreshState.open(history, state_dir)
+    fids = None if fids is None else list(fids)
+    return filter_ids(state.read(table, None if fids is None else state.buckets_of(fids)), fids)
+
+
+def current_merged(history: DataFrame, state_dir: str, fids: Iterable[int] | None = None) -> DataFrame:
+    """The merged history now, of all reservoirs or of ``fids``, whose buckets alone are read.
+
+    Column ``source`` tells rows of the history from updates.
+    """
+    return _current(history, state_dir, "merged", fids)
 
 
-def current_monthly(history: DataFrame, state_dir: str) -> DataFrame:
-    """Monthly means of the merged history now: fid, time, area."""
-    return RefreshState.open(history, state_dir).read("monthly")
+def current_monthly(history: DataFrame, state_dir: str, fids: Iterable[int] | None = None) -> DataFrame:
+    """Monthly means of the merged history now, of all reservoirs or of ``fids``: fid, time, area."""
+    return _current(history, state_dir, "monthly", fids)
