@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tokens import encoder
+from tidemark.llm.tokens import kept_encoder
 from tidemark.session import ship_functions
 
 SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -74,7 +74,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = 0, capacity: int
         raise ValueError("capacity must be a power of two")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer, end)
+        encode = kept_encoder(tokenizer, end)
         bins = Bins(capacity, TaskContext.get().partitionId() << COUNT_BITS)
 
         def table(rows: list[tuple]) -> pd.DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.store import materialize
-from tidemark.llm.tokens import encoder, vocabulary_size
+from tidemark.llm.tokens import kept_encoder, vocabulary_size
 from tidemark.session import ship_functions
 
 BLOCK = 1 << 15
@@ -127,7 +127,7 @@ def write_documents(docs: DataFrame, folder: str, tokenizer: str, end: int) -> D
     bits = max(1, int(max(vocabulary_size(tokenizer) - 1, end)).bit_length())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer, end)
+        encode = kept_encoder(tokenizer, end)
 
         def rows() -> Iterator[tuple[int | None, np.ndarray]]:
             for x in batches:

@@ -7,6 +7,7 @@ space and every distinct piece is encoded once.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from array import array
@@ -14,7 +15,9 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
-#: Characters of distinct pieces whose ids a task keeps; beyond that it starts anew.
+from tidemark.llm.worker import kept
+
+#: Characters of distinct pieces whose ids a worker keeps; beyond that it starts anew.
 HELD = 1 << 22
 #: A space with white space on both sides may be part of a longer token, so such a text is encoded whole.
 WIDE = re.compile(r" (?!\S)(?<!\S )")
@@ -32,6 +35,11 @@ def vocabulary_size(tokenizer: str) -> int:
     return Tokenizer.from_str(tokenizer).get_vocab_size()
 
 
+def kept_encoder(tokenizer: str, end: int) -> Callable[[Sequence[str | None]], Iterator[np.ndarray]]:
+    """An ``encoder`` that the worker process keeps for its next tasks, with the pieces it has met."""
+    return kept("encoder", f"{end} {hashlib.sha256(tokenizer.encode()).hexdigest()}", lambda: encoder(tokenizer, end))
+
+
 def encoder(tokenizer: str, end: int) -> Callable[[Sequence[str | None]], Iterator[np.ndarray]]:
     """A function that gives each text's ids, with ``end`` after the last; null counts as empty."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
