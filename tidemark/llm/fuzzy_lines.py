@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import let
+from tidemark.llm.columns import let, unused
 from tidemark.llm.components import link_members, shared_groups
 from tidemark.llm.store import materialize
 
@@ -141,10 +141,11 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Every row stays; a text whose lines all stand elsewhere becomes empty.
     """
-    gone = (repeated_lines(docs, threshold).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"))
-            .agg(F.collect_set("pos").alias("_gone")))
-    joined = docs.join(gone, docs["doc_id"].cast("bigint").eqNullSafe(F.col("_id"))
-                       & (F.xxhash64(docs["text"]) == F.col("_text")), "left")
-    left = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.col("_gone").isNull(), docs["text"]).otherwise(left)
+    doc, row, removed = (unused(docs, name) for name in ("listed_id", "listed_text", "removed"))
+    gone = (repeated_lines(docs, threshold).groupBy(F.col("doc_id").alias(doc), F.col("text_hash").alias(row))
+            .agg(F.collect_set("pos").alias(removed)))
+    joined = docs.join(gone, docs["doc_id"].cast("bigint").eqNullSafe(F.col(doc))
+                       & (F.xxhash64(docs["text"]) == F.col(row)), "left")
+    left = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains(removed, i)), "\n")
+    text = F.when(F.col(removed).isNull(), docs["text"]).otherwise(left)
     return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import let, words
+from tidemark.llm.columns import let, unused, words
 from tidemark.llm.store import materialize
 
 #: Words in the windows that repeats are found by.
@@ -122,12 +122,13 @@ def judge_pages(docs: DataFrame) -> DataFrame:
 
 def keep_good_pages(docs: DataFrame) -> DataFrame:
     """``docs`` without rejected rows and without boilerplate lines; columns as given."""
+    doc, row, lines = (unused(docs, name) for name in ("judged_id", "judged_row", "removed"))
     verdict = (judge_pages(docs).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("row_hash").alias("_row"), F.col("boilerplate").alias("_lines"))
-        .dropDuplicates(["_id", "_row"]))
-    joined = docs.join(verdict, docs["doc_id"].eqNullSafe(F.col("_id"))
-                       & (F.xxhash64(docs["text"], docs["source"]) == F.col("_row")))
+        F.col("doc_id").alias(doc), F.col("row_hash").alias(row), F.col("boilerplate").alias(lines))
+        .dropDuplicates([doc, row]))
+    joined = docs.join(verdict, docs["doc_id"].eqNullSafe(F.col(doc))
+                       & (F.xxhash64(docs["text"], docs["source"]) == F.col(row)))
     cleaned = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line: ~F.array_contains(
-        "_lines", F.xxhash64(F.trim(_normal(line))))), "\n")
-    text = F.when(F.col("_lines").isNull(), docs["text"]).otherwise(cleaned)
+        lines, F.xxhash64(F.trim(_normal(line))))), "\n")
+    text = F.when(F.col(lines).isNull(), docs["text"]).otherwise(cleaned)
     return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))

@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import unused
 from tidemark.llm.store import materialize
 
 #: Domains of the labelled documents, and the share of all tokens that each shall have.
@@ -163,9 +164,10 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float
 
 def mix_documents(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float] = WEIGHTS) -> DataFrame:
     """``docs`` with its columns, each row as often as its rate says."""
+    doc, row, copies = (unused(docs, name) for name in ("rated_id", "rated_text", "copies"))
     rates = (mixing_rates(docs, labels, weights).where("copies > 0")
-             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"), F.col("copies").alias("_copies"))
-             .dropDuplicates(["_id", "_text"]))
-    joined = docs.join(rates, docs["doc_id"].cast("bigint").eqNullSafe(F.col("_id"))
-                       & (F.xxhash64(docs["text"]) == F.col("_text")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+             .select(F.col("doc_id").alias(doc), F.col("text_hash").alias(row), F.col("copies").alias(copies))
+             .dropDuplicates([doc, row]))
+    joined = docs.join(rates, docs["doc_id"].cast("bigint").eqNullSafe(F.col(doc))
+                       & (F.xxhash64(docs["text"]) == F.col(row)))
+    return joined.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tidemark.llm.columns import unused
 from tidemark.llm.components import link_members, shared_groups
 from tidemark.llm.store import materialize
 from tidemark.session import ship_functions
@@ -149,7 +150,8 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) ->
 
     Rows without a doc_id can't be told apart and stay; of rows that repeat a doc_id one stays.
     """
+    chosen_id = unused(docs, "chosen_id")
     first = (near_duplicates(docs, shingle, max_bits).where("doc_id = component_id")
-             .select(F.col("doc_id").alias("_id")).distinct())
-    chosen = docs.join(first, docs["doc_id"] == F.col("_id")).drop("_id").dropDuplicates(["doc_id"])
+             .select(F.col("doc_id").alias(chosen_id)).distinct())
+    chosen = docs.join(first, docs["doc_id"] == F.col(chosen_id)).drop(chosen_id).dropDuplicates(["doc_id"])
     return chosen.unionByName(docs.where("doc_id is null"))
