@@ -87,7 +87,7 @@ class RefreshState:
         state = cls(spark, os.path.join(state_dir, f"buckets={buckets}"), buckets)
         state.write("history", BASE, history.select(*OBSERVATION_COLUMNS))
         kept = state.read("history")
-        state.write("merged", BASE, merge.merge_update(kept, kept.limit(0)))
+        state.write("merged", BASE, materialize(merge.merge_update(kept, kept.limit(0))))
         state.write("monthly", BASE, timeseries.monthly_mean(state.read("merged")).select("fid", "time", "area"))
         return state
 
@@ -108,6 +108,7 @@ class RefreshState:
         return {f"bucket={row.bucket}" for row in ids.select(self.bucket().alias("bucket")).distinct().collect()}
 
     def write(self, table: str, batch_id: int, rows: DataFrame) -> None:
+        """Write a version. Its rows are read twice, first to find even ranges, so they should be cheap to read."""
         dealt = rows.withColumn("bucket", self.bucket())
         sinks.write_series_per_key(dealt, os.path.join(self.folder, table, f"{batch_id}.{uuid.uuid4().hex}"),
                                    ["bucket"], ["fid", ORDER[table]], fmt="parquet")
@@ -144,7 +145,7 @@ def process_batch(state: RefreshState, batch: DataFrame, batch_id: int) -> None:
         state.read("history", buckets), state.read("updates", buckets, before=batch_id + 1)))
     if batch_id not in state.versions("merged"):
         others = join_per_key(state.read("merged", buckets, before=batch_id), touched, ["fid"], how="left_anti")
-        state.write("merged", batch_id, others.unionByName(merge.merge_update(history, updates)))
+        state.write("merged", batch_id, others.unionByName(materialize(merge.merge_update(history, updates))))
     rebuilt = join_per_key(state.read("merged", buckets, before=batch_id + 1), touched, ["fid"], how="left_semi")
     others = join_per_key(state.read("monthly", buckets, before=batch_id), touched, ["fid"], how="left_anti")
     state.write("monthly", batch_id, others.unionByName(timeseries.monthly_mean(rebuilt).select("fid", "time", "area")))
