@@ -1,13 +1,16 @@
 """SimHash fingerprints, and the documents whose fingerprints nearly agree.
 
 Fingerprints of 64 bits are linked if at most ``max_bits`` differ. Candidates
-come from anchor points: the code words of a covering code. Each half of a
-fingerprint has 32 bits; on 23 of them the anchors are the words of the binary
-Golay code, which lie within 3 bits of every point, on the other 9 every value
-is an anchor. Of two fingerprints at most 5 bits apart one half differs in 2
-bits at most, so some point lies within 1 bit of both, and the anchor covering
-it is within radius 3 + 1 of both. Each half is replicated to every anchor
-that near (14 on average), and only fingerprints at one anchor are compared.
+come from anchor points: the code words of a covering code. A fingerprint is cut
+into three parts, and each time one part is left out. Of two fingerprints at
+most 4 bits apart, at most 2 of those bits remain if the part with most of them
+is left out. On 23 of the 42 or 43 bits that stay the anchors are the words of
+the binary Golay code, which lie within 3 bits of every point; on the others
+every value is an anchor. Some point lies within 1 bit of both fingerprints, and
+the anchor covering it is within radius 3 + 1 of both. Each fingerprint is
+replicated to every anchor that near (75 on average), and only fingerprints at
+one anchor are compared. There are over 10 billion anchors, so unrelated
+documents hardly ever meet.
 """
 
 from __future__ import annotations
@@ -26,7 +29,9 @@ from tidemark.llm.components import link_members, shared_groups
 from tidemark.llm.store import materialize
 from tidemark.session import ship_functions
 
-#: Bits of a half that the Golay code covers, and its generator polynomial.
+#: First bit and number of bits of what stays when a part is left out; it goes on at bit 0 after bit 63.
+WINDOWS = (0, 43), (21, 43), (43, 42)
+#: Bits of a window that the Golay code covers, and its generator polynomial.
 GOLAY_BITS, GOLAY_CHECKS, GOLAY_POLYNOMIAL = 23, 11, 0b101011100011
 #: Shingles hashed at a time, so that memory doesn't grow with a text.
 BLOCK = 1 << 18
@@ -93,19 +98,21 @@ def anchors(fingerprints: np.ndarray, codewords: tuple) -> tuple[np.ndarray, np.
     """Every anchor within the radius of each fingerprint: positions in the input and anchor keys."""
     nearest, first, beyond = codewords
     rows, keys = [], []
-    for half in range(2):
-        part = (fingerprints.view(np.uint64) >> np.uint64(32 * half)).astype(np.int64) & 0xFFFFFFFF
+    prints = fingerprints.view(np.uint64)
+    for window, (start, width) in enumerate(WINDOWS):
+        turned = prints >> np.uint64(start) | prints << np.uint64(64 - start) if start else prints
+        part = (turned & np.uint64((1 << width) - 1)).astype(np.int64)
         point, exact = part & (1 << GOLAY_BITS) - 1, part >> GOLAY_BITS
         syndrome = _syndromes(point)
         word = point ^ nearest[syndrome]
-        for flip in (0, *(1 << b for b in range(32 - GOLAY_BITS))):
+        for flip in (0, *(1 << b for b in range(width - GOLAY_BITS))):
             rows.append(np.arange(len(part)))
-            keys.append(half << 32 | (exact ^ flip) << GOLAY_BITS | word)
+            keys.append(window << 43 | (exact ^ flip) << GOLAY_BITS | word)
         many = first[syndrome + 1] - first[syndrome]
         row = np.repeat(np.arange(len(part)), many)
         within = np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
         rows.append(row)
-        keys.append(half << 32 | exact[row] << GOLAY_BITS | (point[row] ^ beyond[first[syndrome][row] + within]))
+        keys.append(window << 43 | exact[row] << GOLAY_BITS | (point[row] ^ beyond[first[syndrome][row] + within]))
     return np.concatenate(rows), np.concatenate(keys)
 
 
@@ -126,15 +133,15 @@ def at_anchors(prints: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row of ``docs`` (doc_id, text).
 
-    Documents are linked if at most ``max_bits`` (0 to 5) bits of their
+    Documents are linked if at most ``max_bits`` (0 to 4) bits of their
     fingerprints differ; ``component_id`` is the smallest doc_id reachable over
     such links. Equal fingerprints are compared once, however many documents
     have them. Null and empty texts share fingerprint 0. Rows with a null or
     repeated doc_id get a result each; a component without any doc_id has a null
     ``component_id``. Other columns are ignored.
     """
-    if not 0 <= max_bits <= 5:
-        raise ValueError("max_bits must be from 0 to 5")
+    if not 0 <= max_bits <= 4:
+        raise ValueError("max_bits must be from 0 to 4")
     prints = materialize(with_fingerprints(docs, shingle))
     nodes = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first"))
     found = link_members(shared_groups(at_anchors(nodes.select("node"))), lambda pairs: pairs.where(
