@@ -3,18 +3,27 @@
 A line is told by its character 6-grams. All are hashed; the hash range is cut
 into bins, and a band is the group of the smallest ``ROWS`` hashes from a bin's
 start on (one-permutation MinHash). Lines that share a band are candidates, and
-are linked if the Jaccard similarity of their 6-grams reaches the threshold. Everything is built-in
-DataFrame functions.
+are linked if the Jaccard similarity of their 6-grams reaches the threshold.
+
+Shingles are hashed and compared in NumPy, many lines at a time; they never
+leave a task. Between tasks go bands, and the text of candidate lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from tidemark.llm.columns import let, unused
+from tidemark.llm.columns import unused
 from tidemark.llm.components import link_members, shared_groups
 from tidemark.llm.store import materialize
+from tidemark.session import ship_functions
 
 #: Characters in a shingle.
 SHINGLE = 6
@@ -25,55 +34,150 @@ BINS, ROWS = 8, 4
 #: In a line of so few shingles a band starts at every hash. Two such lines that are 0.8 alike always
 #: meet: they share at least 4 hashes for each one they don't, so somewhere 4 shared ones are in a row.
 FEW = 32
-#: So many line hashes (8 bytes each), or shingles of candidate lines (4 bytes each), may be
-#: broadcast; beyond that the join shuffles.
-BROADCAST_LINES, BROADCAST_GRAMS = 2_000_000, 10_000_000
+#: So many line hashes (8 bytes each), or characters of candidate lines, may be broadcast; beyond that the join shuffles.
+BROADCAST_LINES, BROADCAST_CHARS = 2_000_000, 10_000_000
 #: Lines of a large group are compared in blocks of about so many, and its blocks are dealt to
 #: one task for every ``SPREAD`` lines.
 BLOCK, SPREAD = 32, 256
-
-
-def _normal(text: Column) -> Column:
-    """Lower case and single spaces; line ends stay."""
-    return F.regexp_replace(F.lower(text), r"[\x20\x09\x0B-\x0D]+", " ")
-
-
-def _grams(line: Column) -> Column:
-    """The distinct character shingles of a line, as 32-bit hashes."""
-    return F.array_distinct(F.transform(
-        F.regexp_extract_all(line, F.lit(rf"(?=(.{{{SHINGLE}}}))"), F.lit(1)), lambda gram: F.hash(gram)))
-
-
-def _with_bands(lines: DataFrame) -> DataFrame:
-    """``lines`` with the hashes of each line's bands instead of the line; short lines have none."""
-    # Each step is a projection of its own, so Spark compiles it; inside a lambda the same would be interpreted.
-    edges = [k * (1 << 32) // BINS - (1 << 31) for k in range(BINS)]
-    hashed = lines.withColumn("line", F.sort_array(F.when(F.length("line") >= MIN_CHARS, _grams(F.col("line")))))
-    marked = hashed.select("*", F.sort_array(F.concat("line", F.array(*map(F.lit, edges)))).alias("marked"),
-                           F.concat("line", F.slice("line", 1, ROWS - 1)).alias("ring"))
-    starts = marked.select("*", *((F.array_position("marked", edge).cast("int") - k).alias(f"start{k}")
-                                  for k, edge in enumerate(edges))).drop("marked")
-
-    def band(start: Column) -> Column:
-        return F.xxhash64(F.slice("ring", start, ROWS))
-
-    size = F.size("line")
-    binned = F.array(*(band(F.when(F.col(f"start{k}") > size, 1).otherwise(F.col(f"start{k}"))) for k in range(BINS)))
-    every = F.transform("line", lambda x, i: band(i + 1))
-    bands = F.when(size > FEW, F.array_distinct(binned)).otherwise(every)
-    return starts.select(*(c for c in lines.columns if c != "line"), bands.alias("bands"))
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, pos, line): every line that isn't blank, normalised."""
-    return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
-                        F.posexplode(F.split(_normal(F.col("text")), "\n")).alias("pos", "line"))
-            .withColumn("line", F.trim("line"))
-            .where("line != ''"))
-
-
-def _jaccard(a: Column, b: Column) -> Column:
-    return let(F.size(F.array_intersect(a, b)), lambda both: both / (F.size(a) + F.size(b) - both))
+#: Characters shingled at a time, so few that the arrays stay in a processor's cache; a longer line is shingled alone.
+CHARS = 1 << 14
+#: Odd multipliers that mix the bits of a hash.
+STEP, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+
+
+def _normal_lines(text: str | None) -> list[str]:
+    """The lines of a text in lower case, with single spaces between words."""
+    return [" ".join(line.split()) for line in (text or "").lower().split("\n")]
+
+
+def shingles(lines: list[str]) -> np.ndarray:
+    """The distinct shingles of each line, sorted: its number in the upper 32 bits, a hash in the lower."""
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    if len(codes) < SHINGLE:
+        return np.empty(0, np.uint64)
+    pairs = codes[:-1] + codes[1:] * STEP
+    fours = pairs[2:-2] + pairs[4:] * STEP * STEP
+    value = pairs[:-4] + fours * STEP * STEP
+    value = (value ^ value >> np.uint64(32)) * MIX >> np.uint64(32)
+    row = np.repeat(np.arange(len(lines), dtype=np.uint64), sizes)
+    inside = row[:1 - SHINGLE] == row[SHINGLE - 1:]
+    found = np.sort((row[:1 - SHINGLE] << np.uint64(32) | value)[inside])
+    return found[np.diff(found, prepend=~found[:1]) != 0]
+
+
+def _bands(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The bands of all lines, and how many each has; lines without shingles have none."""
+    found = shingles(lines)
+    number = np.arange(len(lines), dtype=np.uint64) << np.uint64(32)
+    first = np.searchsorted(found, number)
+    size = np.diff(first, append=len(found))
+    many = np.where(size > FEW, BINS, size)
+    line = np.repeat(np.arange(len(lines)), many)
+    band = np.arange(len(line)) - np.repeat(np.cumsum(many) - many, many)
+    edge = np.searchsorted(found, number[line] | band.astype(np.uint64) << np.uint64(32 - BINS.bit_length() + 1))
+    start = np.where(size[line] > FEW, edge - first[line], band)
+    value = np.zeros(len(line), np.uint64)
+    for k in range(ROWS):
+        value = (value ^ value >> np.uint64(29)) * STEP + (found[first[line] + (start + k) % size[line]] & np.uint64(0xFFFFFFFF))
+        value = (value ^ value >> np.uint64(32)) * MIX
+    return value.view(np.int64), many
+
+
+def _in_runs(lines: list[str]) -> Iterator[list[str]]:
+    """``lines`` in runs of about ``CHARS`` characters."""
+    run, held = [], 0
+    for line in lines:
+        if run and held + len(line) > CHARS:
+            yield run
+            run, held = [], 0
+        run.append(line)
+        held += len(line)
+    if run:
+        yield run
+
+
+def _line_hash(line: str) -> int:
+    value = xxh64_intdigest(line.encode("utf-8", "surrogatepass"))
+    return value - (1 << 64) if value >> 63 else value
+
+
+def _with_bands(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, pos, node, bands): every line that isn't blank; ``node`` is its hash.
+
+    Of equal lines in one batch the first has the bands, the others have none.
+    """
+    schema = "doc_id bigint, text_hash bigint, pos int, node bigint, bands array<bigint>"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, pos, node, new, at = [], [], [], {}, []
+            for i, text in enumerate(batch["text"].to_pylist()):
+                for k, line in enumerate(_normal_lines(text)):
+                    if line:
+                        row.append(i)
+                        pos.append(k)
+                        node.append(_line_hash(line))
+                        if node[-1] not in new:
+                            new[node[-1]] = line if len(line) >= MIN_CHARS else ""
+                            at.append(len(row) - 1)
+            parts = [_bands(lines) for lines in _in_runs(list(new.values()))]
+            many = np.zeros(len(row) + 1, np.int32)
+            if parts:
+                many[np.array(at) + 1] = np.concatenate([sizes for _, sizes in parts])
+            bands = np.concatenate([values for values, _ in parts]) if parts else np.empty(0, np.int64)
+            ids = batch.select(["doc_id", "text_hash"]).take(pa.array(row, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [*ids.columns, pa.array(pos, pa.int32()), pa.array(node, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(np.cumsum(many, dtype=np.int32)), pa.array(bands))],
+                names=["doc_id", "text_hash", "pos", "node", "bands"])
+
+    ship_functions()
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
+                       "text").mapInArrow(run, schema)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """(node, line): the distinct lines of each batch that are long enough to be compared."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = {line for text in batch["text"].to_pylist() for line in _normal_lines(text) if len(line) >= MIN_CHARS}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(map(_line_hash, lines), pa.int64()), pa.array(lines, pa.string())], names=["node", "line"])
+
+    ship_functions()
+    return docs.select("text").mapInArrow(run, "node bigint, line string")
+
+
+def similarities(a: list[str], b: list[str]) -> np.ndarray:
+    """The Jaccard similarity of the shingles of each line of ``a`` with its partner in ``b``."""
+    x, y = shingles(a), shingles(b)
+    sizes = [np.bincount((z >> np.uint64(32)).astype(np.int64), minlength=len(a))
+             for z in (x, y, np.intersect1d(x, y, assume_unique=True))]
+    return sizes[2] / np.maximum(sizes[0] + sizes[1] - sizes[2], 1)
+
+
+def _links_of_blocks(blocks: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between the lines of ``xs`` and ``ys`` in each row that are alike and of different parts."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for x, part_x, lines_x, y, part_y, lines_y in batch.itertuples(index=False):
+                xs, ys = shingles(list(lines_x)), shingles(list(lines_y))
+                row, value = (xs >> np.uint64(32)).astype(np.int64), xs & np.uint64(0xFFFFFFFF)
+                size = np.bincount(row, minlength=len(x))
+                cuts = np.searchsorted(ys, np.arange(len(y) + 1, dtype=np.uint64) << np.uint64(32))
+                for k in range(len(y)):
+                    other = ys[cuts[k]:cuts[k + 1]] & np.uint64(0xFFFFFFFF)
+                    both = np.bincount(row[np.isin(value, other)], minlength=len(x))
+                    alike = (both >= threshold * (size + len(other) - both)) & (np.asarray(part_x) != part_y[k])
+                    if alike.any():
+                        yield pd.DataFrame({"a": np.asarray(x)[alike], "b": y[k]})
+
+    ship_functions()
+    return blocks.select(*(f"{side}.{field}" for side in ("xs", "ys") for field in ("node", "part", "line"))).toDF(
+        "x", "part_x", "lines_x", "y", "part_y", "lines_y").mapInPandas(run, "a bigint, b bigint").distinct()
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -84,47 +188,40 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     one with the smallest (doc_id, text_hash, pos) is not listed.
 
     Lines under ``MIN_CHARS`` characters are only listed if they repeat one
-    exactly, up to case and white space. Blank lines are never listed. Null and empty texts have no lines; a null doc_id sorts first. Rows that repeat both doc_id and text
-    count as one document. Other columns are ignored.
+    exactly, up to case and white space. Blank lines are never listed. Null and
+    empty texts have no lines; a null doc_id sorts first. Rows that repeat both
+    doc_id and text count as one document. Other columns are ignored.
     """
-    lines = materialize(_with_bands(_lines(docs).withColumn("node", F.xxhash64("line"))))
+    lines = materialize(_with_bands(docs))
     members = shared_groups(lines.select(F.explode("bands").alias("key"), "node"))
     nodes = materialize(members.select("node").distinct())
     few = nodes.count() <= BROADCAST_LINES
-    grams = materialize(_lines(docs).select(F.xxhash64("line").alias("node"), "line")
-                        .join(F.broadcast(nodes) if few else nodes, "node").dropDuplicates(["node"])
-                        .select("node", _grams(F.col("line")).alias("grams")))
-    if (grams.agg(F.sum(F.size("grams"))).first()[0] or 0) <= BROADCAST_GRAMS:
-        grams = F.broadcast(grams)
-
-    bands = members.groupBy("node").agg(F.collect_set("key").alias("bands"))
+    texts = materialize(_texts(docs).join(F.broadcast(nodes) if few else nodes, "node").dropDuplicates(["node"]))
+    if (texts.agg(F.sum(F.length("line"))).first()[0] or 0) <= BROADCAST_CHARS:
+        texts = F.broadcast(texts)
 
-    def alike(a: Column, b: Column) -> Column:
-        return ((F.least(F.size(a), F.size(b)) >= F.greatest(F.size(a), F.size(b)) * threshold)
-                & (_jaccard(a, b) >= threshold))
+    @F.pandas_udf("boolean")
+    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series(similarities(a.tolist(), b.tolist()) >= threshold)
 
     def verify(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
-                .where(alike(F.col("grams_a"), F.col("grams_b"))).select("a", "b"))
+        ship_functions()
+        return (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+                .where(alike("line_a", "line_b")).select("a", "b"))
 
     slots = F.ceil(F.col("size") / SPREAD)
 
     def blocks(nodes: DataFrame, slot: Column, name: str) -> DataFrame:
-        return (nodes.join(grams, "node").join(bands, "node")
+        return (nodes.join(texts, "node")
                 .withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)))
                 .withColumn("slot", slot).groupBy("key", "slot", "block")
-                .agg(F.collect_list(F.struct("node", "part", "bands", "grams")).alias(name)).drop("block"))
+                .agg(F.collect_list(F.struct("node", "part", "line")).alias(name)).drop("block"))
 
     def compare(loose: DataFrame, others: DataFrame) -> DataFrame:
         xs = blocks(loose, F.pmod("block", slots), "xs")
-        others = others.join(loose.select("key").distinct(), "key", "left_semi")  # before shingles are attached
+        others = others.join(loose.select("key").distinct(), "key", "left_semi")  # before texts are attached
         ys = blocks(others, F.explode(F.sequence(F.lit(0).cast("bigint"), slots - 1)), "ys")
-        links = F.flatten(F.transform("xs", lambda x: F.transform(
-            F.filter("ys", lambda y: (x["part"] != y["part"])
-                     & (F.array_min(F.array_intersect(x["bands"], y["bands"])) == F.col("key"))
-                     & alike(x["grams"], y["grams"])),
-            lambda y: F.struct(x["node"].alias("a"), y["node"].alias("b")))))
-        return xs.join(ys, ["key", "slot"]).select(F.inline(links)).distinct()
+        return _links_of_blocks(xs.join(ys, ["key", "slot"]), threshold)
 
     named = (lines.drop("bands").join(link_members(members, verify, compare), "node", "left")
              .select("doc_id", "text_hash", "pos", F.coalesce("component", "node").alias("component")))
