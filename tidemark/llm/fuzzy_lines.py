@@ -38,9 +38,11 @@ FEW = 32
 BROADCAST_LINES, BROADCAST_CHARS = 2_000_000, 10_000_000
 #: Lines of a large group are compared in blocks of about so many, and its blocks are dealt to
 #: one task for every ``SPREAD`` lines.
-BLOCK, SPREAD = 32, 256
+BLOCK, SPREAD = 128, 1024
 #: Characters shingled at a time, so few that the arrays stay in a processor's cache; a longer line is shingled alone.
 CHARS = 1 << 14
+#: Shared shingles of a block's lines counted at a time.
+MATCHES = 1 << 18
 #: Odd multipliers that mix the bits of a hash.
 STEP, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -158,22 +160,51 @@ def similarities(a: list[str], b: list[str]) -> np.ndarray:
     return sizes[2] / np.maximum(sizes[0] + sizes[1] - sizes[2], 1)
 
 
+def shared_shingles(a: list[str], group_a: np.ndarray, b: list[str], group_b: np.ndarray) -> tuple[np.ndarray, ...]:
+    """How many shingles each line of ``a`` shares with each of ``b`` in its own group, and how many each line has."""
+    low, bits = np.uint64(0xFFFFFFFF), np.uint64(32)
+    xs, ys = shingles(a), shingles(b)
+    x, y = (xs >> bits).astype(np.int64), (ys >> bits).astype(np.int64)
+    keys_x, keys_y = group_a[x] << bits | xs & low, group_b[y] << bits | ys & low
+    order = np.argsort(keys_y)
+    keys_y, other = keys_y[order], y[order]
+    first = np.searchsorted(keys_y, keys_x)
+    many = np.searchsorted(keys_y, keys_x, "right") - first
+    met = np.flatnonzero(many)
+    x_met, first, many = x[met], first[met], many[met]
+    both = np.zeros(len(a) * len(b), np.int64)
+    ends = np.cumsum(many)
+    cuts = np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, MATCHES))
+    for i, j in zip(cuts, [*cuts[1:], len(many)]):
+        n = many[i:j]
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        both += np.bincount(np.repeat(x_met[i:j] * len(b), n) + other[np.repeat(first[i:j], n) + within], minlength=len(both))
+    return both.reshape(len(a), len(b)), np.bincount(x, minlength=len(a)), np.bincount(y, minlength=len(b))
+
+
 def _links_of_blocks(blocks: DataFrame, threshold: float) -> DataFrame:
     """Links (a, b) between the lines of ``xs`` and ``ys`` in each row that are alike and of different parts."""
 
+    def links(rows: list[tuple]) -> pd.DataFrame:
+        x, part_x, lines_x, y, part_y, lines_y = (np.concatenate(column) for column in zip(*rows))
+        groups = [np.repeat(np.arange(len(rows), dtype=np.uint64), [len(row[k]) for row in rows]) for k in (0, 3)]
+        both, size_x, size_y = shared_shingles(lines_x.tolist(), groups[0], lines_y.tolist(), groups[1])
+        i, j = np.nonzero(both)
+        shared = both[i, j]
+        alike = (shared >= threshold * (size_x[i] + size_y[j] - shared)) & (part_x[i] != part_y[j])
+        return pd.DataFrame({"a": x[i[alike]], "b": y[j[alike]]})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, held = [], 0
         for batch in batches:
-            for x, part_x, lines_x, y, part_y, lines_y in batch.itertuples(index=False):
-                xs, ys = shingles(list(lines_x)), shingles(list(lines_y))
-                row, value = (xs >> np.uint64(32)).astype(np.int64), xs & np.uint64(0xFFFFFFFF)
-                size = np.bincount(row, minlength=len(x))
-                cuts = np.searchsorted(ys, np.arange(len(y) + 1, dtype=np.uint64) << np.uint64(32))
-                for k in range(len(y)):
-                    other = ys[cuts[k]:cuts[k + 1]] & np.uint64(0xFFFFFFFF)
-                    both = np.bincount(row[np.isin(value, other)], minlength=len(x))
-                    alike = (both >= threshold * (size + len(other) - both)) & (np.asarray(part_x) != part_y[k])
-                    if alike.any():
-                        yield pd.DataFrame({"a": np.asarray(x)[alike], "b": y[k]})
+            for row in batch.itertuples(index=False, name=None):
+                rows.append(row)
+                held += len(row[0]) + len(row[3])
+                if held >= 2 * BLOCK:
+                    yield links(rows)
+                    rows, held = [], 0
+        if rows:
+            yield links(rows)
 
     ship_functions()
     return blocks.select(*(f"{side}.{field}" for side in ("xs", "ys") for field in ("node", "part", "line"))).toDF(
