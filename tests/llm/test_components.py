@@ -2,7 +2,7 @@
 
 import pandas as pd
 
-from tidemark.llm import components
+from tidemark.llm import components, simhash
 
 
 def test_rows_made_by_a_function_are_not_broadcast(spark, capsys):
@@ -14,3 +14,11 @@ def test_rows_made_by_a_function_are_not_broadcast(spark, capsys):
     members.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert sorted(map(tuple, members.collect())) == [(n // 2, n) for n in range(8)]
+
+
+def test_fingerprints_at_anchors_are_not_broadcast(spark, capsys):
+    prints = spark.createDataFrame([(0,), (1,), (-1,)], "node bigint")
+    members = components.sharing_members(simhash.at_anchors(prints))
+    members.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {r["node"] for r in members.select("node").distinct().collect()} == {0, 1}
