@@ -43,10 +43,11 @@ def join_per_key(big: DataFrame, per_key: DataFrame, keys: Sequence[str],
 
     The per-key table is counted first; when it has at most
     ``BROADCAST_PICKS`` rows it is broadcast, so the large side is neither
-    shuffled by key nor gathered into one task for a hot key.
+    shuffled by key nor gathered into one task for a hot key. Otherwise both
+    sides are shuffled, even if their files are small: columns of a grid
+    compress a hundredfold, and Spark would broadcast them by file size.
     """
-    if per_key.count() <= BROADCAST_PICKS:
-        per_key = F.broadcast(per_key)
+    per_key = F.broadcast(per_key) if per_key.count() <= BROADCAST_PICKS else per_key.hint("merge")
     return big.join(per_key, on=list(keys), how=how)
 
 

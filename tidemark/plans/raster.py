@@ -323,7 +323,7 @@ def monthly_history_area_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     classes = read_table(spark, tables_dir, "monthly_water_classes")
     layers = (read_table(spark, tables_dir, "grid_layers").filter(F.col("inside"))
               .select("fid", "x", "y", "pixel_area"))
-    j = classes.join(layers, on=["fid", "x", "y"])
+    j = join_per_key(classes, layers, ["fid", "x", "y"])
     return j.groupBy("fid", "time").agg(
         F.coalesce(F.sum(F.when(F.col("water_class") == WATER_CLASS, F.col("pixel_area"))), F.lit(0.0)).alias("area"),
         F.count_if(F.coalesce(F.col("water_class") == NO_DATA_CLASS, F.lit(True))).alias("no_data_cells"))
@@ -394,7 +394,7 @@ def water_occurrence_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     maps = read_table(spark, tables_dir, "monthly_water_classes").groupBy("fid", "x", "y").agg(
         F.count_if(F.col("water_class").isin(1, WATER_CLASS)).alias("valid_months"),
         F.count_if(F.col("water_class") == WATER_CLASS).alias("water_months"))
-    cells = read_table(spark, tables_dir, "grid_layers").select("fid", "x", "y").join(maps, on=["fid", "x", "y"], how="left")
+    cells = read_table(spark, tables_dir, "grid_layers").select("fid", "x", "y").join(maps.hint("merge"), on=["fid", "x", "y"], how="left")
     counts = cells.fillna(0, ["valid_months", "water_months"])
     return counts.withColumn("occurrence", F.try_divide("water_months", "valid_months"))
 
