@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from tidemark.operators import quantiles
+from tidemark.operators.raster import attach_layers
 from tidemark.plans import raster
 
 MONTH = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
@@ -31,3 +32,11 @@ def test_class_maps_meet_layers_without_broadcast(spark, tables, capsys):
     history.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert [(r["area"], r["no_data_cells"]) for r in history.collect()] == [(500.0, 3)]
+
+
+def test_pixels_meet_layers_without_broadcast(spark, tables, capsys):
+    pixels, layers = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("scene_pixels", "grid_layers"))
+    joined = attach_layers(pixels, layers)
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert joined.where("inside").count() == 8

@@ -52,7 +52,7 @@ def mask_distances(cells: DataFrame, keys: Sequence[str], flag: str) -> DataFram
     masks = cells.groupBy(*keys, "x", "y").agg(F.min(F.coalesce(F.col(flag), F.lit(False))).alias("flag"))
     types = ", ".join(f"`{name}` {kind}" for name, kind in masks.dtypes)
     found = masks.groupBy(*keys).applyInPandas(measure, f"{types}, to_true double, to_false double").drop("flag")
-    return cells.drop("to_true", "to_false").join(found, on=[*keys, "x", "y"])
+    return cells.drop("to_true", "to_false").join(found.hint("merge"), on=[*keys, "x", "y"])
 
 
 def focal_circle(cells: DataFrame, keys: Sequence[str], flag: str, radius: float | Column) -> DataFrame:

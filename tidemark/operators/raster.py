@@ -5,7 +5,9 @@ integer cell coordinates ``x`` and ``y`` and band columns. A neighbourhood
 operation explodes each cell into the cells it influences (``spread``) and
 aggregates by target cell: an ordinary shuffle-free step once the table is
 partitioned by its key columns, because grouping or joining by
-(keys, x, y) is satisfied by a hash partitioning on the keys.
+(keys, x, y) is satisfied by a hash partitioning on the keys. Tables with a row
+per cell are joined by merging: their files are far smaller than their rows, so
+Spark would take them for small enough to broadcast.
 
 The work per key is bounded by the analysis pixel size, which grows with the
 reservoir (about 200 cells across its outline), so a key never outgrows a task.
@@ -19,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.quantiles import join_per_key
+
 # Sentinel-2 reflectance is stored as integers scaled by 10,000.
 S2_SCALE = 10000.0
 BANDS = ("green", "nir", "swir")
@@ -48,7 +52,7 @@ def s2_divide(col: str) -> Column:
 def attach_layers(pix: DataFrame, layers: DataFrame,
                   columns: Sequence[str] = ("inside", "in_buffer", "pixel_area", "occurrence", "hand")) -> DataFrame:
     """Left join of pixel rows to their static cell layers on (fid, x, y)."""
-    return pix.join(layers.select("fid", "x", "y", *columns), on=["fid", "x", "y"], how="left")
+    return join_per_key(pix, layers.select("fid", "x", "y", *columns), ["fid", "x", "y"], how="left")
 
 
 def valid_mask() -> Column:
@@ -92,7 +96,7 @@ def erode_dilate(cells: DataFrame, keys: Sequence[str], flag: str = "valid") ->
     agg = sp.groupBy(*keys, "x", "y").agg(
         F.count_distinct(F.when(F.col(flag), F.struct("dx", "dy"))).alias("_true"),
         F.max(F.col(flag).cast("int")).alias("_any"))
-    out = cells.join(agg, on=keys + ["x", "y"], how="left")
+    out = cells.join(agg.hint("merge"), on=keys + ["x", "y"], how="left")
     return out.withColumn("eroded", F.coalesce(F.col("_true") == 9, F.lit(False))) \
               .withColumn("dilated", F.coalesce(F.col("_any") == 1, F.lit(False))) \
               .drop("_true", "_any")
@@ -112,7 +116,7 @@ def focal_mean(cells: DataFrame, keys: Sequence[str], value: str, out: str,
                 keys, offsets, [value], weights)
     agg = sp.groupBy(*keys, "x", "y").agg(
         (F.sum(F.col("w") * F.col(value)) / F.sum("w")).alias(out))
-    return cells.join(agg, on=keys + ["x", "y"], how="left")
+    return cells.join(agg.hint("merge"), on=keys + ["x", "y"], how="left")
 
 
 def bilinear_corners(cells: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -136,7 +140,7 @@ def threshold_outlines(cells: DataFrame, keys: Sequence[str], value: str,
              .filter(F.col(value) >= F.col("threshold")))
     sp = spread(above.select(*keys, "threshold", "x", "y"), keys + ["threshold"], CROSS_4, [])
     agg = sp.groupBy(*keys, "threshold", "x", "y").agg(F.count_distinct(F.struct("dx", "dy")).alias("_n"))
-    out = above.join(agg, on=keys + ["threshold", "x", "y"], how="left")
+    out = above.join(agg.hint("merge"), on=keys + ["threshold", "x", "y"], how="left")
     return out.select(*keys, "threshold", "x", "y",
                       (F.coalesce(F.col("_n"), F.lit(0)) < 4).alias("outline"))
 
@@ -152,7 +156,7 @@ def nested_extents(cells: DataFrame, keys: Sequence[str], value: str, thresholds
     around = spread(cells.select(*keys, "x", "y", value).filter(F.col(value).isNotNull()), keys, CROSS_4, [value]).groupBy(
         *keys, "x", "y").agg(F.min(value).alias("_least"), F.count_distinct(F.struct("dx", "dy")).alias("_n"))
     surrounded = F.when(F.col("_n") == 4, F.col("_least"))
-    levels = cells.join(around, on=keys + ["x", "y"], how="left").select(
+    levels = cells.join(around.hint("merge"), on=keys + ["x", "y"], how="left").select(
         *keys, "x", "y", value, surrounded.alias("_least"), F.posexplode(thresholds).alias("level", "threshold"))
     return levels.filter(F.col(value) > F.col("threshold")).select(
         *keys, "level", "threshold", "x", "y", (~F.coalesce(F.col("_least") > F.col("threshold"), F.lit(False))).alias("outline"))
@@ -175,7 +179,7 @@ def horn_gradient(cells: DataFrame, keys: Sequence[str], value: str, cell_size:
     agg = sp.groupBy(*keys, "x", "y").agg(
         F.count_distinct(F.struct("dx", "dy")).alias("_n"),
         F.sum(wx * F.col(value)).alias("_gx"), F.sum(wy * F.col(value)).alias("_gy"))
-    out = cells.join(agg, on=keys + ["x", "y"], how="left")
+    out = cells.join(agg.hint("merge"), on=keys + ["x", "y"], how="left")
     full = F.col("_n") == 9
     return (out.withColumn("dzdx", F.when(full, F.col("_gx") / (8 * F.col(cell_size))))
             .withColumn("dzdy", F.when(full, F.col("_gy") / (8 * F.col(cell_size))))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import timefn
 from tidemark.operators import quality, scene_kernel
+from tidemark.operators.quantiles import join_per_key
 from tidemark.operators.raster import S2_SCALE, nested_extents
 from tidemark.plans.raster import clean_scenes, monthly_history_area_job
 from tidemark.session import materialize, scratch_path
@@ -62,7 +63,7 @@ def shoreline_deciles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pixels, wanted, layers = _tables(spark, tables_dir)
     seen = scene_kernel.shoreline_cells(pixels, wanted, layers).groupBy("fid", "x", "y").agg(F.count("*").alias("times"))
-    deciles = seen.join(layers, on=["fid", "x", "y"]).groupBy("fid").agg(
+    deciles = seen.join(layers.hint("merge"), on=["fid", "x", "y"]).groupBy("fid").agg(
         F.percentile("occurrence", [at / 10 for at in range(11)], F.col("times")).alias("deciles"))
     cells = layers.select("fid", "x", "y", "occurrence").join(deciles.filter(F.col("deciles").isNotNull()), on="fid")
     return nested_extents(cells, ["fid"], "occurrence", "deciles").select(
@@ -76,7 +77,7 @@ def score_scenes(pixels: DataFrame, scenes: DataFrame, layers: DataFrame) -> Dat
     buffer have a null score.
     """
     buffer = layers.select("fid", "x", "y", "in_buffer")
-    scores = pixels.join(buffer, on=["fid", "x", "y"], how="left").groupBy(*KEYS).agg(
+    scores = join_per_key(pixels, buffer, ["fid", "x", "y"], how="left").groupBy(*KEYS).agg(
         F.percentile(F.when(F.col("in_buffer"), F.col("green")), SCORE_PERCENTILE).alias("score"))
     scored = scores.join(scenes.select("scene_id", "mission", "time"), on="scene_id")
     scale = F.when(F.col("mission") == "S2", S2_SCALE).otherwise(1.0)
