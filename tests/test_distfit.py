@@ -54,6 +54,16 @@ def test_samples_without_a_best_gamma():
     assert distfit.fit_gamma(np.ones(9))[3] == "too_few_distinct"
 
 
+@pytest.mark.parametrize("fits,one", [("fit_gevs", "fit_gev")])
+def test_samples_fitted_together_are_fitted_as_alone(fits, one):
+    rng = np.random.default_rng(3)
+    samples = [1e6 + 1e4 * rng.gamma(3, size=size) for size in (1, 5, 5, 20, 20, 20, 5)] + [np.ones(5)]
+    together = distfit.fit_all(samples, getattr(distfit, fits))
+    for sample, fit in zip(samples, together):
+        assert fit[3] == getattr(distfit, one)(sample)[3]
+        assert np.allclose(fit[:3], getattr(distfit, one)(sample)[:3], rtol=1e-6, equal_nan=True)
+
+
 def test_unknown_distribution_raises(spark):
     df = spark.createDataFrame([(1, dt.datetime(2000, 1, 1), 1.0)], "fid long, time timestamp, area double")
     with pytest.raises(ValueError):

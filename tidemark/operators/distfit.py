@@ -1,8 +1,9 @@
 """Distribution fits per group and standard-normal scores.
 
-A fit needs all values of one group at once, so it runs in
-``applyInPandas``. Groups are (reservoir, calendar month): one value a year,
-which bounds them. The kernel is NumPy only:
+A fit needs all values of one group at once, so they are collected into an
+array. Groups are (reservoir, calendar month): one value a year, which bounds
+them. A task gets many groups at a time and fits those of one size together. The
+kernel is NumPy only:
 
 * shape and scale of a gamma distribution by maximum likelihood for a fixed
   location (Newton on log k - digamma(k) = log(mean) - mean(log));
@@ -22,10 +23,12 @@ ppf(p0 + (1 - p0) cdf(x)), and zeros map to ppf(p0).
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.functions import timefn
 from tidemark.functions.distributions import normal_ppf_np
@@ -35,84 +38,104 @@ from tidemark.session import ship_functions, spread_by
 NORMAL_SHAPE = 1e5
 # Gamma fits that are the best of their family, an exponential or a normal distribution.
 FITTED = ("ok", "exponential", "normal")
-
-
-def digamma(x: float) -> float:
-    acc = 0.0
-    while x < 6:
-        acc -= 1 / x
-        x += 1
+# Locations tried first, as logarithms of their distance: this far to either side of the moments', in these steps.
+REACH, STEP = 12, 0.25
+# Values of all samples that are fitted at once.
+VALUES = 1 << 16
+# Shape, location, scale and status.
+Fit = tuple[float, float, float, str]
+
+
+def digamma(x: np.ndarray) -> np.ndarray:
+    x, acc = np.array(x, dtype="float64"), 0.0
+    while (low := x < 6).any():
+        acc = np.where(low, acc - 1 / x, acc)
+        x = np.where(low, x + 1, x)
     f = 1 / (x * x)
-    return acc + math.log(x) - 0.5 / x - f * (1 / 12 - f * (1 / 120 - f * (1 / 252 - f * (1 / 240 - f / 132))))
+    return acc + np.log(x) - 0.5 / x - f * (1 / 12 - f * (1 / 120 - f * (1 / 252 - f * (1 / 240 - f / 132))))
 
 
-def _shape_for(z: np.ndarray) -> float:
-    s = math.log(z.mean()) - np.log(z).mean()
-    if s <= 0:
-        return float("inf")
-    k = (3 - s + math.sqrt((s - 3) ** 2 + 24 * s)) / (12 * s)
+def _shape_for(z: np.ndarray) -> np.ndarray:
+    """The gamma shape of each row of ``z``, infinite where there is none."""
+    s = np.atleast_1d(np.log(z.mean(axis=-1)) - np.log(z).mean(axis=-1))
+    found = np.full(s.shape, np.inf)
+    live = np.flatnonzero(~(s <= 0))
+    s = s[live]
+    k = (3 - s + np.sqrt((s - 3) ** 2 + 24 * s)) / (12 * s)
     for _ in range(50):
-        g = math.log(k) - digamma(k) - s
-        trig = 1 / k + 1 / (2 * k * k) + 1 / (6 * k ** 3)
-        dg = 1 / k - trig
-        step = g / dg
-        k_new = k - step
-        if k_new <= 0:
-            k_new = k / 2
-        if abs(k_new - k) < 1e-12 * k:
-            k = k_new
+        if not len(live):
             break
-        k = k_new
-    return k
+        g = np.log(k) - digamma(k) - s
+        trig = 1 / k + 1 / (2 * k * k) + 1 / (6 * k ** 3)
+        new = k - g / (1 / k - trig)
+        new = np.where(new <= 0, k / 2, new)
+        found[live] = new
+        going = ~(np.abs(new - k) < 1e-12 * k)
+        live, k, s = live[going], new[going], s[going]
+    return found if z.ndim > 1 else found[0]
 
 
-def _loglik(z: np.ndarray, k: float, scale: float) -> float:
-    return float(np.sum((k - 1) * np.log(z) - z / scale) - len(z) * (math.lgamma(k) + k * math.log(scale)))
+def _loglik(z: np.ndarray, k: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    k, scale = np.asarray(k, dtype="float64"), np.asarray(scale, dtype="float64")
+    each = (k[..., None] - 1) * np.log(z) - z / scale[..., None]
+    lgamma = np.asarray(np.frompyfunc(math.lgamma, 1, 1)(k), dtype="float64")
+    return each.sum(axis=-1) - z.shape[-1] * (lgamma + k * np.log(scale))
 
 
-def fit_gamma(x: np.ndarray) -> tuple[float, float, float, str]:
-    """(shape, loc, scale, status) of a three-parameter gamma fit.
+def fit_gammas(x: np.ndarray) -> list[Fit]:
+    """Three-parameter gamma fits of samples of one size, a row each.
 
     With status ``exponential`` the shape is 1, and loc and scale are the unbiased ones, so the least value keeps a
     probability. With ``normal`` the shape is infinite, and loc and scale are the mean and deviation.
     """
-    x = np.asarray(x, dtype="float64")
-    if len(x) < 3 or np.ptp(x) == 0:
-        return float("nan"), float("nan"), float("nan"), "too_few_distinct"
-    least, mean, deviation = x.min(), x.mean(), x.std()
-    normal = float("inf"), mean, deviation, "normal"
-    skew = float((((x - mean) / deviation) ** 3).mean())
-    if skew <= 0:
-        return normal
-
-    def profile(log_gap: float) -> tuple[float, float, float]:
-        """Likelihood, shape and scale with the location that far under the least value."""
-        z = x - least + math.exp(log_gap)
+    least, mean, deviation = x.min(axis=1), x.mean(axis=1), x.std(axis=1)
+    found: list[Fit] = [(math.inf, float(m), float(d), "normal") for m, d in zip(mean, deviation)]
+    skew = (((x - mean[:, None]) / deviation[:, None]) ** 3).mean(axis=1)
+    skewed = np.flatnonzero(skew > 0)
+    if not len(skewed):
+        return found
+    x, least, mean, deviation, skew = x[skewed], least[skewed], mean[skewed], deviation[skewed], skew[skewed]
+
+    def profile(which: np.ndarray, log_gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Likelihood, shape and scale with each location that far under the least value."""
+        z = x[which] - least[which, None] + np.exp(log_gap)[:, None]
         k = _shape_for(z)
-        if not 1 <= k < NORMAL_SHAPE:
-            return -math.inf, k, math.nan
-        return _loglik(z, k, z.mean() / k), k, z.mean() / k
+        likelihood, scale = np.full(len(k), -np.inf), np.full(len(k), np.nan)
+        ok = (k >= 1) & (k < NORMAL_SHAPE)
+        scale[ok] = z[ok].mean(axis=1) / k[ok]
+        likelihood[ok] = _loglik(z[ok], k[ok], scale[ok])
+        return likelihood, k, scale
 
     # The moments' location lies between the two ends: shapes fall under 1 towards one, and reach the normal at the other.
-    around = math.log(max(least - mean + 2 * deviation / skew, 1e-3 * deviation))
-    gaps = around + np.linspace(-12, 12, 97)
-    while profile(gaps[-1])[1] < NORMAL_SHAPE:
-        gaps = np.append(gaps, gaps[-1] + 0.25)
-    likelihoods = [profile(gap)[0] for gap in gaps]
-    best = int(np.argmax(likelihoods))
-    a, b = gaps[max(best - 1, 0)], gaps[min(best + 1, len(gaps) - 1)]
+    every = np.arange(len(x))
+    around = np.log(np.maximum(least - mean + 2 * deviation / skew, 1e-3 * deviation))
+    best, best_at, last = np.full(len(x), -np.inf), np.zeros(len(x), int), np.zeros(len(x), int)
+    live, at = every, 0
+    while len(live):
+        likelihood, k, _ = profile(live, around[live] + (STEP * at - REACH))
+        better = likelihood > best[live]
+        best[live[better]], best_at[live[better]], last[live] = likelihood[better], at, at
+        live = live[(k < NORMAL_SHAPE) | (STEP * at < 2 * REACH)]
+        at += 1
+    a = around + (STEP * np.maximum(best_at - 1, 0) - REACH)
+    b = around + (STEP * np.minimum(best_at + 1, last) - REACH)
     ratio = (math.sqrt(5) - 1) / 2
-    while b - a > 1e-9:
-        c, d = b - ratio * (b - a), a + ratio * (b - a)
-        a, b = (a, d) if profile(c)[0] > profile(d)[0] else (c, b)
-    likelihood, k, scale = profile((a + b) / 2)
-    exponential = -len(x) * (math.log(mean - least) + 1)
-    if likelihood > exponential:
-        return k, least - math.exp((a + b) / 2), scale, "ok"
-    if exponential > -len(x) * (math.log(2 * math.pi * deviation ** 2) + 1) / 2:
-        scale = (mean - least) * len(x) / (len(x) - 1)
-        return 1.0, least - scale / len(x), scale, "exponential"
-    return normal
+    while len(live := np.flatnonzero(b - a > 1e-9)):
+        low, high = a[live], b[live]
+        c, d = high - ratio * (high - low), low + ratio * (high - low)
+        left = profile(live, c)[0] > profile(live, d)[0]
+        a[live], b[live] = np.where(left, low, c), np.where(left, d, high)
+    likelihood, k, scale = profile(every, (a + b) / 2)
+    size = x.shape[1]
+    exponential = -size * (np.log(mean - least) + 1)
+    normal = -size * (np.log(2 * math.pi * deviation ** 2) + 1) / 2
+    for i, at in enumerate(skewed):
+        if likelihood[i] > exponential[i]:
+            found[at] = float(k[i]), float(least[i] - np.exp((a[i] + b[i]) / 2)), float(scale[i]), "ok"
+        elif exponential[i] > normal[i]:
+            wide = float((mean[i] - least[i]) * size / (size - 1))
+            found[at] = 1.0, float(least[i]) - wide / size, wide, "exponential"
+    return found
 
 
 def gamma_cdf(x: np.ndarray, k: float, loc: float, scale: float) -> np.ndarray:
@@ -144,33 +167,50 @@ def gamma_cdf(x: np.ndarray, k: float, loc: float, scale: float) -> np.ndarray:
     return np.where(np.isnan(z), np.nan, np.where(z <= 0, 0.0, np.where(v < k + 1, total * factor, 1 - factor * fraction)))
 
 
-def _nelder_mead(f, x0: np.ndarray, step: np.ndarray, iters: int = 600, tol: float = 1e-10) -> np.ndarray:
-    """Minimise ``f`` from ``x0`` by the Nelder-Mead simplex method."""
-    pts = [x0] + [x0 + np.eye(len(x0))[i] * step[i] for i in range(len(x0))]
-    vals = [f(p) for p in pts]
+def _nelder_mead(f: Callable[[np.ndarray, np.ndarray], np.ndarray], x0: np.ndarray, step: np.ndarray,
+                 iters: int = 600, tol: float = 1e-10) -> np.ndarray:
+    """Minimise many functions at once by the Nelder-Mead simplex method, each from its row of ``x0``.
+
+    ``f(which, points)`` gives the value of function ``which[i]`` at ``points[i]``. Every function takes the steps that it
+    would take alone, and leaves when it has converged.
+    """
+    size = x0.shape[1]
+    points = np.repeat(x0[:, None], size + 1, axis=1)
+    points[:, 1:] += np.eye(size) * step[:, None]
+    live, found = np.arange(len(x0)), x0.copy()
+    values = np.stack([f(live, points[:, k]) for k in range(size + 1)], axis=1)
     for _ in range(iters):
-        order = np.argsort(vals)
-        pts, vals = [pts[i] for i in order], [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
-            break
-        centre = np.mean(pts[:-1], axis=0)
-        reflected = centre + (centre - pts[-1])
-        fr = f(reflected)
-        if fr < vals[0]:
-            expanded = centre + 2 * (centre - pts[-1])
-            fe = f(expanded)
-            pts[-1], vals[-1] = (expanded, fe) if fe < fr else (reflected, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = reflected, fr
-        else:
-            contracted = centre + 0.5 * (pts[-1] - centre)
-            fc = f(contracted)
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = contracted, fc
-            else:
-                pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
-                vals = [vals[0]] + [f(p) for p in pts[1:]]
-    return pts[int(np.argmin(vals))]
+        order = np.argsort(values, axis=1, kind="stable")
+        points, values = np.take_along_axis(points, order[:, :, None], 1), np.take_along_axis(values, order, 1)
+        least, most = values[:, 0], values[:, -1]
+        with np.errstate(invalid="ignore"):
+            done = np.abs(most - least) <= tol * (np.abs(least) + tol)
+        found[live[done]] = points[done, 0]
+        live, points, values = live[~done], points[~done], values[~done]
+        if not len(live):
+            return found
+        worst, centre = points[:, -1].copy(), points[:, :-1].mean(axis=1)
+        moved = centre + (centre - worst)
+        value = f(live, moved)
+        further, back = np.flatnonzero(value < values[:, 0]), np.flatnonzero(~(value < values[:, -2]))
+        if len(further):
+            expanded = centre[further] + 2 * (centre[further] - worst[further])
+            reached = f(live[further], expanded)
+            better = reached < value[further]
+            moved[further[better]], value[further[better]] = expanded[better], reached[better]
+        shrunk = back[:0]
+        if len(back):
+            moved[back] = centre[back] + 0.5 * (worst[back] - centre[back])
+            value[back] = f(live[back], moved[back])
+            shrunk = back[~(value[back] < values[back, -1])]
+        kept = np.setdiff1d(np.arange(len(live)), shrunk)
+        points[kept, -1], values[kept, -1] = moved[kept], value[kept]
+        if len(shrunk):
+            points[shrunk, 1:] = points[shrunk, :1] + 0.5 * (points[shrunk, 1:] - points[shrunk, :1])
+            for k in range(1, size + 1):
+                values[shrunk, k] = f(live[shrunk], points[shrunk, k])
+    found[live] = points[np.arange(len(live)), np.argmin(values, axis=1)]
+    return found
 
 
 def gev_logpdf(x: np.ndarray, c: float, loc: float, scale: float) -> np.ndarray:
@@ -197,27 +237,55 @@ def gev_cdf(x: np.ndarray, c: float, loc: float, scale: float) -> np.ndarray:
     return np.where(np.isnan(z), np.nan, np.where(t > 0, inside, beyond))
 
 
-def fit_gev(x: np.ndarray) -> tuple[float, float, float, str]:
-    """(shape, loc, scale, status) of a maximum-likelihood GEV fit, started
-    from the moment estimates of the Gumbel case."""
-    x = np.asarray(x, dtype="float64")
-    if len(x) < 3 or np.ptp(x) == 0:
-        return float("nan"), float("nan"), float("nan"), "too_few_distinct"
-    scale0 = math.sqrt(6) * float(np.std(x)) / math.pi
-    loc0 = float(np.mean(x)) - 0.5772156649 * scale0
+def fit_gevs(x: np.ndarray) -> list[Fit]:
+    """Maximum-likelihood GEV fits of samples of one size, a row each, started from the moment estimates of the Gumbel case."""
+    scale0 = math.sqrt(6) * x.std(axis=1) / math.pi
+    loc0 = x.mean(axis=1) - 0.5772156649 * scale0
 
-    def nll(p):
-        c, loc, log_scale = p
-        ll = gev_logpdf(x, c, loc, math.exp(log_scale))
-        return float("inf") if not np.all(np.isfinite(ll)) else -float(np.sum(ll))
+    def nll(which: np.ndarray, p: np.ndarray) -> np.ndarray:
+        c, loc, log_scale = p.T[:, :, None]
+        scale = np.exp(log_scale)
+        with np.errstate(all="ignore"):
+            z = (x[which] - loc) / scale
+            t = 1 - c * z
+            gumbel = np.abs(c) < 1e-12
+            shape = np.where(gumbel, 1.0, c)
+            ll = -log_scale + np.where(gumbel, -z - np.exp(-z), (1 / shape - 1) * np.log(t) - np.power(t, 1 / shape))
+            return np.where(np.isfinite(ll).all(axis=1), -ll.sum(axis=1), np.inf)
 
-    best = _nelder_mead(nll, np.array([0.1, loc0, math.log(scale0)]),
-                        np.array([0.1, 0.1 * scale0, 0.1]))
-    c, loc, scale = float(best[0]), float(best[1]), math.exp(best[2])
-    return c, loc, scale, ("ok" if math.isfinite(nll(best)) else "failed")
+    start = np.stack([np.full(len(x), 0.1), loc0, np.log(scale0)], axis=1)
+    best = _nelder_mead(nll, start, np.stack([np.full(len(x), 0.1), 0.1 * scale0, np.full(len(x), 0.1)], axis=1))
+    fitted = np.isfinite(nll(np.arange(len(x)), best))
+    return [(float(c), float(loc), math.exp(log_scale), "ok" if ok else "failed") for (c, loc, log_scale), ok in zip(best, fitted)]
 
 
-FITS = {"gamma": (fit_gamma, gamma_cdf), "genextreme": (fit_gev, gev_cdf)}
+def fit_all(samples: Sequence[np.ndarray], fits: Callable[[np.ndarray], list[Fit]]) -> list[Fit]:
+    """The fit of every sample. Samples of one size are fitted together, about ``VALUES`` values at a time."""
+    found: list[Fit] = [(math.nan, math.nan, math.nan, "too_few_distinct")] * len(samples)
+    sizes: dict[int, list[int]] = {}
+    for at, sample in enumerate(samples):
+        if len(sample) >= 3 and np.ptp(sample) > 0:
+            sizes.setdefault(len(sample), []).append(at)
+    for size, members in sizes.items():
+        many = max(1, VALUES // size)
+        for first in range(0, len(members), many):
+            some = members[first:first + many]
+            for at, fit in zip(some, fits(np.stack([samples[i] for i in some]))):
+                found[at] = fit
+    return found
+
+
+def fit_gamma(x: np.ndarray) -> Fit:
+    """(shape, loc, scale, status) of a three-parameter gamma fit; see ``fit_gammas``."""
+    return fit_all([np.asarray(x, dtype="float64")], fit_gammas)[0]
+
+
+def fit_gev(x: np.ndarray) -> Fit:
+    """(shape, loc, scale, status) of a maximum-likelihood GEV fit."""
+    return fit_all([np.asarray(x, dtype="float64")], fit_gevs)[0]
+
+
+FITS = {"gamma": (fit_gammas, gamma_cdf), "genextreme": (fit_gevs, gev_cdf)}
 
 
 def distribution_index(series: DataFrame, dist: str = "gamma", key: str = "fid", value: str = "area",
@@ -228,34 +296,35 @@ def distribution_index(series: DataFrame, dist: str = "gamma", key: str = "fid",
     ``operators.stats``. Input rows: key, time, value."""
     if dist not in FITS:
         raise ValueError(f"unknown distribution {dist!r}; expected one of {sorted(FITS)}")
-    fit, cdf = FITS[dist]
+    fits, cdf = FITS[dist]
     ship_functions()
 
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        v = pdf[value].to_numpy(dtype="float64")
-        n = len(v)
-        finite = np.isfinite(v)
-        if include_zero:
-            p0 = float(np.sum(v == 0)) / n if n else 0.0
-            sample = v[finite & (v != 0)]
-        else:
-            p0 = 0.0
-            sample = v[finite]
-        k, loc, scale, status = fit(sample)
-        if status in FITTED:
-            prob = p0 + (1 - p0) * cdf(v, k, loc, scale)
-            prob = np.where(v == 0, p0, prob) if include_zero else prob
-            idx = normal_ppf_np(np.where(finite, prob, np.nan))
-        else:
-            idx = np.full(n, np.nan)
-        return pd.DataFrame({key: pdf[key].to_numpy(), "month_of_year": pdf["month_of_year"].to_numpy(),
-                             "time": pdf["time"].to_numpy(), value: v, "shape": k, "loc": loc,
-                             "scale": scale, "p_zero": p0, "status": status, "index": idx})
-
-    schema = (f"{key} long, month_of_year int, time timestamp, {value} double, shape double, "
-              "loc double, scale double, p_zero double, status string, index double")
-    rows = series.select(key, "time", value, timefn.month_of_year("time").alias("month_of_year"))
-    return spread_by(rows, key, "month_of_year").groupBy(key, "month_of_year").applyInPandas(per_group, schema)
+    def scores(values: pd.Series) -> pd.DataFrame:
+        """One row per sample: its fit, its zero share and the scores of its values."""
+        areas = [np.asarray(v, dtype="float64") for v in values]
+        shares = [float(np.sum(v == 0)) / len(v) if include_zero else 0.0 for v in areas]
+        found = fit_all([v[np.isfinite(v) & (v != 0)] if include_zero else v[np.isfinite(v)] for v in areas], fits)
+        indexes = []
+        for v, p0, (shape, loc, scale, status) in zip(areas, shares, found):
+            if status in FITTED:
+                prob = p0 + (1 - p0) * cdf(v, shape, loc, scale)
+                prob = np.where(v == 0, p0, prob) if include_zero else prob
+                indexes.append(normal_ppf_np(np.where(np.isfinite(v), prob, np.nan)))
+            else:
+                indexes.append(np.full(len(v), np.nan))
+        return pd.DataFrame(found, columns=["shape", "loc", "scale", "status"]).assign(p_zero=shares, index=indexes)[
+            ["shape", "loc", "scale", "p_zero", "status", "index"]]
+
+    score = F.pandas_udf(scores, "shape double, loc double, scale double, p_zero double, status string, index array<double>")
+    rows = series.select(F.col(key).cast("long").alias(key), "time", F.col(value).cast("double").alias("value"),
+                         timefn.month_of_year("time").alias("month_of_year"))
+    samples = spread_by(rows, key, "month_of_year").groupBy(key, "month_of_year").agg(
+        F.collect_list(F.struct("time", "value")).alias("months"))
+    fitted = samples.withColumn("fit", score(F.transform("months", lambda month: month["value"])))
+    each = fitted.select(key, "month_of_year", "fit", F.inline(F.arrays_zip("months", F.col("fit.index").alias("index"))))
+    blank = F.lit(None).cast("double")
+    return each.select(key, "month_of_year", "months.time", F.nanvl("months.value", blank).alias(value), "fit.shape", "fit.loc",
+                       "fit.scale", "fit.p_zero", "fit.status", F.nanvl("index", blank).alias("index"))
 
 
 def gamma_index(series: DataFrame, key: str = "fid", value: str = "area",
