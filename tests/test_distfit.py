@@ -54,7 +54,7 @@ def test_samples_without_a_best_gamma():
     assert distfit.fit_gamma(np.ones(9))[3] == "too_few_distinct"
 
 
-@pytest.mark.parametrize("fits,one", [("fit_gevs", "fit_gev")])
+@pytest.mark.parametrize("fits,one", [("fit_gevs", "fit_gev"), ("fit_gammas", "fit_gamma")])
 def test_samples_fitted_together_are_fitted_as_alone(fits, one):
     rng = np.random.default_rng(3)
     samples = [1e6 + 1e4 * rng.gamma(3, size=size) for size in (1, 5, 5, 20, 20, 20, 5)] + [np.ones(5)]
