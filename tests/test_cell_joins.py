@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tidemark.operators import quantiles
-from tidemark.operators.raster import attach_layers
+from tidemark.operators.raster import attach_layers, erode_dilate
 from tidemark.plans import raster
 
 MONTH = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
@@ -40,3 +40,13 @@ def test_pixels_meet_layers_without_broadcast(spark, tables, capsys):
     joined.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert joined.where("inside").count() == 8
+
+
+def test_masks_are_eroded_without_copies_of_cells(spark, capsys):
+    rows = [(1, x, y, (x, y) != (0, 0)) for x in range(4) for y in range(4)] + [(2, 0, 0, None)]
+    found = erode_dilate(spark.createDataFrame(rows, "fid long, x int, y int, valid boolean"), ["fid"])
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
+    cells = {(r["fid"], r["x"], r["y"]): (r["eroded"], r["dilated"]) for r in found.collect()}
+    assert {cell for cell, (eroded, _) in cells.items() if eroded} == {(1, 1, 2), (1, 2, 1), (1, 2, 2)}
+    assert {cell for cell, (_, dilated) in cells.items() if not dilated} == {(2, 0, 0)}

@@ -18,10 +18,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.quantiles import join_per_key
+from tidemark.session import ship_functions
 
 # Sentinel-2 reflectance is stored as integers scaled by 10,000.
 S2_SCALE = 10000.0
@@ -90,16 +93,21 @@ def erode_dilate(cells: DataFrame, keys: Sequence[str], flag: str = "valid") ->
 
     eroded: the cell and all eight neighbours are present and true (a missing
     neighbour counts as false); dilated: any present cell of the 3x3 block is true.
+    A key's cells are moved once, and look at their neighbours within one task.
     """
     keys = list(keys)
-    sp = spread(cells.select(*keys, "x", "y", flag), keys, SQUARE_3X3, [flag])
-    agg = sp.groupBy(*keys, "x", "y").agg(
-        F.count_distinct(F.when(F.col(flag), F.struct("dx", "dy"))).alias("_true"),
-        F.max(F.col(flag).cast("int")).alias("_any"))
-    out = cells.join(agg.hint("merge"), on=keys + ["x", "y"], how="left")
-    return out.withColumn("eroded", F.coalesce(F.col("_true") == 9, F.lit(False))) \
-              .withColumn("dilated", F.coalesce(F.col("_any") == 1, F.lit(False))) \
-              .drop("_true", "_any")
+    ship_functions()
+
+    def look_around(grid: pd.DataFrame) -> pd.DataFrame:
+        x, y = (grid[name].to_numpy("int64") - grid[name].min() + 1 for name in "xy")
+        width = y.max() + 2
+        place = x * width + y
+        true = np.unique(place[grid[flag].eq(True).to_numpy(bool)])
+        seen = sum(np.isin(place + dx * width + dy, true).astype(int) for dx, dy in SQUARE_3X3)
+        return grid.assign(eroded=seen == len(SQUARE_3X3), dilated=seen > 0)
+
+    types = ", ".join(f"`{name}` {kind}" for name, kind in cells.drop("eroded", "dilated").dtypes)
+    return cells.drop("eroded", "dilated").groupBy(*keys).applyInPandas(look_around, f"{types}, eroded boolean, dilated boolean")
 
 
 def focal_mean(cells: DataFrame, keys: Sequence[str], value: str, out: str,
