@@ -82,3 +82,10 @@ def test_area_and_scale(spark):
     assert math.isclose(frame.scale, max(math.sqrt(frame.area) / 200, 10.0))
     inside = rasterize.rasterize(df).filter(F.col("inside")).count()
     assert abs(inside * frame.scale ** 2 - frame.area) / frame.area < 0.02
+
+
+def test_spans_are_shuffled_instead_of_cells(spark, capsys):
+    outline = [[_ring([(0.0, 0.0), (0.1, 0.0), (0.1, 0.1), (0.0, 0.1)])]]
+    rasterize.rasterize(spark.createDataFrame([(1, outline)], f"fid long, geometry {GEOMETRY}")).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning(" in line]
+    assert shuffles and not any(" x#" in line for line in shuffles)

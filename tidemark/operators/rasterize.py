@@ -8,13 +8,14 @@ inside the outline by the even-odd rule (holes and several parts included),
 and ``in_buffer`` when it is inside or its centre lies within the buffer
 distance of an edge.
 
-Nothing tests every cell against every edge. Inside cells come from a
-scanline: each edge is exploded into the grid rows whose centre line it
-crosses, the crossings of a (reservoir, row) are sorted, and consecutive
-pairs bound the inside spans, which explode into cells. Buffer cells come
-from cutting each edge into pieces at most one cell long and testing only the
-cells near each piece. Work follows the outline's length and the cells
-inside, and a large reservoir is spread over its rows and edges.
+Nothing tests every cell against every edge. Both kinds of cells are found as
+spans, the first and last cell of a run within one grid row. Inside spans come
+from a scanline: each edge is exploded into the rows whose centre line it
+crosses, the crossings of a (reservoir, row) are sorted, and consecutive pairs
+bound the spans. What lies within the buffer distance of an edge is convex, so
+each edge gives one span in each row near it. Only spans are shuffled; they
+explode into cells last. Work follows the outline's length and the cells found,
+and a large reservoir is spread over its rows and edges.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.geometry import METRES_PER_DEGREE, all_rings, analysis_scale, area_m2, bounds
 from tidemark.operators.quantiles import join_per_key
-from tidemark.session import materialize
+from tidemark.session import materialize, spread_by
 
 BUFFER_M = 150.0
 
@@ -75,8 +76,8 @@ def _int_range(lo: Column, hi: Column) -> Column:
     return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
 
 
-def inside_cells(edges: DataFrame, frames: DataFrame) -> DataFrame:
-    """(fid, x, y) of cells whose centre is inside the outline (even-odd)."""
+def inside_spans(edges: DataFrame, frames: DataFrame) -> DataFrame:
+    """(fid, y, first, last): cells whose centre is inside the outline (even-odd)."""
     lo, hi = F.least("va", "vb"), F.greatest("va", "vb")
     # Rows whose centre line v = y + 0.5 satisfies lo <= v < hi.
     rows = edges.select("*", F.explode(_int_range(F.ceil(lo - 0.5).cast("int"),
@@ -88,37 +89,49 @@ def inside_cells(edges: DataFrame, frames: DataFrame) -> DataFrame:
     spans = (cross.select("*", F.row_number().over(w).alias("_k"), F.lead("u").over(w).alias("_u2"))
              .filter((F.col("_k") % 2 == 1) & F.col("_u2").isNotNull()))
     spans = join_per_key(spans, frames.select("fid", "nx"), ["fid"])
-    first = F.greatest(F.ceil(F.col("u") - 0.5), F.lit(0)).cast("int")
-    last = F.least(F.ceil(F.col("_u2") - 0.5) - 1, F.col("nx") - 1).cast("int")
-    return spans.select("fid", "y", F.explode(_int_range(first, last)).alias("x")).select("fid", "x", "y")
-
-
-def buffer_cells(edges: DataFrame, frames: DataFrame, buffer_m: float = BUFFER_M) -> DataFrame:
-    """(fid, x, y) of cells whose centre is within ``buffer_m`` of an edge."""
-    e = join_per_key(edges, frames.select("fid", "scale", "nx", "ny"), ["fid"])
-    length = F.sqrt((F.col("ub") - F.col("ua")) ** 2 + (F.col("vb") - F.col("va")) ** 2)
-    e = e.select("*", F.greatest(F.ceil(length), F.lit(1)).cast("int").alias("_pieces"),
-                 (F.lit(buffer_m) / F.col("scale")).alias("_d"))
-    p = e.select("*", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_p"))
-    t0 = F.col("_p") / F.col("_pieces")
-    t1 = (F.col("_p") + 1) / F.col("_pieces")
-    p = p.select("fid", "nx", "ny", "_d",
-                 (F.col("ua") + t0 * (F.col("ub") - F.col("ua"))).alias("ax"),
-                 (F.col("va") + t0 * (F.col("vb") - F.col("va"))).alias("ay"),
-                 (F.col("ua") + t1 * (F.col("ub") - F.col("ua"))).alias("bx"),
-                 (F.col("va") + t1 * (F.col("vb") - F.col("va"))).alias("by"))
-    d = F.col("_d")
-    xs = _int_range(F.greatest(F.ceil(F.least("ax", "bx") - d - 0.5), F.lit(0)).cast("int"),
-                    F.least(F.floor(F.greatest("ax", "bx") + d - 0.5), F.col("nx") - 1).cast("int"))
-    ys = _int_range(F.greatest(F.ceil(F.least("ay", "by") - d - 0.5), F.lit(0)).cast("int"),
-                    F.least(F.floor(F.greatest("ay", "by") + d - 0.5), F.col("ny") - 1).cast("int"))
-    cand = p.select("*", F.explode(xs).alias("x")).select("*", F.explode(ys).alias("y"))
-    px, py = F.col("x") + 0.5 - F.col("ax"), F.col("y") + 0.5 - F.col("ay")
-    dx, dy = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
-    len2 = dx * dx + dy * dy
-    t = F.when(len2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), (px * dx + py * dy) / len2))).otherwise(0.0)
-    dist = F.sqrt((px - t * dx) ** 2 + (py - t * dy) ** 2)
-    return cand.filter(dist <= d).select("fid", "x", "y").distinct()
+    return spans.select("fid", "y", F.greatest(F.ceil(F.col("u") - 0.5), F.lit(0)).cast("int").alias("first"),
+                        F.least(F.ceil(F.col("_u2") - 0.5) - 1, F.col("nx") - 1).cast("int").alias("last"))
+
+
+def buffer_spans(edges: DataFrame, frames: DataFrame, buffer_m: float = BUFFER_M) -> DataFrame:
+    """(fid, y, first, last): cells whose centre is within ``buffer_m`` of an edge; spans may overlap."""
+    ua, va, ub, vb, d, du, dv, v = (F.col(c) for c in ("ua", "va", "ub", "vb", "_d", "_du", "_dv", "_v"))
+    e = join_per_key(edges, frames.select("fid", "scale", "nx", "ny"), ["fid"]).select(
+        "*", (F.lit(buffer_m) / F.col("scale")).alias("_d"), (ub - ua).alias("_du"), (vb - va).alias("_dv"))
+    part = d / F.nullif(F.sqrt(du * du + dv * dv), F.lit(0.0))
+    near = e.select("*", (part * dv).alias("_su"), (part * du).alias("_sv"), F.explode(_int_range(
+        F.greatest(F.ceil(F.least(va, vb) - d - 0.5), F.lit(0)).cast("int"),
+        F.least(F.floor(F.greatest(va, vb) + d - 0.5), F.col("ny") - 1).cast("int"))).alias("y"))
+    near = near.withColumn("_v", F.col("y") + 0.5)
+    # Where the row's centre line meets the circles around both ends, and the lines beside the edge.
+    near = near.withColumns({
+        "_a": F.when(F.abs(v - va) <= d, F.sqrt(d * d - (v - va) * (v - va))),
+        "_b": F.when(F.abs(v - vb) <= d, F.sqrt(d * d - (v - vb) * (v - vb))),
+        "_t": (v - va - F.col("_sv")) / F.nullif(dv, F.lit(0.0)), "_s": (v - va + F.col("_sv")) / F.nullif(dv, F.lit(0.0))})
+    near = near.withColumns({"_t": F.when(F.col("_t").between(0, 1), ua + F.col("_t") * du - F.col("_su")),
+                             "_s": F.when(F.col("_s").between(0, 1), ua + F.col("_s") * du + F.col("_su"))})
+    # A row that only rounding lets in meets nothing and gets an empty span.
+    low = F.least(ua - F.col("_a"), ub - F.col("_b"), "_t", "_s", F.col("nx").cast("double"))
+    high = F.greatest(ua + F.col("_a"), ub + F.col("_b"), "_t", "_s", F.lit(-1.0))
+    return near.select("fid", "y", F.greatest(F.ceil(low - 0.5), F.lit(0)).cast("int").alias("first"),
+                       F.least(F.floor(high - 0.5), F.col("nx") - 1).cast("int").alias("last"))
+
+
+def row_spans(inside: DataFrame, near: DataFrame) -> DataFrame:
+    """(fid, y, inside, near): the spans of each grid row, those of ``near`` cut so that none overlap."""
+    spans = inside.withColumn("_in", F.lit(True)).unionByName(near.withColumn("_in", F.lit(False)))
+    spans = spread_by(spans, "fid", "y")  # few bytes, but many cells
+    earlier = Window.partitionBy("fid", "y").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.max(F.when(~F.col("_in"), F.col("last"))).over(earlier)
+    cut = spans.select("fid", "y", "_in", "last", F.when(F.col("_in"), F.col("first")).otherwise(
+        F.greatest("first", covered + 1)).alias("first")).filter(F.col("first") <= F.col("last"))
+    span = F.struct("first", "last")
+    return cut.groupBy("fid", "y").agg(F.collect_list(F.when(F.col("_in"), span)).alias("inside"),
+                                       F.collect_list(F.when(~F.col("_in"), span)).alias("near"))
+
+
+def _cells(spans: str) -> Column:
+    return F.flatten(F.transform(spans, lambda span: F.sequence(span["first"], span["last"])))
 
 
 def rasterize(reservoirs: DataFrame, buffer_m: float = BUFFER_M) -> DataFrame:
@@ -128,12 +141,15 @@ def rasterize(reservoirs: DataFrame, buffer_m: float = BUFFER_M) -> DataFrame:
     edges = outline_edges(framed)
     # One small row per reservoir, used by three joins: computed once.
     frames = materialize(framed.drop("geometry"))
-    inside = inside_cells(edges, frames).withColumn("inside", F.lit(True))
-    near = buffer_cells(edges, frames, buffer_m).withColumn("_near", F.lit(True))
-    cells = inside.join(near, on=["fid", "x", "y"], how="full")
-    cells = join_per_key(cells, frames.select("fid", "lon0", "lat0", "kx", "ky", "scale"), ["fid"])
+    rows = row_spans(inside_spans(edges, frames), buffer_spans(edges, frames, buffer_m))
+    rows = join_per_key(rows, frames.select("fid", "lon0", "lat0", "kx", "ky", "scale"), ["fid"])
+    rows = rows.withColumns({"inside": _cells("inside"), "near": _cells("near")})
+    cells = rows.select("fid", "y", "lon0", "lat0", "kx", "ky", "scale", F.inline(F.array(
+        F.struct(F.lit(True).alias("inside"), F.col("inside").alias("xs")),
+        F.struct(F.lit(False).alias("inside"), F.array_except("near", "inside").alias("xs")))))
+    cells = cells.withColumn("x", F.explode("xs"))
     return cells.select(
-        "fid", "x", "y", F.coalesce("inside", F.lit(False)).alias("inside"), F.lit(True).alias("in_buffer"),
+        "fid", "x", "y", "inside", F.lit(True).alias("in_buffer"),
         (F.col("scale") * F.col("scale")).alias("pixel_area"),
         (F.col("lon0") + (F.col("x") + 0.5) * F.col("scale") / F.col("kx")).alias("lon"),
         (F.col("lat0") + (F.col("y") + 0.5) * F.col("scale") / F.col("ky")).alias("lat"))
