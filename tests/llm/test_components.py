@@ -22,3 +22,21 @@ def test_fingerprints_at_anchors_are_not_broadcast(spark, capsys):
     members.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert {r["node"] for r in members.select("node").distinct().collect()} == {0, 1}
+
+
+def test_near_duplicates_are_joined_without_broadcasts(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "one two three four"), (4, None)], "doc_id long, text string")
+    found = simhash.near_duplicates(docs)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+    simhash.keep_one_per_group(docs).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_members_apart_from_the_hub_are_linked_within_their_group(spark):
+    # In group 1 the hub 10 is linked to 11 only; 90 and 91 are linked to each other. Group 2 lies in one component.
+    members = spark.createDataFrame([(1, n, 10, 4) for n in (10, 11, 90, 91)] + [(2, n, 10, 2) for n in (10, 11)],
+                                    "key long, node long, hub long, size long")
+    found = components.link_members(members, lambda pairs: pairs.where("abs(a - b) = 1"))
+    assert sorted(map(tuple, found.collect())) == [(11, 10), (91, 90)]
