@@ -73,3 +73,13 @@ def test_a_batch_reads_and_writes_only_its_buckets(spark, data_root, tmp_path, m
     few = refresh.current_monthly(history, str(tmp_path), fids)
     assert {row.fid for row in few.select("fid").distinct().collect()} <= set(fids)
     assert len({os.path.dirname(path) for path in few.inputFiles()}) <= 2
+
+
+def test_a_batch_writes_no_history_again(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "odd")
+    history, updates = (read_table(spark, tables, name) for name in ("observations", "observation_updates"))
+    state = refresh.RefreshState.open(history, str(tmp_path), buckets=3)
+    refresh.process_batch(state, updates, 0)
+    written = spark.read.parquet(state.versions("merged")[0])
+    assert {row.source for row in written.select("source").distinct().collect()} == {"update"}
+    assert_same(refresh.current_merged(history, str(tmp_path)).toPandas(), merge.merge_update(history, updates).toPandas())

@@ -32,6 +32,17 @@ def merge_update(history: DataFrame, update: DataFrame) -> DataFrame:
     return filled.select(*OBSERVATION_COLUMNS, "source")
 
 
+def last_known(history: DataFrame) -> DataFrame:
+    """One row per reservoir with the last value of each filled column, in the order of ``merge_update``.
+
+    Updates merged after these rows are filled as after the whole history.
+    """
+    order = F.struct("batch", "water_area_time", *FILLED_COLUMNS)
+    last = [F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in FILLED_COLUMNS]
+    found = history.groupBy("fid").agg(F.max("batch").alias("batch"), F.max("water_area_time").alias("water_area_time"), *last)
+    return found.select(*OBSERVATION_COLUMNS)
+
+
 def newest_per_time(rows: DataFrame) -> DataFrame:
     """One row per (fid, water_area_time): greatest batch, then lowest
     quality_score (nulls last), lowest water_area_filled, smallest mission.

@@ -1,19 +1,21 @@
 """Take in quarterly update files as they arrive and rebuild what they touch.
 
-The state folder keeps the raw history, the raw updates, the merged rows and the
-monthly series, each dealt into buckets by reservoir. A file source
+The state folder keeps the raw history, its last known values, the raw updates,
+the merged rows and the monthly series, each dealt into buckets by reservoir. A file source
 (``readStream``) watches the update folder, and every micro-batch runs in
 ``foreachBatch``:
 
 1. it stores its raw rows;
-2. in the buckets it touches, it merges the reservoirs it touches anew: history
-   rows, then every stored update row, blanks carried forward
-   (``operators.merge.merge_update``);
+2. in the buckets it touches, it merges the reservoirs it touches anew: every
+   stored update row after the history's last known values, blanks carried
+   forward (``operators.merge.merge_update``). Updates follow the history, so the
+   merged rows of the history stay as they were written at the start;
 3. it writes a new version of these buckets, in which the other reservoirs keep
    their rows.
 
 So a batch reads and writes its own buckets only, and a reader takes one version
-of each bucket, the newest, however many batches there were. The gradient and
+of each bucket, the newest, however many batches there were (of merged rows, also
+those of the history). The gradient and
 fill steps depend on a reservoir's whole history, so a touched reservoir is
 always rebuilt in full, never patched.
 
@@ -47,7 +49,7 @@ BUCKET_ROWS, MOST_BUCKETS = 1_000_000, 4096
 #: The version that the history alone gives, before any batch.
 BASE = -1
 #: Order of the rows in the files of each table.
-ORDER = {"history": "water_area_time", "updates": "water_area_time", "merged": "water_area_time", "monthly": "time"}
+ORDER = {"history": "water_area_time", "known": "water_area_time", "updates": "water_area_time", "merged": "water_area_time", "monthly": "time"}
 
 
 def _folders(path: str) -> list[str]:
@@ -87,6 +89,7 @@ class RefreshState:
         state = cls(spark, os.path.join(state_dir, f"buckets={buckets}"), buckets)
         state.write("history", BASE, history.select(*OBSERVATION_COLUMNS))
         kept = state.read("history")
+        state.write("known", BASE, materialize(merge.last_known(kept)))
         state.write("merged", BASE, materialize(merge.merge_update(kept, kept.limit(0))))
         state.write("monthly", BASE, timeseries.monthly_mean(state.read("merged")).select("fid", "time", "area"))
         return state
@@ -116,15 +119,19 @@ class RefreshState:
     def read(self, table: str, buckets: Iterable[str] | None = None, before: float = math.inf) -> DataFrame:
         """The rows of ``buckets`` (all by default) as they were before batch ``before``.
 
-        The newest version of each bucket holds all its rows; of the updates, every version adds rows.
+        The newest version of each bucket holds all its rows; of the updates, every version adds rows. Merged rows of
+        the history are in the base version only, and the newest one adds those of the updates.
         """
         newest: dict[str, list[str]] = {}
-        for batch_id, path in self.versions(table).items():
+        versions = self.versions(table)
+        for batch_id, path in versions.items():
             for bucket in _folders(path) if batch_id < before else []:
                 if buckets is None or bucket in buckets:
-                    earlier = newest.get(bucket, []) if table == "updates" else []
+                    earlier = newest.get(bucket, []) if table in ("updates", "merged") else []
+                    if table == "merged":
+                        earlier = [kept for kept in earlier if kept.startswith(f"{versions[BASE]}/")]
                     newest[bucket] = [*earlier, os.path.join(path, bucket)]
-        schema = self.spark.read.parquet(next(iter(self.versions(table).values()))).drop("bucket").schema
+        schema = self.spark.read.parquet(next(iter(versions.values()))).drop("bucket").schema
         paths = [path for paths in newest.values() for path in paths]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
@@ -141,11 +148,12 @@ def process_batch(state: RefreshState, batch: DataFrame, batch_id: int) -> None:
         return
     # One row per reservoir: broadcast when small, so that buckets are filtered where they lie.
     touched = materialize(state.spark.read.parquet(stored).select("fid").distinct())
-    history, updates = (join_per_key(rows, touched, ["fid"], how="left_semi") for rows in (
-        state.read("history", buckets), state.read("updates", buckets, before=batch_id + 1)))
+    known, updates = (join_per_key(rows, touched, ["fid"], how="left_semi") for rows in (
+        state.read("known", buckets), state.read("updates", buckets, before=batch_id + 1)))
     if batch_id not in state.versions("merged"):
-        others = join_per_key(state.read("merged", buckets, before=batch_id), touched, ["fid"], how="left_anti")
-        state.write("merged", batch_id, others.unionByName(materialize(merge.merge_update(history, updates))))
+        earlier = state.read("merged", buckets, before=batch_id).where("source = 'update'")
+        merged = materialize(merge.merge_update(known, updates).where("source = 'update'"))
+        state.write("merged", batch_id, join_per_key(earlier, touched, ["fid"], how="left_anti").unionByName(merged))
     rebuilt = join_per_key(state.read("merged", buckets, before=batch_id + 1), touched, ["fid"], how="left_semi")
     others = join_per_key(state.read("monthly", buckets, before=batch_id), touched, ["fid"], how="left_anti")
     state.write("monthly", batch_id, others.unionByName(timeseries.monthly_mean(rebuilt).select("fid", "time", "area")))
