@@ -56,3 +56,14 @@ def test_text_with_commas_quotes_and_line_ends_round_trips(spark, tmp_path):
     keyed_files.write_per_id_csv(df, str(tmp_path / "out"), "fid", ["mission", "n", "area"], ["n"])
     back = keyed_files.read_per_id_csv(spark, str(tmp_path / "out"), "fid", df.schema)
     assert sorted(map(tuple, back.select(df.columns).collect()), key=lambda r: r[1]) == rows
+
+
+def test_files_are_read_by_their_own_headers_and_no_wider(spark, tmp_path, capsys):
+    # Files made up for the test; in the second, a text has a line that looks like a header.
+    (tmp_path / "0000001.csv").write_text("note,v\na,1.5\n")
+    (tmp_path / "0000002.csv").write_text('v,extra,note\n2.5,x,"two\nnote,v\nlines"\n')
+    (tmp_path / "0000003.csv").write_text("v\n3.5\n")
+    back = keyed_files.read_per_id_csv(spark, str(tmp_path), "fid", spark.createDataFrame([], "fid long, v double, note string").schema)
+    back.explain()
+    assert "_c2" in (plan := capsys.readouterr().out) and "_c3" not in plan
+    assert sorted(map(tuple, back.collect())) == [(1, 1.5, "a"), (2, 2.5, "two\nnote,v\nlines"), (3, 3.5, None)]

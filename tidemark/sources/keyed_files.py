@@ -5,13 +5,13 @@ to at least seven digits) and the other columns in a CSV with a header.
 
 Writing streams each Spark partition: rows are hash-partitioned by id and
 sorted, so one task writes an id's rows in order without holding them in
-memory. Each file is written under a temporary name and renamed when done,
+memory. Spark turns rows into lines, and the task only puts them into files. Each file is written under a temporary name and renamed when done,
 so a retried or speculative task replaces a file whole. ``pyarrow.fs``
 resolves the folder URI, so local, HDFS and object-store folders work alike.
 
-Reading takes every record of every file with its path, finds each file's
-header and maps the other records' fields by the header's names, so files may
-order their columns differently. Text that holds a comma, a quote or a line end
+Reading first looks for each file's header among its lines, then takes every
+record with its file's header and maps the fields by the header's names, so files
+may order their columns differently. Text that holds a comma, a quote or a line end
 is quoted. Empty, newline-only and header-only files give no rows. A reader that
 names the reservoirs it wants opens their files only.
 """
@@ -25,8 +25,9 @@ from collections.abc import Iterable
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.session import ship_functions
+from tidemark.session import materialize, ship_functions
 
 ID_DIGITS = 7
 #: Most columns that a file may have.
@@ -45,13 +46,16 @@ def folder_filesystem(folder: str):
     return filesystem, root
 
 
-def _format_value(v) -> str:
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return ""
-    if isinstance(v, float):
-        return repr(v)
-    text = str(v)
-    return '"' + text.replace('"', '""') + '"' if any(mark in text for mark in ',"\n\r') else text
+def _field(column: T.StructField) -> Column:
+    """A value as CSV text: nothing for null and NaN; text with a comma, a quote or a line end is quoted."""
+    value = F.col(column.name)
+    if isinstance(column.dataType, T.FloatType | T.DoubleType):
+        value = F.when(~F.isnan(value), value)
+    text = value.cast("string")
+    if isinstance(column.dataType, T.StringType):
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = F.when(text.rlike('[,"\n\r]'), quoted).otherwise(text)
+    return F.coalesce(text, F.lit(""))
 
 
 def write_per_id_csv(df: DataFrame, folder: str, key: str, columns: list[str],
@@ -80,14 +84,13 @@ def write_per_id_csv(df: DataFrame, folder: str, key: str, columns: list[str],
                     handle = filesystem.open_output_stream(tmp)
                     handle.write(header.encode())
                     written.append(int(fid))
-                lines = "".join(",".join(_format_value(v) for v in row) + "\n"
-                                for row in group[columns].itertuples(index=False, name=None))
-                handle.write(lines.encode())
+                handle.write("".join(group["line"]).encode())
         close()
         yield pd.DataFrame({key: pd.Series(written, dtype="int64")})
 
     laid_out = df.repartition(key).sortWithinPartitions(key, *order)
-    laid_out.select(key, *columns).mapInPandas(write_partition, f"{key} long").write.format("noop").mode("overwrite").save()
+    line = F.concat(F.concat_ws(",", *(_field(df.schema[name]) for name in columns)), F.lit("\n"))
+    laid_out.select(key, line.alias("line")).mapInPandas(write_partition, f"{key} long").write.format("noop").mode("overwrite").save()
 
 
 def list_id_files(spark: SparkSession, folder: str, key: str = "fid") -> DataFrame:
@@ -121,19 +124,45 @@ def read_per_id_csv(spark: SparkSession, folder: str, key: str, schema, ids: Ite
         paths = [f"{folder.rstrip('/')}/{name}" for name, info in zip(names, found) if info.type == fs.FileType.File and info.size]
         if not paths:
             return spark.createDataFrame([], schema)
-    columns = [f"_c{at}" for at in range(MOST_COLUMNS)]
+    wanted = [field for field in schema.fields if field.name != key]
+    headers = _headers(spark, paths, [field.name for field in wanted])
+    width = headers.agg(F.max("width")).first()[0]
+    if not width:
+        return spark.createDataFrame([], schema)
+    columns = [f"_c{at}" for at in range(width)]
     records = (spark.read.schema(", ".join(f"{name} string" for name in columns))
                .options(pathGlobFilter="*.csv", multiLine=True, quote='"', escape='"').csv(paths)
                .select(F.array(*columns).alias("values"), F.col("_metadata.file_path").alias("path"),
                        F.col("_metadata.file_name").alias("file")))
-    wanted = [field for field in schema.fields if field.name != key]
-    is_header = F.arrays_overlap(F.array_compact("values"), F.array(*(F.lit(field.name) for field in wanted)))
-    headers = records.filter(is_header).select("path", F.col("values").alias("header"))
-    data = records.filter(~is_header).join(headers, on="path")
+    # Spark lists all files in one place anyway, and this is one short row for each.
+    named = records.join(F.broadcast(headers.drop("width")), on="path")
+    found = [F.get("values", F.col("places")[at]) for at in range(len(wanted))]
+    is_header = F.lit(False)
+    for value, field in zip(found, wanted):
+        is_header |= F.coalesce(value == field.name, F.lit(False))
+    return named.filter(~is_header).select(
+        F.regexp_extract("file", r"^(\d+)\.csv$", 1).cast(schema[key].dataType).alias(key),
+        *(F.when(value != "", value).cast(field.dataType).alias(field.name) for value, field in zip(found, wanted)))
 
-    def value(name: str) -> Column:
-        found = F.get("values", F.array_position("header", name).cast("int") - 1)
-        return F.when(found != "", found)
 
-    return data.select(F.regexp_extract("file", r"^(\d+)\.csv$", 1).cast(schema[key].dataType).alias(key),
-                       *(value(field.name).cast(field.dataType).alias(field.name) for field in wanted))
+def _headers(spark: SparkSession, paths: list[str], names: list[str]) -> DataFrame:
+    """(path, width, places) of every file with a header: its number of columns, and where each of ``names`` stands.
+
+    A header is the first line that names a wanted column.
+    """
+    lines = (spark.read.options(pathGlobFilter="*.csv").text(paths)
+             .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("at")))
+    schema = ", ".join(f"_c{at} string" for at in range(MOST_COLUMNS))
+    fields = F.from_csv("value", F.lit(schema), {"quote": '"', "escape": '"'})
+    some = F.lit(False)
+    for name in names:
+        some |= F.col("value").contains(name)
+    parsed = lines.filter(some).withColumn("fields", fields).withColumn(
+        "header", F.array(*(F.col(f"fields._c{at}") for at in range(MOST_COLUMNS))))
+    first = (parsed.filter(F.arrays_overlap(F.array_compact("header"), F.array(*map(F.lit, names))))
+             .groupBy("path").agg(F.min_by("header", F.struct("block", "at")).alias("header")))
+    # Places count from 0; -1 where the file lacks the column.
+    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in names))
+    width = F.array_max(F.transform("header", lambda name, at: F.when(name.isNotNull(), at + 1)))
+    return materialize(first.select("path", width.alias("width"), places.alias("places")))
