@@ -64,6 +64,15 @@ def test_samples_fitted_together_are_fitted_as_alone(fits, one):
         assert np.allclose(fit[:3], getattr(distfit, one)(sample)[:3], rtol=1e-6, equal_nan=True)
 
 
+def test_values_of_many_fits_are_scored_together():
+    rng = np.random.default_rng(4)
+    fits = [(1.0, 0.0, 2.0), (40.0, -5.0, 0.5), (9e4, -9e4, 1.0), (np.inf, 3.0, 2.0)]
+    values = rng.uniform(-1, 30, size=(4, 50))
+    together = distfit.gamma_cdf(values, *(np.array(p)[:, None] for p in zip(*fits)))
+    assert np.array_equal(together, [distfit.gamma_cdf(v, *fit) for v, fit in zip(values, fits)])
+    assert np.allclose(together[0], np.where(values[0] > 0, 1 - np.exp(-values[0] / 2), 0), atol=1e-14)
+
+
 def test_unknown_distribution_raises(spark):
     df = spark.createDataFrame([(1, dt.datetime(2000, 1, 1), 1.0)], "fid long, time timestamp, area double")
     with pytest.raises(ValueError):

@@ -46,18 +46,21 @@ VALUES = 1 << 16
 Fit = tuple[float, float, float, str]
 
 
-def digamma(x: np.ndarray) -> np.ndarray:
-    x, acc = np.array(x, dtype="float64"), 0.0
-    while (low := x < 6).any():
-        acc = np.where(low, acc - 1 / x, acc)
-        x = np.where(low, x + 1, x)
+def _log_less_digamma(k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log(k) - digamma(k) and its derivative, by their series; shapes under 6 are moved up by 6 first."""
+    x, low = np.where(k < 6, k + 6, k), np.flatnonzero(k < 6)
     f = 1 / (x * x)
-    return acc + np.log(x) - 0.5 / x - f * (1 / 12 - f * (1 / 120 - f * (1 / 252 - f * (1 / 240 - f / 132))))
+    value = 0.5 / x + f * (1 / 12 - f * (1 / 120 - f * (1 / 252 - f * (1 / 240 - f / 132))))
+    slope = -f * (0.5 + (1 / 6 - f * (1 / 30 - f * (1 / 42 - f * (1 / 30 - f * 5 / 66)))) / x)
+    if len(low):
+        steps = 1 / (k[low, None] + np.arange(6))
+        value[low] += np.log(k[low] / x[low]) + steps.sum(axis=1)
+        slope[low] += 1 / k[low] - 1 / x[low] - (steps * steps).sum(axis=1)
+    return value, slope
 
 
-def _shape_for(z: np.ndarray) -> np.ndarray:
-    """The gamma shape of each row of ``z``, infinite where there is none."""
-    s = np.atleast_1d(np.log(z.mean(axis=-1)) - np.log(z).mean(axis=-1))
+def _best_shapes(s: np.ndarray) -> np.ndarray:
+    """The gamma shapes of samples with these log(mean) - mean(log), infinite where there is none."""
     found = np.full(s.shape, np.inf)
     live = np.flatnonzero(~(s <= 0))
     s = s[live]
@@ -65,21 +68,29 @@ def _shape_for(z: np.ndarray) -> np.ndarray:
     for _ in range(50):
         if not len(live):
             break
-        g = np.log(k) - digamma(k) - s
-        trig = 1 / k + 1 / (2 * k * k) + 1 / (6 * k ** 3)
-        new = k - g / (1 / k - trig)
+        value, slope = _log_less_digamma(k)
+        new = k - (value - s) / slope
         new = np.where(new <= 0, k / 2, new)
         found[live] = new
         going = ~(np.abs(new - k) < 1e-12 * k)
         live, k, s = live[going], new[going], s[going]
+    return found
+
+
+def _shape_for(z: np.ndarray) -> np.ndarray:
+    """The gamma shape of each row of ``z``, infinite where there is none."""
+    found = _best_shapes(np.atleast_1d(np.log(z.mean(axis=-1)) - np.log(z).mean(axis=-1)))
     return found if z.ndim > 1 else found[0]
 
 
+def _lgamma(k: np.ndarray) -> np.ndarray:
+    return np.asarray(np.frompyfunc(math.lgamma, 1, 1)(k), dtype="float64")
+
+
 def _loglik(z: np.ndarray, k: np.ndarray, scale: np.ndarray) -> np.ndarray:
     k, scale = np.asarray(k, dtype="float64"), np.asarray(scale, dtype="float64")
-    each = (k[..., None] - 1) * np.log(z) - z / scale[..., None]
-    lgamma = np.asarray(np.frompyfunc(math.lgamma, 1, 1)(k), dtype="float64")
-    return each.sum(axis=-1) - z.shape[-1] * (lgamma + k * np.log(scale))
+    each = (k - 1) * np.log(z).mean(axis=-1) - z.mean(axis=-1) / scale
+    return z.shape[-1] * (each - _lgamma(k) - k * np.log(scale))
 
 
 def fit_gammas(x: np.ndarray) -> list[Fit]:
@@ -96,16 +107,26 @@ def fit_gammas(x: np.ndarray) -> list[Fit]:
         return found
     x, least, mean, deviation, skew = x[skewed], least[skewed], mean[skewed], deviation[skewed], skew[skewed]
 
+    size = x.shape[1]
+
     def profile(which: np.ndarray, log_gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Likelihood, shape and scale with each location that far under the least value."""
         z = x[which] - least[which, None] + np.exp(log_gap)[:, None]
-        k = _shape_for(z)
+        centre, logs = z.mean(axis=1), np.log(z).mean(axis=1)
+        k = _best_shapes(np.log(centre) - logs)
         likelihood, scale = np.full(len(k), -np.inf), np.full(len(k), np.nan)
         ok = (k >= 1) & (k < NORMAL_SHAPE)
-        scale[ok] = z[ok].mean(axis=1) / k[ok]
-        likelihood[ok] = _loglik(z[ok], k[ok], scale[ok])
+        scale[ok] = centre[ok] / k[ok]
+        likelihood[ok] = size * ((k[ok] - 1) * logs[ok] - k[ok] * (1 + np.log(scale[ok])) - _lgamma(k[ok]))
         return likelihood, k, scale
 
+    def rises(which: np.ndarray, log_gap: np.ndarray) -> np.ndarray:
+        """Whether the likelihood grows with the distance of the location there, or the shape is still under 1."""
+        z = x[which] - least[which, None] + np.exp(log_gap)[:, None]
+        centre, inverse = z.mean(axis=1), (1 / z).mean(axis=1)
+        k = _best_shapes(np.log(centre) - np.log(z).mean(axis=1))
+        return (k < 1) | (k < NORMAL_SHAPE) & ((k - 1) * inverse > k / centre)
+
     # The moments' location lies between the two ends: shapes fall under 1 towards one, and reach the normal at the other.
     every = np.arange(len(x))
     around = np.log(np.maximum(least - mean + 2 * deviation / skew, 1e-3 * deviation))
@@ -119,52 +140,64 @@ def fit_gammas(x: np.ndarray) -> list[Fit]:
         at += 1
     a = around + (STEP * np.maximum(best_at - 1, 0) - REACH)
     b = around + (STEP * np.minimum(best_at + 1, last) - REACH)
-    ratio = (math.sqrt(5) - 1) / 2
     while len(live := np.flatnonzero(b - a > 1e-9)):
-        low, high = a[live], b[live]
-        c, d = high - ratio * (high - low), low + ratio * (high - low)
-        left = profile(live, c)[0] > profile(live, d)[0]
-        a[live], b[live] = np.where(left, low, c), np.where(left, d, high)
-    likelihood, k, scale = profile(every, (a + b) / 2)
-    size = x.shape[1]
+        middle = (a[live] + b[live]) / 2
+        up = rises(live, middle)
+        a[live], b[live] = np.where(up, middle, a[live]), np.where(up, b[live], middle)
+    # At the end of the range of shapes only one side has a fit.
+    best_gap = np.where(profile(every, a)[0] > profile(every, b)[0], a, b)
+    likelihood, k, scale = profile(every, best_gap)
     exponential = -size * (np.log(mean - least) + 1)
     normal = -size * (np.log(2 * math.pi * deviation ** 2) + 1) / 2
     for i, at in enumerate(skewed):
         if likelihood[i] > exponential[i]:
-            found[at] = float(k[i]), float(least[i] - np.exp((a[i] + b[i]) / 2)), float(scale[i]), "ok"
+            found[at] = float(k[i]), float(least[i] - np.exp(best_gap[i])), float(scale[i]), "ok"
         elif exponential[i] > normal[i]:
             wide = float((mean[i] - least[i]) * size / (size - 1))
             found[at] = 1.0, float(least[i]) - wide / size, wide, "exponential"
     return found
 
 
-def gamma_cdf(x: np.ndarray, k: float, loc: float, scale: float) -> np.ndarray:
-    """CDF of the three-parameter gamma distribution; normal for an infinite shape."""
-    z = (np.asarray(x, dtype="float64") - loc) / scale
-    if math.isinf(k):
-        return np.array([math.erfc(-v / math.sqrt(2)) / 2 for v in z])
-    v = np.where(z > 0, z, np.nan)
-    factor = np.exp(-v + k * np.log(v) - math.lgamma(k))
-    low, high = np.where(v < k + 1, v, np.nan), np.where(v >= k + 1, v, np.nan)
-
-    term = total = np.where(np.isnan(low), 0.0, 1 / k)
-    a = k
-    while (term > total * 1e-16).any():
-        a += 1
-        term = term * np.nan_to_num(low) / a
-        total = total + term
+def gamma_cdf(x: np.ndarray, k: np.ndarray, loc: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """CDF of the three-parameter gamma distribution; normal for an infinite shape.
 
-    b = high + 1 - k
-    c, d = np.full(v.shape, 1e300), 1 / b
-    fraction, delta, n = d, np.zeros(v.shape), 0
-    while (np.abs(delta - 1) > 1e-15).any() and n < 10 * NORMAL_SHAPE:
+    Parameters are of all values or of each. A value leaves the iteration when its own sum has converged.
+    """
+    x, k, loc, scale = np.broadcast_arrays(*(np.asarray(v, dtype="float64") for v in (x, k, loc, scale)))
+    z, k = np.atleast_1d((x - loc) / scale).ravel(), np.atleast_1d(k).ravel()
+    found = np.where(np.isnan(z), np.nan, 0.0)
+    normal = np.flatnonzero(np.isinf(k))
+    found[normal] = [math.erfc(-v / math.sqrt(2)) / 2 for v in z[normal]]
+
+    inside = np.isfinite(k) & (z > 0)
+    factor = np.zeros(len(z))
+    factor[inside] = np.exp(-z[inside] + k[inside] * np.log(z[inside]) - _lgamma(k[inside]))
+    live = np.flatnonzero(inside & (z < k + 1))
+    v, a = z[live], k[live]
+    term = 1 / a
+    total = term.copy()
+    while len(live):
+        a = a + 1
+        term = term * v / a
+        total = total + term
+        found[live] = total * factor[live]
+        going = term > total * 1e-16
+        live, v, a, term, total = (held[going] for held in (live, v, a, term, total))
+
+    live = np.flatnonzero(inside & (z >= k + 1))
+    b, shape = z[live] + 1 - k[live], k[live]
+    c, d = np.full(len(live), 1e300), 1 / b
+    fraction, n = d, 0
+    while len(live) and n < 10 * NORMAL_SHAPE:
         n += 1
         b = b + 2
-        d = 1 / (b - n * (n - k) * d)
-        c = b - n * (n - k) / c
-        delta = np.where(np.isnan(high), 1.0, c * d)
-        fraction = fraction * delta
-    return np.where(np.isnan(z), np.nan, np.where(z <= 0, 0.0, np.where(v < k + 1, total * factor, 1 - factor * fraction)))
+        d = 1 / (b - n * (n - shape) * d)
+        c = b - n * (n - shape) / c
+        fraction = fraction * c * d
+        found[live] = 1 - factor[live] * fraction
+        going = np.abs(c * d - 1) > 1e-15
+        live, b, shape, c, d, fraction = (held[going] for held in (live, b, shape, c, d, fraction))
+    return found.reshape(x.shape)
 
 
 def _nelder_mead(f: Callable[[np.ndarray, np.ndarray], np.ndarray], x0: np.ndarray, step: np.ndarray,
@@ -225,16 +258,17 @@ def gev_logpdf(x: np.ndarray, c: float, loc: float, scale: float) -> np.ndarray:
     return np.where(t > 0, out, -np.inf)
 
 
-def gev_cdf(x: np.ndarray, c: float, loc: float, scale: float) -> np.ndarray:
-    """CDF of the generalized extreme value distribution (same convention)."""
+def gev_cdf(x: np.ndarray, c: np.ndarray, loc: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """CDF of the generalized extreme value distribution (same convention); parameters are of all values or of each."""
     z = (np.asarray(x, dtype="float64") - loc) / scale
-    if abs(c) < 1e-12:
-        return np.exp(-np.exp(-z))
-    t = 1 - c * z
-    with np.errstate(divide="ignore", invalid="ignore"):
-        inside = np.exp(-np.power(np.where(t > 0, t, 1.0), 1 / c))
-    beyond = 1.0 if c > 0 else 0.0
-    return np.where(np.isnan(z), np.nan, np.where(t > 0, inside, beyond))
+    gumbel = np.abs(c) < 1e-12
+    shape = np.where(gumbel, 1.0, c)
+    t = 1 - shape * z
+    with np.errstate(all="ignore"):
+        inside = np.exp(-np.power(np.where(t > 0, t, 1.0), 1 / shape))
+        limit = np.exp(-np.exp(-z))
+    beyond = np.where(shape > 0, 1.0, 0.0)
+    return np.where(np.isnan(z), np.nan, np.where(gumbel, limit, np.where(t > 0, inside, beyond)))
 
 
 def fit_gevs(x: np.ndarray) -> list[Fit]:
@@ -304,16 +338,19 @@ def distribution_index(series: DataFrame, dist: str = "gamma", key: str = "fid",
         areas = [np.asarray(v, dtype="float64") for v in values]
         shares = [float(np.sum(v == 0)) / len(v) if include_zero else 0.0 for v in areas]
         found = fit_all([v[np.isfinite(v) & (v != 0)] if include_zero else v[np.isfinite(v)] for v in areas], fits)
-        indexes = []
-        for v, p0, (shape, loc, scale, status) in zip(areas, shares, found):
-            if status in FITTED:
-                prob = p0 + (1 - p0) * cdf(v, shape, loc, scale)
-                prob = np.where(v == 0, p0, prob) if include_zero else prob
-                indexes.append(normal_ppf_np(np.where(np.isfinite(v), prob, np.nan)))
-            else:
-                indexes.append(np.full(len(v), np.nan))
-        return pd.DataFrame(found, columns=["shape", "loc", "scale", "status"]).assign(p_zero=shares, index=indexes)[
-            ["shape", "loc", "scale", "p_zero", "status", "index"]]
+        fitted = pd.DataFrame(found, columns=["shape", "loc", "scale", "status"]).assign(p_zero=shares)
+        # All values together, each with its sample's fit.
+        sizes = [len(v) for v in areas]
+        each = fitted.loc[np.repeat(np.arange(len(areas)), sizes)]
+        area, p0 = np.concatenate([np.empty(0), *areas]), each["p_zero"].to_numpy()
+        scored = np.isfinite(area) & each["status"].isin(FITTED).to_numpy()
+        shape, loc, scale = (each[name].to_numpy()[scored] for name in ("shape", "loc", "scale"))
+        prob = np.full(len(area), np.nan)
+        prob[scored] = p0[scored] + (1 - p0[scored]) * cdf(area[scored], shape, loc, scale)
+        if include_zero:
+            prob = np.where(scored & (area == 0), p0, prob)
+        indexes = np.split(normal_ppf_np(prob), np.cumsum(sizes)[:-1]) if sizes else []
+        return fitted.assign(index=indexes)[["shape", "loc", "scale", "p_zero", "status", "index"]]
 
     score = F.pandas_udf(scores, "shape double, loc double, scale double, p_zero double, status string, index array<double>")
     rows = series.select(F.col(key).cast("long").alias(key), "time", F.col(value).cast("double").alias("value"),
