@@ -4,6 +4,7 @@ import math
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import (
     fuzzy_lines, kneser_ney, language, line_frequency, mixing, multi_index, notices, packing, simhash, token_files, tokens,
 )
+from tidemark.session import scratch_path
 
 ODD = [(None, None, None), (1, "", "a"), (2, None, "a"), (3, "one two", "b"), (3, "one two", "b"), (4, "Ünï " * 3000, None)]
 SCHEMA = "doc_id bigint, text string, source string"
@@ -122,6 +124,23 @@ def test_ngram_model_looks_two_words_back(spark):
     assert score[1] > score[2] + 0.3
 
 
+def test_ngram_model_in_parts_is_small_on_disk(spark, monkeypatch):
+    texts = [prose(i, 3000, "abc") + " the" * 300 for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    before = {*Path(scratch_path(spark, "")).rglob("*")}
+    whole = kneser_ney.fit_model(docs)
+    size = sum(p.stat().st_size for p in {*Path(scratch_path(spark, "")).rglob("*")} - before if p.is_file())
+    words = [kneser_ney.WordHashes().tokens(t) for t in texts]
+    distinct = len(np.unique(kneser_ney.mix(kneser_ney.grams(words, 3))))
+    assert size < 24 * distinct  # less than the hashes of the three words of each
+    monkeypatch.setattr(kneser_ney, "PART_TOKENS", 5000)
+    parts = kneser_ney.fit_model(docs)
+    assert parts.deal.bits == 4 and len(parts.deal.frequent) > 1
+    for a, b in zip(*(kneser_ney.score_texts(docs, m).orderBy("doc_id").collect() for m in (whole, parts))):
+        assert a["n_known"] == b["n_known"] == a["n_tokens"]
+        assert math.isclose(a["score"], b["score"]) and math.isclose(a["base_score"], b["base_score"])
+
+
 def test_multi_index_against_all_vectors(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(1500, 16))
