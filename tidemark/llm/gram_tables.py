op8_kneser_ney: words are hashed once a batch and n-grams sorted by one key

Symptom: the language model spent most of its CPU time in Python, far more than in reading or shuffling texts.
Evidence: a profile showed every token hashed on its own in all three passes, n-grams sorted once by hash and again column by column, and tables searched in random order, repeated keys included.
Fix: Arrow splits the texts and only distinct words are hashed; one sort adds up n-grams and leaves those with one context together; each distinct key is looked up once, in table order. Tables and scores are the same as before.
Effect: at 0.6 GB of input CPU 1266 -> 1056 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 20475 -> 15460 s, shuffle 10.59 -> 10.57 GB, spill 0.00 -> 0.00 GB, read 18.39 -> 18.39 GB, longest task 300 -> 238 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 456 -> 345 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -55,18 +55,23 @@ class Deal:
         return (value.astype(np.uint64) >> np.uint64(64 - self.bits)).astype(np.int64)
 
 
+def by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Every part that occurs, with the places of its rows in their order."""
+    order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")  # small types sort faster
+    cuts = np.flatnonzero(np.diff(parts[order], prepend=-1))
+    for a, b in zip(cuts, [*cuts[1:], len(parts)]):
+        yield int(parts[order[a]]), order[a:b]
+
+
 def pack(rows: np.ndarray, counts: np.ndarray, deal: Deal) -> Iterator[pd.DataFrame]:
-    """The n-grams and their counts as one compressed row for each part."""
-    part = deal.parts(rows)
-    order = np.lexsort([*rows.T[[-1, *range(rows.shape[1] - 1)]], part])
-    cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
+    """The n-grams and their counts as one compressed row for each part. Sorted as by ``merge``, they take least room."""
     found = []
-    for a, b in zip(cuts, [*cuts[1:], len(part)]):
-        own = order[a:b]
+    for part, own in by_part(deal.parts(rows)):
         words, codes = np.unique(rows[own].T, return_inverse=True)
         numbers = np.concatenate([np.diff(words, prepend=0), codes.ravel(), counts[own]]).astype(np.int64)
-        planes = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()  # most bytes of small numbers are 0
-        found.append((part[own[0]], b - a, len(numbers), pa.compress(planes, codec="zstd", asbytes=True)))
+        octets = numbers.view(np.uint8)
+        planes = np.stack([octets[k::8] for k in range(8)]).tobytes()  # most bytes of small numbers are 0
+        found.append((part, len(own), len(numbers), pa.compress(planes, codec="zstd", asbytes=True)))
     yield pd.DataFrame(found, columns=["part", "n", "numbers", "data"])
 
 
@@ -78,11 +83,32 @@ def unpack(n: int, numbers: int, data: bytes, order: int) -> tuple[np.ndarray, n
     return np.cumsum(words)[codes.reshape(order, n)].T, counts
 
 
+def starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
+
+
 def merge(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Every n-gram once, with the sum of its counts."""
-    rows, counts = map(np.concatenate, zip(*held))
-    _, first, back = np.unique(mix(rows), return_index=True, return_inverse=True)
-    return rows[first], np.bincount(back, counts).astype(np.int64)
+    """Every n-gram once, with the sum of its counts.
+
+    They are sorted by the last word but one, then by those before it, and by the last word at the end, so that
+    n-grams with one context follow each other.
+    """
+    rows, counts = held[0] if len(held) == 1 else map(np.concatenate, zip(*held))
+    key, *rest = rows.T[[*range(rows.shape[1] - 2, -1, -1), -1]]
+    size = int(rows.max(initial=0)) + 1
+    for column in rest:  # one number tells all words up to this column
+        if (int(key.max(initial=0)) + 1) * size >= 1 << 63:
+            key = np.unique(key, return_inverse=True)[1]
+        key = key * size + column
+    order = np.argsort(key)
+    first = starts(key[order])
+    del key
+    return rows[order[first]], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
 @dataclass
@@ -98,11 +124,11 @@ class Table:
         keys = keys & (1 << 32 + bits) - 1
         order = np.argsort(keys)
         keys, values = keys[order], values[order]
-        starts = np.searchsorted(keys >> 32, np.arange((1 << bits) + 1))
+        buckets = np.searchsorted(keys >> 32, np.arange((1 << bits) + 1))
         large = np.flatnonzero(values[:, 0] >= 255)
         os.makedirs(self.folder, exist_ok=True)
         for name, data in (
-                ("keys", np.concatenate([[bits], starts, keys & 0xFFFFFFFF]).astype(np.uint32)),
+                ("keys", np.concatenate([[bits], buckets, keys & 0xFFFFFFFF]).astype(np.uint32)),
                 ("values", np.minimum(values, 255).astype(np.uint8)),
                 ("large", np.column_stack([large, values[large]]).astype(np.int64))):
             own = os.path.join(self.folder, f"{uuid.uuid4().hex}.npy")
@@ -127,20 +153,21 @@ class Table:
         return self.find(keys, parts)[0]
 
     def find(self, keys: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of each key and its place in its part, 0 and -1 for those unknown. Only the pages that hold them are read."""
+        """The numbers of each key and its place in its part, 0 and -1 for those unknown.
+
+        Only the pages that hold them are read, one after another, and a repeated key is sought once.
+        """
         out, places = np.zeros((len(keys), self.width), np.int64), np.full(len(keys), -1)
-        order = np.argsort(parts, kind="stable")
-        cuts = np.flatnonzero(np.diff(parts[order], prepend=-1))
-        for a, b in zip(cuts, [*cuts[1:], len(keys)]):
-            own = order[a:b]
-            found = self._read(parts[own[0]], "keys", "values", "large")
+        for part, own in by_part(parts):
+            found = self._read(part, "keys", "values", "large")
             if found is None:
                 continue
             known, values, large = found
             bits = int(known[0])
-            starts, known = known[1:(1 << bits) + 2], known[(1 << bits) + 2:]
-            sought, bucket = keys[own] & 0xFFFFFFFF, keys[own] >> 32 & (1 << bits) - 1
-            low, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
+            buckets, known = known[1:(1 << bits) + 2], known[(1 << bits) + 2:]
+            sought, back = np.unique(keys[own] & (1 << 32 + bits) - 1, return_inverse=True)
+            sought, bucket = sought & 0xFFFFFFFF, sought >> 32
+            low, end = buckets[bucket].astype(np.int64), buckets[bucket + 1].astype(np.int64)
             high = end
             for _ in range(int((end - low).max()).bit_length()):  # bisects all buckets at once
                 middle = low + high >> 1
@@ -148,8 +175,8 @@ class Table:
                 low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
             at = np.minimum(low, len(known) - 1)
             hit = (low < end) & (known[at] == sought)
-            own, at = own[hit], at[hit]
-            out[own], places[own] = values[at], at
-            big = out[own, 0] == 255
-            out[own[big]] = large[np.searchsorted(large[:, 0], at[big]), 1:]
+            numbers = np.where(hit[:, None], values[at], 0).astype(np.int64)
+            big = numbers[:, 0] == 255
+            numbers[big] = large[np.searchsorted(large[:, 0], at[big]), 1:]
+            out[own], places[own] = numbers[back], np.where(hit, at, -1)[back]
         return out, places

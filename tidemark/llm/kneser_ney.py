@@ -21,38 +21,45 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidemark.llm.gram_tables import PACKED, Deal, Table, merge, mix, pack, unpack
+from tidemark.llm.gram_tables import PACKED, Deal, Table, merge, mix, pack, starts, unpack
 from tidemark.llm.store import materialize
 from tidemark.session import scratch_path, ship_functions
 
-#: Hash of the end of a text; no word is a space.
-END = np.uint64(xxh64_intdigest(b" ")).astype(np.int64)
 #: Numbers of words the model doesn't know and of the padding before a text; known words follow.
 UNKNOWN, START, FIRST = 0, 1, 2
-#: Tokens counted or scored at a time, word hashes kept by a task, and tokens of the corpus for each part of a table.
-TOKENS, WORDS, PART_TOKENS = 1 << 20, 1 << 19, 1 << 21
+#: Tokens counted or scored at a time, and tokens of the corpus for each part of a table.
+TOKENS, PART_TOKENS = 1 << 20, 1 << 21
+#: Characters of texts split at a time.
+CHARACTERS = 1 << 18
 #: N-grams that a task holds before it adds up those that are the same.
 HELD = 1 << 22
 
 
-class WordHashes(dict):
-    """Word to signed 64-bit hash; forgets all when it holds ``WORDS``."""
+def split_words(texts: pd.Series) -> pa.ListArray:
+    """The words of each text; an empty one stands for its end. A-Z are lower-cased; words end at ASCII white space."""
+    none, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
+    lower = pc.ascii_lower(pc.coalesce(pa.array(texts, pa.large_string()), none))
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(lower, none, space)))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= WORDS:
-            self.clear()
-        value = xxh64_intdigest(word)
-        self[word] = value = value - (1 << 64) if value >> 63 else value
-        return value
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """Signed 64-bit hashes of words from ``split_words``."""
+    found = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter((xxh64_intdigest(word or b" ") for word in found), np.uint64, len(found)).view(np.int64)
+
+
+class WordHashes:
+    """Texts as the hashes that ``Model.log10`` takes."""
 
     def tokens(self, text: str | None) -> np.ndarray:
-        """Hashes of the words of a text and of its end. A-Z are lower-cased; words end at ASCII white space."""
-        words = (text or "").encode("utf-8", "replace").lower().split()
-        return np.fromiter((*map(self.__getitem__, words), END), np.int64, len(words) + 1)
+        """Hashes of the words of a text and of its end."""
+        return hash_words(split_words(pd.Series([text])).flatten())
 
 
 def grams(texts: list[np.ndarray], order: int) -> np.ndarray:
@@ -64,28 +71,38 @@ def grams(texts: list[np.ndarray], order: int) -> np.ndarray:
     return np.stack([line[at - k] for k in range(order - 1, -1, -1)], 1)
 
 
-def _batches(frames: Iterator[pd.DataFrame], words: WordHashes) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """Doc ids and the tokens of each, about ``TOKENS`` at a time."""
-    ids, texts, held = [], [], 0
+def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np.ndarray], np.ndarray]]:
+    """Doc ids, the tokens of each, and the hashes of the distinct words among them, about ``TOKENS`` tokens at a time.
+
+    Tokens are places among these words, counted from ``FIRST``.
+    """
+
+    def batch() -> tuple[list, list[np.ndarray], np.ndarray]:
+        words = pa.chunked_array(x.flatten() for x in held).combine_chunks().dictionary_encode()
+        lengths = np.concatenate([pc.list_value_length(x) for x in held])
+        held.clear()
+        texts = np.split(words.indices.to_numpy() + np.int64(FIRST), np.cumsum(lengths)[:-1])
+        return ids, texts, hash_words(words.dictionary)
+
+    ids, held = [], []
     for x in frames:
-        for doc, text in zip(x["doc_id"].astype("Int64"), x["text"]):
-            ids.append(doc)
-            texts.append(words.tokens(text))
-            held += len(texts[-1])
-            if held >= TOKENS:
-                yield ids, texts
-                ids, texts, held = [], [], 0
+        ends = x["text"].str.len().fillna(0).cumsum()
+        for _, some in x.groupby(ends // CHARACTERS):
+            ids.extend(some["doc_id"].astype("Int64"))
+            held.append(split_words(some["text"]))
+            if sum(len(x.values) for x in held) >= TOKENS:
+                yield batch()
+                ids, held = [], []
     if ids:
-        yield ids, texts
+        yield batch()
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n): the hash of every token of the texts with its count. Tasks count before they shuffle."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, texts in _batches(frames, WordHashes()):
-            word, n = np.unique(np.concatenate(texts), return_counts=True)
-            yield pd.DataFrame({"word": word, "n": n})
+        for _, texts, words in _batches(frames):
+            yield pd.DataFrame({"word": words, "n": np.bincount(np.concatenate(texts))[FIRST:]})
 
     ship_functions()
     return docs.select(F.lit(0).alias("doc_id"), "text").mapInPandas(run, "word bigint, n bigint").groupBy("word").agg(
@@ -101,26 +118,20 @@ class Words:
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each word was seen, and its number."""
-        sought, back = np.unique(hashes, return_inverse=True)
-        parts = self.deal.parts(sought[:, None])
-        counts, places = self.table.find(mix(sought[:, None]), parts)
-        numbers = np.where(places < 0, UNKNOWN, (places << self.deal.bits | parts) + FIRST)
-        return counts[back, 0], numbers[back]
-
-    def number(self, texts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The counts of all words in the texts, and the words' numbers for each text."""
-        counts, numbers = self.look_up(np.concatenate(texts))
-        return counts, np.split(numbers, np.cumsum([len(x) for x in texts])[:-1])
+        parts = self.deal.parts(hashes[:, None])
+        counts, places = self.table.find(mix(hashes[:, None]), parts)
+        return counts[:, 0], np.where(places < 0, UNKNOWN, (places << self.deal.bits | parts) + FIRST)
 
 
 def pack_grams(docs: DataFrame, order: int, known: Words, deal: Deal) -> DataFrame:
     """The n-grams of the texts with their counts, packed; one may come in several rows."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, texts in _batches(frames, WordHashes()):
-            rows = grams(known.number(texts)[1], order)
-            _, first, counts = np.unique(mix(rows), return_index=True, return_counts=True)
-            yield from pack(rows[first], counts, deal)
+        for _, texts, words in _batches(frames):
+            numbers, ranks = np.unique(np.append([UNKNOWN, START], known.look_up(words)[1]), return_inverse=True)
+            rows = ranks[grams(texts, order)]  # smaller than the numbers, and in their order
+            rows, counts = merge([(rows, np.ones(len(rows), np.int64))])
+            yield from pack(numbers[rows], counts, deal)
 
     ship_functions()
     return docs.select(F.lit(0).alias("doc_id"), "text").mapInPandas(run, PACKED)
@@ -149,11 +160,11 @@ def write_tables(packed: DataFrame, order: int, deal: Deal, counted: Table, cont
         held.clear()
         counted.write(part, mix(rows), counts[:, None])
         if contexts is not None:
-            keys, back = np.unique(mix(rows[:, :-1]), return_inverse=True)
-            kinds = np.bincount(back * 3 + np.minimum(counts, 3) - 1, minlength=3 * len(keys)).reshape(-1, 3)
-            contexts.write(part, keys, np.column_stack([np.bincount(back, counts).astype(np.int64), kinds]))
-            _, first, counts = np.unique(mix(rows[:, 1:]), return_index=True, return_counts=True)
-            yield from pack(rows[first, 1:], counts, deal)
+            first = starts(*rows.T[:-1])
+            kinds = (counts, counts == 1, counts == 2, counts > 2)
+            contexts.write(part, mix(rows[first, :-1]),
+                           np.column_stack([np.add.reduceat(x, first, dtype=np.int64) for x in kinds]))
+            yield from pack(*merge([(rows[:, 1:], np.ones_like(counts))]), deal)
 
     ship_functions()
     return packed.repartitionById(1 << deal.bits, "part").mapInPandas(run, PACKED)  # a task gets one part
@@ -237,7 +248,7 @@ def fit_model(docs: DataFrame, order: int = 3) -> Model:
 
     def pack_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for x in frames:
-            yield from pack(x[["word"]].to_numpy(), x["n"].to_numpy(), by_word)
+            yield from pack(*merge([(x[["word"]].to_numpy(), x["n"].to_numpy())]), by_word)
 
     known = Words(Table(f"{folder}/words", 1), by_word)
     ship_functions()
@@ -266,9 +277,9 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for ids, texts in _batches(frames, WordHashes()):
-            count, numbers = model.words.number(texts)
-            rows = grams(numbers, model.order)
+        for ids, texts, words in _batches(frames):
+            counts, numbers = (np.append([0, k], x) for k, x in zip((0, START), model.words.look_up(words)))
+            rows, count = numbers[grams(texts, model.order)], counts[np.concatenate(texts)]
             first = np.cumsum([0, *map(len, texts)])[:-1]
             base = np.log10((count + 1) / (model.n_tokens + model.n_types + 1))
             score, sizes = np.add.reduceat(model.log10_numbered(rows), first), np.array([len(x) for x in texts])
