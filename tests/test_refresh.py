@@ -83,3 +83,20 @@ def test_a_batch_writes_no_history_again(spark, data_root, tmp_path):
     written = spark.read.parquet(state.versions("merged")[0])
     assert {row.source for row in written.select("source").distinct().collect()} == {"update"}
     assert_same(refresh.current_merged(history, str(tmp_path)).toPandas(), merge.merge_update(history, updates).toPandas())
+
+
+def test_rows_are_computed_once_when_written(spark, data_root, tmp_path):
+    history = read_table(spark, os.path.join(data_root, "odd"), "observations")
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            computed.add(len(frame))
+            yield frame
+
+    state = refresh.RefreshState(spark, str(tmp_path), 3)
+    state.write("history", refresh.BASE, history.mapInPandas(counted, history.schema))
+    assert computed.value == history.count() == state.read("history").count()
+    for path in tmp_path.rglob("part-*.parquet"):
+        fids = [row.fid for row in spark.read.parquet(str(path)).select("fid").collect()]
+        assert fids == sorted(fids, key=lambda fid: (fid is not None, fid))

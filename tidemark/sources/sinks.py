@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 
 
 def write_series_per_key(df: DataFrame, folder: str, keys: Sequence[str], order: Sequence[str],
-                         fmt: str = "csv") -> None:
-    """Write each key's rows under ``folder/<key>=<value>/``, sorted by ``order``."""
+                         fmt: str = "csv", files_in_order: bool = True) -> None:
+    """Write each key's rows under ``folder/<key>=<value>/``, sorted by ``order``.
+
+    Even ranges take a first pass over ``df``. Without ``files_in_order`` there is none: each file is sorted, but
+    those of a key with many rows may overlap.
+    """
     keys, order = list(keys), list(order)
-    laid_out = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    writer = laid_out.write.mode("overwrite").partitionBy(*keys)
+    dealt = df.repartitionByRange(*keys, *order) if files_in_order else df.hint("rebalance", *map(F.col, keys))
+    writer = dealt.sortWithinPartitions(*keys, *order).write.mode("overwrite").partitionBy(*keys)
     if fmt == "csv":
         writer.option("header", True).csv(folder)
     else:

@@ -89,8 +89,8 @@ class RefreshState:
         state = cls(spark, os.path.join(state_dir, f"buckets={buckets}"), buckets)
         state.write("history", BASE, history.select(*OBSERVATION_COLUMNS))
         kept = state.read("history")
-        state.write("known", BASE, materialize(merge.last_known(kept)))
-        state.write("merged", BASE, materialize(merge.merge_update(kept, kept.limit(0))))
+        state.write("known", BASE, merge.last_known(kept))
+        state.write("merged", BASE, merge.merge_update(kept, kept.limit(0)))
         state.write("monthly", BASE, timeseries.monthly_mean(state.read("merged")).select("fid", "time", "area"))
         return state
 
@@ -111,10 +111,10 @@ class RefreshState:
         return {f"bucket={row.bucket}" for row in ids.select(self.bucket().alias("bucket")).distinct().collect()}
 
     def write(self, table: str, batch_id: int, rows: DataFrame) -> None:
-        """Write a version. Its rows are read twice, first to find even ranges, so they should be cheap to read."""
+        """Write a version. Its rows are computed once; Spark splits buckets that are too large for a task."""
         dealt = rows.withColumn("bucket", self.bucket())
         sinks.write_series_per_key(dealt, os.path.join(self.folder, table, f"{batch_id}.{uuid.uuid4().hex}"),
-                                   ["bucket"], ["fid", ORDER[table]], fmt="parquet")
+                                   ["bucket"], ["fid", ORDER[table]], fmt="parquet", files_in_order=False)
 
     def read(self, table: str, buckets: Iterable[str] | None = None, before: float = math.inf) -> DataFrame:
         """The rows of ``buckets`` (all by default) as they were before batch ``before``.
@@ -152,7 +152,7 @@ def process_batch(state: RefreshState, batch: DataFrame, batch_id: int) -> None:
         state.read("known", buckets), state.read("updates", buckets, before=batch_id + 1)))
     if batch_id not in state.versions("merged"):
         earlier = state.read("merged", buckets, before=batch_id).where("source = 'update'")
-        merged = materialize(merge.merge_update(known, updates).where("source = 'update'"))
+        merged = merge.merge_update(known, updates).where("source = 'update'")
         state.write("merged", batch_id, join_per_key(earlier, touched, ["fid"], how="left_anti").unionByName(merged))
     rebuilt = join_per_key(state.read("merged", buckets, before=batch_id + 1), touched, ["fid"], how="left_semi")
     others = join_per_key(state.read("monthly", buckets, before=batch_id), touched, ["fid"], how="left_anti")
